@@ -23,6 +23,11 @@ def clean_flows(spark: SparkSession, base: str) -> DataFrame:
     return ig.clean_flows(raw)
 
 
+def netflow_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Clean flow table: finite DOUBLE natives, copies collapsed to the smallest flow_id, labels read."""
+    return clean_flows(spark, base)
+
+
 def build_clean_table(spark: SparkSession, base: str, out_dir: str) -> dict:
     """Write the clean table as Parquet with its manifest and cleaning counts beside it.
 

@@ -24,6 +24,11 @@ def raw_table(spark: SparkSession, base: str) -> DataFrame:
     return mt.raw_build(captures(spark, base))
 
 
+def meter_raw_build(spark: SparkSession, base: str) -> DataFrame:
+    """The raw meter table as written by :func:`write_raw_table`, one row per capture row."""
+    return raw_table(spark, base)
+
+
 def write_raw_table(spark: SparkSession, base: str, out_dir: str) -> dict:
     """Write the raw table partitioned by day, with rows per day and raw label counts."""
     raw_table(spark, base).write.mode("overwrite").partitionBy("_day").parquet(f"{out_dir}/raw")
