@@ -64,3 +64,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one job's outputs."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def work_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder for one job run under the shared checkpoint folder.
+
+    When the session names no ``spark.checkpoint.dir``, the folder under the session's
+    warehouse location (shared storage on a cluster) is named as checkpoint folder.
+    """
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        ensure_checkpoint_dir(spark, f"{warehouse}/_flowrank_work")
+    return new_run_dir(spark, label)
