@@ -132,3 +132,71 @@ def routing_summary(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -
 
 def soar_queue(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> DataFrame:
     return rt.soar_queue(risk_records(spark, base, run_id))
+
+
+# Reference SQL (DuckDB dialect) for the default run's test flows at its stored
+# threshold; tests compare the jobs above with these statements.
+_EVAL_SET_SQL = f"""
+scores AS (
+  SELECT DISTINCT flow_id, probability AS p FROM flow_scores
+  WHERE run_id = '{DEFAULT_RUN}' AND split = 'test'),
+truth AS (
+  SELECT DISTINCT flow_id,
+    CASE WHEN coalesce(TRY_CAST(trim(Label) AS DOUBLE), 0) <> 0 THEN 1 ELSE 0 END AS y,
+    regexp_replace(replace(Attack, chr(65533), '-'), '^\\s+|\\s+$', '', 'g') AS attack_class
+  FROM netflows),
+e AS (
+  SELECT s.flow_id, s.p, t.y, t.attack_class,
+    CASE WHEN s.p >= (SELECT threshold FROM model_runs WHERE run_id = '{DEFAULT_RUN}')
+         THEN 1 ELSE 0 END AS pred
+  FROM scores s JOIN truth t USING (flow_id))
+"""
+
+FLOW_METRICS_SQL = f"""
+WITH {_EVAL_SET_SQL},
+c AS (
+  SELECT
+    count(*) FILTER (WHERE pred = 0 AND y = 0) AS tn,
+    count(*) FILTER (WHERE pred = 1 AND y = 0) AS fp,
+    count(*) FILTER (WHERE pred = 0 AND y = 1) AS fn,
+    count(*) FILTER (WHERE pred = 1 AND y = 1) AS tp,
+    avg((p - y) * (p - y)) AS brier,
+    avg(-(y * ln(greatest(least(p, 1 - 2.220446049250313e-16), 2.220446049250313e-16))
+          + (1 - y) * ln(1 - greatest(least(p, 1 - 2.220446049250313e-16), 2.220446049250313e-16)))) AS ll,
+    count(DISTINCT y) AS classes, avg(y) AS base, avg(pred) AS flagged
+  FROM e),
+r AS (
+  SELECT *,
+    CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+    CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall,
+    sqrt(CAST(tp + fp AS DOUBLE) * (tp + fn) * (tn + fp) * (tn + fn)) AS root
+  FROM c)
+SELECT tn, fp, fn, tp, precision, recall,
+  CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1,
+  CASE WHEN root > 0 THEN (CAST(tp AS DOUBLE) * tn - CAST(fp AS DOUBLE) * fn) / root ELSE 0 END AS mcc,
+  brier,
+  CASE WHEN classes = 2 THEN ll END AS log_loss,
+  100 * base AS base_rate_pct,
+  100.0 * fn / greatest(fn + tp, 1) AS fn_rate_pct,
+  100 * (1 - flagged) AS alert_reduction_pct,
+  CASE WHEN fp + tp > 0 THEN fp / ((fp + tp) * 5.0 / 60) END AS fp_per_analyst_hour
+FROM r
+"""
+
+PER_CLASS_RECALL_SQL = f"""
+WITH {_EVAL_SET_SQL},
+k AS (
+  SELECT attack_class, count(*) AS n, avg(pred) AS recall FROM e
+  WHERE attack_class IS NULL OR upper(attack_class) <> 'BENIGN'
+  GROUP BY attack_class)
+SELECT attack_class, n, recall,
+  row_number() OVER (ORDER BY recall, n DESC, attack_class NULLS FIRST) = 1 AS weakest
+FROM k ORDER BY n DESC, attack_class
+"""
+
+PRECISION_AT_K_SQL = f"""
+WITH {_EVAL_SET_SQL},
+top AS (SELECT y FROM e ORDER BY p DESC, flow_id LIMIT 1000)
+SELECT 1000 AS k, (SELECT avg(y) FROM top) AS precision_at_k,
+  (SELECT avg(y) FROM top) / greatest((SELECT avg(y) FROM e), 1e-9) AS lift_at_k
+"""

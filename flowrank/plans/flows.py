@@ -160,3 +160,44 @@ def eda_summary(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
 def write_eda_summary(spark: SparkSession, base: str, out_dir: str) -> str:
     eda_summary(spark, base).coalesce(1).write.mode("overwrite").json(out_dir)
     return out_dir
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating
+# the clean table and the class and port summaries over it; tests compare the jobs
+# above with these statements.
+_NATIVE_DOUBLES = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in NATIVE_COLUMNS)
+_ALL_FINITE = " AND ".join(f"isfinite({c})" for c in NATIVE_COLUMNS)
+_NATIVE_LIST = ", ".join(NATIVE_COLUMNS)
+
+CLEAN_FLOWS_SQL = f"""
+WITH typed AS (
+  SELECT flow_id, {_NATIVE_DOUBLES}, Label, Attack FROM netflows),
+finite AS (SELECT * FROM typed WHERE {_ALL_FINITE}),
+grouped AS (
+  SELECT min(flow_id) AS flow_id, {_NATIVE_LIST}, Label, Attack
+  FROM finite GROUP BY {_NATIVE_LIST}, Label, Attack)
+SELECT flow_id, {_NATIVE_LIST},
+  CAST(CASE WHEN coalesce(TRY_CAST(trim(Label) AS DOUBLE), 0) <> 0 THEN 1 ELSE 0 END AS INTEGER) AS y_is_attack,
+  regexp_replace(replace(Attack, chr(65533), '-'), '^\\s+|\\s+$', '', 'g') AS attack_class
+FROM grouped
+"""
+
+CLASS_COUNTS_SQL = f"""
+WITH clean AS ({CLEAN_FLOWS_SQL})
+SELECT attack_class, count(*) AS n FROM clean
+WHERE attack_class IS NULL OR upper(attack_class) <> 'BENIGN'
+GROUP BY attack_class ORDER BY n DESC, attack_class
+"""
+
+CLASS_BALANCE_SQL = f"""
+WITH clean AS ({CLEAN_FLOWS_SQL})
+SELECT attack_class, y_is_attack, count(*) AS rows,
+  100.0 * count(*) / (SELECT count(*) FROM clean) AS share_pct
+FROM clean GROUP BY attack_class, y_is_attack
+"""
+
+TOP_PORT_ATTACK_RATE_SQL = f"""
+WITH clean AS ({CLEAN_FLOWS_SQL})
+SELECT L4_DST_PORT, count(*) AS n, avg(y_is_attack) AS attack_rate
+FROM clean GROUP BY L4_DST_PORT ORDER BY n DESC, L4_DST_PORT LIMIT 15
+"""

@@ -113,3 +113,41 @@ def build_flattened(spark: SparkSession, base: str, out_dir: str) -> dict:
         return stats
     finally:
         raw.unpersist()
+
+
+# Reference SQL (DuckDB dialect) for the capture-label summaries; tests compare the
+# jobs above with these statements.
+_DAY_SQL = "CASE WHEN strpos(source_file, '.pcap') > 0 THEN left(source_file, strpos(source_file, '.pcap') - 1) ELSE source_file END"
+
+ROWS_PER_DAY_SQL = f"""
+WITH d AS (
+  SELECT {_DAY_SQL} AS _day, regexp_replace(label, '^\\s+|\\s+$', '', 'g') AS label FROM meter_flows)
+SELECT _day, label, count(*) AS n FROM d GROUP BY _day, label
+UNION ALL
+SELECT NULL AS _day, label, count(*) AS n FROM d GROUP BY label
+"""
+
+LABEL_NORMALISE_SQL = """
+WITH c AS (
+  SELECT label AS raw_label, count(*) AS n FROM meter_flows GROUP BY label),
+k AS (
+  SELECT raw_label, n,
+    coalesce(regexp_replace(regexp_replace(replace(raw_label, chr(65533), '-'), '\\s+', ' ', 'g'),
+                            '^\\s+|\\s+$', '', 'g'), 'None') AS attack_class
+  FROM c)
+SELECT raw_label, attack_class,
+  CAST(CASE WHEN upper(attack_class) = 'BENIGN' THEN 0 ELSE 1 END AS INTEGER) AS y_is_attack, n
+FROM k
+"""
+
+ATTACK_RATE_BY_DAY_SQL = f"""
+WITH k AS (
+  SELECT {_DAY_SQL} AS _day,
+    coalesce(regexp_replace(regexp_replace(replace(label, chr(65533), '-'), '\\s+', ' ', 'g'),
+                            '^\\s+|\\s+$', '', 'g'), 'None') AS attack_class
+  FROM meter_flows)
+SELECT _day, count(*) AS rows,
+  count(*) FILTER (WHERE upper(attack_class) <> 'BENIGN') AS attacks,
+  count(*) FILTER (WHERE upper(attack_class) <> 'BENIGN') / count(*) AS attack_rate
+FROM k GROUP BY _day
+"""

@@ -233,3 +233,14 @@ def stream_audit_sample(spark: SparkSession, base: str, run_id: str = DEFAULT_RU
     run = work_dir(spark, "audit-sample")
     run_audit_sample(spark, base, run, run_id)
     return spark.read.parquet(f"{run}/sample").select(F.col("flow_id").cast("long")).dropDuplicates(["flow_id"])
+
+
+# Reference SQL (DuckDB dialect) for the final state of the arrival counter: daily
+# records and the days on which each flow_id first arrived.
+ARRIVAL_COUNTER_SQL = """
+WITH first AS (SELECT flow_id, min(exported_at) AS first_at FROM netflows GROUP BY flow_id),
+r AS (SELECT date_trunc('day', exported_at) AS day_start, count(*) AS records FROM netflows GROUP BY 1),
+f AS (SELECT date_trunc('day', first_at) AS day_start, count(*) AS flows FROM first GROUP BY 1)
+SELECT CAST(day_start AS TIMESTAMP) AS day_start, records, coalesce(flows, 0) AS flows
+FROM r LEFT JOIN f USING (day_start)
+"""
