@@ -98,7 +98,12 @@ def _append_new_flows(spark: SparkSession, table: str):
 
 def run_netflow_ingest(spark: SparkSession, base: str, table: str, checkpoint: str,
                        max_files: int | None = None) -> None:
-    """Ingest the netflows feed into ``table``; restartable from ``checkpoint``."""
+    """Ingest the netflows feed into ``table``; restartable from ``checkpoint``.
+
+    The feed arrives in exported_at order.  Stream state tracks flow_ids for
+    ``INGEST_WATERMARK`` of export time; a copy arriving later than that is caught by
+    the sink's check against the table, so every flow is written exactly once.
+    """
     flows = table_stream(spark, base, "netflows", max_files)
     late = F.col("exported_at") > F.col("first_seen") + F.expr(f"INTERVAL {LATE_AFTER}")
     prepared = (flows
