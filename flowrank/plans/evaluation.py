@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowrank.operators import evaluate as ev
+from flowrank.operators import gates as gt
 from flowrank.operators import priority as pr
 from flowrank.operators import routing as rt
 from flowrank.operators.scored import scored_set
@@ -134,6 +135,68 @@ def soar_queue(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> Dat
     return rt.soar_queue(risk_records(spark, base, run_id))
 
 
+def _first(df: DataFrame) -> dict:
+    rows = df.collect()
+    return rows[0].asDict() if rows else {}
+
+
+def _weakest(spark: SparkSession, base: str, run_id: str) -> dict:
+    """The weakest attack class row of per_class_recall (empty when no attack class)."""
+    return _first(per_class_recall(spark, base, run_id).filter(F.col("weakest")))
+
+
+def _gate_values(spark: SparkSession, base: str, run_id: str) -> tuple[dict, dict, dict]:
+    flow = _first(flow_metrics(spark, base, run_id))
+    ranking = _first(ranking_metrics(spark, base, run_id))
+    values = gt.gate_vocabulary(flow, ranking)
+    values["weakest_recall"] = _weakest(spark, base, run_id).get("recall")
+    return flow, ranking, values
+
+
+def acceptance_gates(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> DataFrame:
+    """Pass or fail the run against the acceptance floors, one flag per gate."""
+    _, _, values = _gate_values(spark, base, run_id)
+    return gt.gate_flags_frame(spark, gt.gate_flags(values))
+
+
+def gate_metrics(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> DataFrame:
+    """Run metrics as (metric, value) pairs in the gate vocabulary; unmeasured ones absent."""
+    flow = _first(flow_metrics(spark, base, run_id))
+    ranking = _first(ranking_metrics(spark, base, run_id))
+    return gt.gate_metrics_frame(spark, gt.gate_vocabulary(flow, ranking))
+
+
+RUN_RECORD_COLUMNS = (
+    "run_id STRING, n_test BIGINT, attack_rate DOUBLE, threshold DOUBLE, roc_auc_test DOUBLE, "
+    "avg_precision_test DOUBLE, roc_gap DOUBLE, precision DOUBLE, recall DOUBLE, f1 DOUBLE, mcc DOUBLE, "
+    "brier DOUBLE, fn_rate_pct DOUBLE, alert_reduction_pct DOUBLE, precision_at_1000 DOUBLE, "
+    "lift_at_1000 DOUBLE, ndcg_at_100 DOUBLE, weakest_class STRING, weakest_recall DOUBLE, all_pass BOOLEAN")
+
+
+def run_metrics_record(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> DataFrame:
+    """One record of the run's results: sizes, threshold, metrics, weakest class, gate outcome."""
+    flow, ranking, values = _gate_values(spark, base, run_id)
+    size = _first(scored_set(spark, base, run_id).agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("rate")))
+    at_k = _first(precision_at_k(spark, base, run_id, 1000))
+    ndcg = _first(ndcg_at_k(spark, base, run_id, 100))
+    weakest = _weakest(spark, base, run_id)
+    record = (
+        run_id, size.get("n"), size.get("rate"), _first(fit_threshold(spark, base, run_id)).get("threshold"),
+        ranking.get("roc_auc_test"), ranking.get("avg_precision_test"), ranking.get("roc_gap"),
+        flow.get("precision"), flow.get("recall"), flow.get("f1"), flow.get("mcc"), flow.get("brier"),
+        flow.get("fn_rate_pct"), flow.get("alert_reduction_pct"),
+        at_k.get("precision_at_k"), at_k.get("lift_at_k"), ndcg.get("ndcg"),
+        weakest.get("attack_class"), weakest.get("recall"), gt.gate_flags(values)["all_pass"])
+    return spark.createDataFrame([record], RUN_RECORD_COLUMNS)
+
+
+def write_run_record(spark: SparkSession, base: str, bundle_dir: str, run_id: str = DEFAULT_RUN) -> str:
+    """Write the run record as JSON beside the model bundle; returns the folder written."""
+    out = f"{bundle_dir.rstrip('/')}/run_metrics"
+    run_metrics_record(spark, base, run_id).coalesce(1).write.mode("overwrite").json(out)
+    return out
+
+
 # Reference SQL (DuckDB dialect) for the default run's test flows at its stored
 # threshold; tests compare the jobs above with these statements.
 _EVAL_SET_SQL = f"""
