@@ -27,3 +27,40 @@ def test_classifier_gain_and_roundtrip(spark):
     # Refitting with the same seed and input gives the same probabilities.
     merged = scores.merge(again, on="flow_id")
     assert np.array_equal(merged.probability.to_numpy(), merged.probability_before.to_numpy())
+
+
+def test_batch_score_laws(spark, tmp_path):
+    from flowrank.operators import model as md
+    from flowrank.plans import scoring
+
+    base = os.path.join(data_root(), "sf0.01")
+    folder = str(tmp_path / "bundle")
+    model.train(spark, base, folder)
+    out = scoring.batch_score(spark, base, bundle_dir=folder).toPandas()
+    vectors = scoring.request_vectors(spark, base).toPandas()
+    assert set(out.request_id) == set(vectors[vectors.valid].request_id)
+    assert sorted(out.response_rank) == list(range(1, len(out) + 1))
+    alerts = out[out.verdict == "ALERT"]
+    assert (out.verdict == "NORMAL").eq(out.priority.isna()).all()
+    assert alerts.decile.between(1, 10).all()
+    # Alerts come first by rounded priority, then normals by request_id.
+    ordered = out.sort_values("response_rank")
+    n_alert = len(alerts)
+    assert (ordered.verdict.iloc[:n_alert] == "ALERT").all()
+    rounded = [round(x, 2) for x in ordered.priority.iloc[:n_alert]]
+    assert rounded == sorted(rounded, reverse=True)
+    assert list(ordered.request_id.iloc[n_alert:]) == sorted(ordered.request_id.iloc[n_alert:])
+    # Identical feature rows get identical outputs.
+    feats = list(scoring.run_features(spark, base))
+    merged = out.merge(vectors, on="request_id")
+    for _, group in merged.groupby(feats):
+        assert group.probability.nunique() == 1 and group.verdict.nunique() == 1
+    # Scoring one request alone gives the values it has in the batch.
+    mdl, bundle = md.load_bundle(spark, folder)
+    one_id = int(alerts.request_id.iloc[0]) if n_alert else int(out.request_id.iloc[0])
+    one = spark.createDataFrame(vectors[vectors.request_id == one_id][["request_id", *feats]])
+    weights = scoring.model_run(spark, base, scoring.DEFAULT_RUN)["priority_weights"]
+    alone = scoring.score_vectors(one, mdl, bundle, weights).collect()[0]
+    row = out[out.request_id == one_id].iloc[0]
+    assert alone["probability"] == row.probability and alone["verdict"] == row.verdict
+    assert (alone["priority"] is None and math.isnan(row.priority)) or alone["priority"] == row.priority
