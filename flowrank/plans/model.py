@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowrank.functions.expr import volume
+from flowrank.operators import attribution as at
 from flowrank.operators import evaluate as ev
 from flowrank.operators import ingest as ig
 from flowrank.operators import model as md
@@ -83,3 +84,21 @@ def bundle_roundtrip(spark: SparkSession, base: str, seed: int = 42) -> DataFram
             .select("flow_id", "probability_before", "probability_after",
                     F.coalesce(F.col("probability_before") == F.col("probability_after"),
                                F.lit(False)).alias("equal")))
+
+
+def test_attributions(spark: SparkSession, folder: str, features) -> DataFrame:
+    """Per-feature log-odds contributions of the test flows of the bundle in ``folder``."""
+    trees = at.load_trees(spark, f"{folder}/model")
+    test = spark.read.parquet(f"{folder}/model_frame").filter(F.col("split") == "test")
+    return at.path_contributions(test, "flow_id", list(features), trees)
+
+
+def row_attributions(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Signed contribution of each model feature to each test flow's log-odds.
+
+    The contributions of a flow plus one bias shared by all flows add up to the flow's
+    log-odds, so they say which features pushed a score up and which pulled it down.
+    """
+    folder = work_dir(spark, "classifier")
+    info = train(spark, base, folder, seed)
+    return test_attributions(spark, folder, info["features"])

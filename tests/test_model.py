@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from flowrank.plans import model
 
@@ -64,3 +65,34 @@ def test_batch_score_laws(spark, tmp_path):
     row = out[out.request_id == one_id].iloc[0]
     assert alone["probability"] == row.probability and alone["verdict"] == row.verdict
     assert (alone["priority"] is None and math.isnan(row.priority)) or alone["priority"] == row.priority
+
+
+def test_path_attributions_add_up(spark, tmp_path):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    from flowrank.operators import attribution as at
+    from flowrank.operators import model as md
+
+    # Made-up training rows: the label follows a and b; c is constant, so never split on.
+    rng = np.random.default_rng(7)
+    n = 600
+    a, b = rng.normal(size=n), rng.integers(0, 5, size=n).astype(float)
+    y = ((a + 0.3 * b + rng.normal(scale=0.5, size=n)) > 0.8).astype(int)
+    rows = [(i, float(a[i]), float(b[i]), 1.0, int(y[i]), 1.0) for i in range(n)]
+    rows.append((n, float("nan"), 2.0, 1.0, 0, 1.0))
+    df = spark.createDataFrame(rows, "flow_id long, a double, b double, c double, y_is_attack int, w double")
+    feats = ["a", "b", "c"]
+    fitted = md.fit(df.filter(F.col("flow_id") < n), feats, 42, {**md.RANKER_PARAMS, "maxIter": 8})
+    folder = str(tmp_path / "m")
+    fitted.write().overwrite().save(folder)
+    trees = at.load_trees(spark, folder)
+    contrib = at.path_contributions(df, "flow_id", feats, trees).toPandas()
+    assert len(contrib) == 3 * (n + 1)
+    assert (contrib[contrib.feature == "c"].contribution == 0).all()
+    sums = contrib.groupby("flow_id").contribution.sum()
+    assembled = VectorAssembler(inputCols=feats, outputCol=md.FEATURES_VECTOR, handleInvalid="keep").transform(df)
+    raw = (fitted.copy().setFeaturesCol(md.FEATURES_VECTOR).transform(assembled)
+           .select("flow_id", vector_to_array("rawPrediction")[1].alias("m")).toPandas().set_index("flow_id").m)
+    logit = at.LOGIT_SCALE * raw
+    assert np.allclose(sums.loc[logit.index] + at.bias(trees), logit, rtol=1e-6, atol=1e-9)
