@@ -96,3 +96,17 @@ def test_path_attributions_add_up(spark, tmp_path):
            .select("flow_id", vector_to_array("rawPrediction")[1].alias("m")).toPandas().set_index("flow_id").m)
     logit = at.LOGIT_SCALE * raw
     assert np.allclose(sums.loc[logit.index] + at.bias(trees), logit, rtol=1e-6, atol=1e-9)
+
+
+def test_top_drivers_order_and_sign():
+    from flowrank.operators import attribution as at
+
+    # Made-up contributions with ties in magnitude that only the feature name breaks.
+    names = ["d", "b", "a", "c", "e", "f"]
+    rng = np.random.default_rng(3)
+    c = rng.choice([-2.0, -1.0, 0.0, 1.0, 2.0, 0.5], size=(200, len(names)))
+    got = at.top_drivers(c, names, 5)
+    for row, drivers in zip(c, got):
+        want = sorted(zip(names, row), key=lambda t: (-abs(t[1]), t[0]))[:5]
+        assert [(d["feature"], d["contribution"]) for d in drivers] == [(n, float(v)) for n, v in want]
+        assert all((d["direction"] == "ALERT") == (d["contribution"] > 0) for d in drivers)
