@@ -56,32 +56,33 @@ def _feature_value(i: int) -> Column:
             .when(is_text & text.rlike(NUMERIC_TEXT), F.trim(text).cast("double")))
 
 
-def request_vectors(requests: DataFrame, features: list[str]) -> DataFrame:
+def request_vectors(requests: DataFrame, features: list[str], carry: list[str] = ()) -> DataFrame:
     """One row per request: its feature values, ``valid`` and ``reject_reason``.
 
     ``requests`` has request_id and body.  Keys outside ``features`` are ignored.  An
     invalid row names the first problem: 'malformed' (not JSON), 'not_object' (JSON
     but not an object) or 'bad_value:NAME' for the first bad feature in ``features``
-    order; its feature columns are null.
+    order; its feature columns are null.  ``carry`` columns pass through unchanged.
     """
-    parsed = requests.select("request_id", F.try_parse_json(F.col("body")).alias("_v"))
+    carry = list(carry)
+    parsed = requests.select("request_id", *carry, F.try_parse_json(F.col("body")).alias("_v"))
     v = F.col("_v")
     probed = parsed.select(
-        "request_id", v.isNull().alias("_malformed"),
+        "request_id", *carry, v.isNull().alias("_malformed"),
         F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("_object"),
         *[p for i, name in enumerate(features) for p in _probes(v, name, i)])
-    valued = probed.select("request_id", "_malformed", "_object",
+    valued = probed.select("request_id", *carry, "_malformed", "_object",
                            *[_feature_value(i).alias(name) for i, name in enumerate(features)])
     reason = (F.when(F.col("_malformed"), F.lit(MALFORMED))
               .when(~F.col("_object"), F.lit(NOT_OBJECT)))
     for name in features:
         reason = reason.when(F.col(name).isNull(), F.lit(BAD_VALUE + name))
-    staged = valued.select("request_id", reason.alias("reject_reason"), *features)
+    staged = valued.select("request_id", *carry, reason.alias("reject_reason"), *features)
     valid = F.col("reject_reason").isNull()
     return staged.select(
         "request_id",
         *[F.when(valid, F.col(name)).cast("double").alias(name) for name in features],
-        valid.alias("valid"), "reject_reason")
+        valid.alias("valid"), "reject_reason", *carry)
 
 
 def quarantine(requests: DataFrame, vectors: DataFrame) -> DataFrame:

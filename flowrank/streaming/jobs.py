@@ -249,3 +249,105 @@ f AS (SELECT date_trunc('day', first_at) AS day_start, count(*) AS flows FROM fi
 SELECT CAST(day_start AS TIMESTAMP) AS day_start, records, coalesce(flows, 0) AS flows
 FROM r LEFT JOIN f USING (day_start)
 """
+
+
+# --------------------------------------------------------------------------------------
+# Request scoring: parse, score and route each micro-batch to queue, lake and quarantine.
+# --------------------------------------------------------------------------------------
+
+QUEUE_SINK = "priority_queue"
+LAKE_SINK = "data_lake"
+QUARANTINE_SINK = "quarantine"
+
+
+def _route_requests(model, bundle: dict, features: list[str], weights, vol_feature: str, out: str):
+    """foreachBatch sink: parse and score the batch once, then write its three parts.
+
+    Each part goes to ``{out}/{sink}/batch_id={id}`` with overwrite, so a micro-batch
+    replayed after a stop or a lost executor replaces its own earlier output instead of
+    adding to it.
+    """
+    from flowrank.functions.expr import volume
+    from flowrank.operators import model as md
+    from flowrank.operators import priority as pr
+    from flowrank.operators import requests as rq
+    from flowrank.operators.routing import route
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        vectors = rq.request_vectors(batch, features, ["received_at", "client", "body"]).persist()
+        try:
+            bad = vectors.filter(~F.col("valid")).select(
+                "request_id", "received_at", "client", "body", "reject_reason")
+            bad.write.mode("overwrite").parquet(f"{out}/{QUARANTINE_SINK}/batch_id={batch_id}")
+            good = vectors.filter(F.col("valid"))
+            scored = (md.score(model, good, features)
+                      .select("request_id", "received_at", F.col("probability").alias("p"),
+                              volume(vol_feature).alias("vol")))
+            served = pr.served_priority(scored, bundle["threshold"], bundle["p_grid"],
+                                        bundle["vol_grid"], bundle["decile_edges"], weights)
+            routed = served.select(
+                "request_id", "received_at", F.col("p").alias("probability"), "verdict",
+                "priority", "decile", route(p="p")["destination"].alias("destination")).persist()
+            try:
+                for sink, verdict in ((QUEUE_SINK, "ALERT"), (LAKE_SINK, "NORMAL")):
+                    (routed.filter(F.col("verdict") == verdict)
+                     .write.mode("overwrite").parquet(f"{out}/{sink}/batch_id={batch_id}"))
+            finally:
+                routed.unpersist()
+        finally:
+            vectors.unpersist()
+    return write
+
+
+def run_score_ingest(spark: SparkSession, base: str, out: str, bundle_dir: str,
+                     run_id: str = DEFAULT_RUN, max_files: int | None = None) -> None:
+    """Score the score_requests feed with the bundle in ``bundle_dir`` into sinks under ``out``.
+
+    The bundle is loaded once on the driver; progress is kept in ``{out}/checkpoint``.
+    """
+    from flowrank.operators import model as md
+    from flowrank.sources.tables import VOLUME_FEATURE
+
+    run = model_run(spark, base, run_id)
+    model, bundle = md.load_bundle(spark, bundle_dir)
+    requests = table_stream(spark, base, "score_requests", max_files).select(
+        "request_id", "received_at", "client", "body")
+    sink = _route_requests(model, bundle, list(bundle["features"]), run.get("priority_weights"),
+                           run.get("volume_feature") or VOLUME_FEATURE, out)
+    query = (requests.writeStream
+             .foreachBatch(sink)
+             .option("checkpointLocation", f"{out}/checkpoint")
+             .trigger(availableNow=True)
+             .start())
+    _await(query)
+
+
+def scored_requests(spark: SparkSession, out: str) -> DataFrame:
+    """Union of the queue and lake sinks under ``out``, as a batch DataFrame."""
+    parts = [_read_or_none(spark, f"{out}/{sink}") for sink in (QUEUE_SINK, LAKE_SINK)]
+    cols = ["request_id", "received_at", "probability", "verdict", "priority", "decile", "destination"]
+    frames = [p.select(*cols) for p in parts if p is not None]
+    if not frames:
+        return spark.createDataFrame([], "request_id BIGINT, received_at TIMESTAMP_NTZ, probability DOUBLE, "
+                                         "verdict STRING, priority DOUBLE, decile INT, destination STRING")
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f)
+    return result
+
+
+def stream_score_ingest(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN,
+                        bundle_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Scored and routed requests once the feed present at start is consumed.
+
+    When no bundle folder is given, a classifier is fitted from the flow table first.
+    """
+    from flowrank.plans.model import train
+    from flowrank.plans.scoring import run_features
+
+    if bundle_dir is None:
+        bundle_dir = work_dir(spark, "classifier")
+        train(spark, base, bundle_dir, seed, run_features(spark, base, run_id))
+    out = work_dir(spark, "score-ingest")
+    run_score_ingest(spark, base, out, bundle_dir, run_id)
+    return scored_requests(spark, out)

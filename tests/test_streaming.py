@@ -75,3 +75,36 @@ def test_audit_sample_is_normal_only_and_near_rate(spark, tables):
     assert abs(len(sample) - 0.02 * m) <= 4 * math.sqrt(0.0196 * m) + 1
     again = {r.flow_id for r in streaming.stream_audit_sample(spark, tables).collect()}
     assert again == sample
+
+
+def test_score_ingest_matches_batch_across_restarts(spark, tmp_path):
+    from conftest import data_root
+    from flowrank.plans import model, scoring
+
+    tables = os.path.join(data_root(), "sf0.01")
+    bundle = str(tmp_path / "bundle")
+    model.train(spark, tables, bundle)
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    spark.read.parquet(os.path.join(tables, "model_runs.parquet")).write.parquet(
+        os.path.join(feed, "model_runs.parquet"))
+    requests = spark.read.parquet(os.path.join(tables, "score_requests.parquet"))
+    cut = requests.approxQuantile("request_id", [0.5], 0.0)[0]
+    for part in (F.col("request_id") < cut, F.col("request_id") >= cut):
+        requests.filter(part).coalesce(1).write.mode("append").parquet(
+            os.path.join(feed, "score_requests.parquet"))
+        streaming.run_score_ingest(spark, feed, out, bundle, max_files=1)
+    # A restart with no new input changes nothing.
+    streaming.run_score_ingest(spark, feed, out, bundle, max_files=1)
+    got = streaming.scored_requests(spark, out).toPandas().set_index("request_id")
+    assert got.index.is_unique
+    want = scoring.batch_score(spark, tables, bundle_dir=bundle).toPandas().set_index("request_id")
+    assert set(got.index) == set(want.index)
+    joined = got.join(want, rsuffix="_batch")
+    assert (joined.probability == joined.probability_batch).all()
+    assert (joined.verdict == joined.verdict_batch).all()
+    assert joined.priority.fillna(-1).equals(joined.priority_batch.fillna(-1))
+    assert (joined.destination == joined.verdict.map({"ALERT": "priority_queue", "NORMAL": "data_lake"})).all()
+    vectors = scoring.request_vectors(spark, tables).toPandas()
+    bad = spark.read.parquet(f"{out}/{streaming.QUARANTINE_SINK}").toPandas()
+    assert sorted(bad.request_id) == sorted(vectors[~vectors.valid].request_id)
+    assert bad.body.notna().all() and bad.reject_reason.notna().all()
