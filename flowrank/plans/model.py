@@ -8,15 +8,16 @@ than recomputing the cleaning and the split on every pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowrank.functions.expr import volume
+from flowrank.functions.expr import hash_order, volume
 from flowrank.operators import attribution as at
 from flowrank.operators import evaluate as ev
 from flowrank.operators import ingest as ig
 from flowrank.operators import model as md
 from flowrank.operators import priority as pr
+from flowrank.operators.rankhist import hash_bounds, smallest_cut
 from flowrank.plans.flows import clean_flows
 from flowrank.session import work_dir
 from flowrank.sources.tables import MODEL_FEATURES, VOLUME_FEATURE
@@ -102,3 +103,44 @@ def row_attributions(spark: SparkSession, base: str, seed: int = 42) -> DataFram
     folder = work_dir(spark, "classifier")
     info = train(spark, base, folder, seed)
     return test_attributions(spark, folder, info["features"])
+
+
+ATTRIBUTION_SAMPLE = 6000
+
+
+def global_attribution(spark: SparkSession, base: str, seed: int = 42,
+                       sample: int = ATTRIBUTION_SAMPLE) -> DataFrame:
+    """Mean |contribution| per model feature and its share of the total, over a seeded sample.
+
+    The sample is the ``sample`` test flows first in the seeded hash order (all test
+    flows when there are fewer), cut exactly without sorting them in one task.
+    """
+    folder = work_dir(spark, "classifier")
+    info = train(spark, base, folder, seed)
+    test = spark.read.parquet(f"{folder}/model_frame").filter(F.col("split") == "test")
+    if test.count() <= sample:
+        chosen = test
+    else:
+        keyed = test.withColumn("_h", hash_order(seed, "flow_id"))
+        chosen = smallest_cut(keyed, [], "_h", "flow_id", {(): int(sample)}, hash_bounds())
+    trees = at.load_trees(spark, f"{folder}/model")
+    contrib = at.path_contributions(chosen, "flow_id", info["features"], trees)
+    per = contrib.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs"))
+    # One row per model feature, so the unpartitioned total is over a handful of rows.
+    total = F.sum("mean_abs").over(Window.partitionBy())
+    return per.select("feature", "mean_abs",
+                      F.when(total > 0, 100.0 * F.col("mean_abs") / total).otherwise(0.0).alias("share_pct"))
+
+
+def local_explanation(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Contributions of the highest-scored test flow (ties: smallest flow_id), ranked by size."""
+    folder = work_dir(spark, "classifier")
+    info = train(spark, base, folder, seed)
+    top = (spark.read.parquet(f"{folder}/test_scores")
+           .orderBy(F.col("probability").desc(), F.col("flow_id").asc()).limit(1).select("flow_id"))
+    test = spark.read.parquet(f"{folder}/model_frame").filter(F.col("split") == "test")
+    row = test.join(F.broadcast(top), on="flow_id")
+    contrib = at.path_contributions(row, "flow_id", info["features"], at.load_trees(spark, f"{folder}/model"))
+    # One flow: the window orders its handful of feature rows.
+    order = Window.orderBy(F.abs("contribution").desc(), F.col("feature").asc())
+    return contrib.select("flow_id", "feature", "contribution", F.row_number().over(order).cast("int").alias("rank"))

@@ -110,3 +110,18 @@ def test_top_drivers_order_and_sign():
         want = sorted(zip(names, row), key=lambda t: (-abs(t[1]), t[0]))[:5]
         assert [(d["feature"], d["contribution"]) for d in drivers] == [(n, float(v)) for n, v in want]
         assert all((d["direction"] == "ALERT") == (d["contribution"] > 0) for d in drivers)
+
+
+def test_global_and_local_explanations(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    shares = model.global_attribution(spark, base).toPandas()
+    assert sorted(shares.feature) == sorted(model.MODEL_FEATURES)
+    assert (shares.mean_abs >= 0).all() and math.isclose(shares.share_pct.sum(), 100.0)
+    local = model.local_explanation(spark, base).toPandas().sort_values("rank")
+    assert list(local["rank"]) == list(range(1, len(model.MODEL_FEATURES) + 1))
+    assert local.flow_id.nunique() == 1
+    mags = local.contribution.abs().to_list()
+    assert mags == sorted(mags, reverse=True)
+    scores = model.fit_classifier(spark, base).toPandas()
+    best = scores.sort_values(["probability", "flow_id"], ascending=[False, True]).iloc[0]
+    assert local.flow_id.iloc[0] == best.flow_id
