@@ -144,3 +144,56 @@ def local_explanation(spark: SparkSession, base: str, seed: int = 42) -> DataFra
     # One flow: the window orders its handful of feature rows.
     order = Window.orderBy(F.abs("contribution").desc(), F.col("feature").asc())
     return contrib.select("flow_id", "feature", "contribution", F.row_number().over(order).cast("int").alias("rank"))
+
+
+def feature_selection(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Removal audit of the native features: screen statistics, gain share and role.
+
+    role is 'noise' (near-constant), 'leak' (solo AUC at the leak bar), 'redundant'
+    (|r| above the bar with a stronger feature), 'dominant' (too much split gain),
+    'low_gain' (below the gain floor) or 'selected'; ``rank`` orders the selected set.
+    """
+    from flowrank.operators import profile as pf
+    from flowrank.operators import selection as sl
+    from flowrank.plans.flows import REDUNDANCY_EXCLUDED
+    from flowrank.sources.tables import NATIVE_COLUMNS
+
+    folder = work_dir(spark, "feature-selection")
+    frame, _ = training_table(spark, base, folder, seed, NATIVE_COLUMNS)
+    clean = clean_flows(spark, base)
+    screen = {r["feature"]: r.asDict() for r in pf.screen_profile(clean, NATIVE_COLUMNS).collect()}
+    role = {f: sl.NOISE for f, s in screen.items() if s["near_constant"]}
+    role.update({f: sl.LEAK for f, s in screen.items() if s["leak_suspect"] and f not in role})
+    alive = [f for f in NATIVE_COLUMNS if f not in role]
+    train_rows = frame.filter(F.col("split") == "train")
+    fits = {"n": 0}
+
+    def rank(features: list[str]) -> dict[str, float]:
+        fits["n"] += 1
+        ranker = md.fit(train_rows, features, seed, md.RANKER_PARAMS)
+        path = f"{folder}/ranker-{fits['n']}"
+        ranker.write().overwrite().save(path)
+        return {r["feature"]: r["gain_pct"] for r in md.gain_importance(spark, path, features).collect()}
+
+    gain0 = rank(alive)
+    corr_features = [f for f in alive if f not in REDUNDANCY_EXCLUDED]
+    pairs = [(r["f1"], r["f2"], r["abs_r"]) for r in pf.correlation_pairs(clean, corr_features).collect()]
+    redundant = sl.redundancy_drops(pairs, gain0, NATIVE_COLUMNS, pf.REDUNDANT_ABS_R)
+    role.update({f: sl.REDUNDANT for f in redundant})
+    pool = [f for f in alive if f not in redundant]
+    pool, dominant, gain = sl.dominance_loop(pool, rank)
+    role.update({f: sl.DOMINANT for f in dominant})
+    chosen = sl.final_set(pool, gain)
+    role.update({f: (sl.SELECTED if f in chosen else sl.LOW_GAIN) for f in pool})
+    rows = []
+    for f in NATIVE_COLUMNS:
+        s = screen[f]
+        g = gain.get(f, gain0.get(f))
+        rows.append((f, s["family"], s["unique"], s["zero_frac"], s["solo_auc"], s["near_constant"],
+                     s["leak_suspect"], None if g is None else float(g), role[f], redundant.get(f),
+                     chosen.index(f) + 1 if f in chosen else None))
+    schema = ("feature STRING, family STRING, unique BIGINT, zero_frac DOUBLE, solo_auc DOUBLE, "
+              "near_constant BOOLEAN, leak_suspect BOOLEAN, gain_pct DOUBLE, role STRING, "
+              "redundant_with STRING, rank INT")
+    # One row per native column: the audit is as small as the column list.
+    return spark.createDataFrame(rows, schema)
