@@ -197,3 +197,55 @@ def feature_selection(spark: SparkSession, base: str, seed: int = 42) -> DataFra
               "redundant_with STRING, rank INT")
     # One row per native column: the audit is as small as the column list.
     return spark.createDataFrame(rows, schema)
+
+
+RUN_COLUMNS = ("folder STRING, features ARRAY<STRING>, n_train BIGINT, n_test BIGINT, threshold DOUBLE, "
+               "roc_auc_test DOUBLE, avg_precision_test DOUBLE, roc_gap DOUBLE, precision DOUBLE, "
+               "recall DOUBLE, f1 DOUBLE, alert_reduction_pct DOUBLE, all_pass BOOLEAN, "
+               "risk_records BIGINT")
+
+
+def training_run(spark: SparkSession, base: str, seed: int = 42, floor: float = 0.70,
+                 select: bool = True) -> DataFrame:
+    """End-to-end training run; one record of what it produced.
+
+    Screens the native features (``select``; else the five default model features),
+    splits, fits, fits the threshold at the precision ``floor``, evaluates on the test
+    split (and on train for the AUC gap), gates the result, fits the priority grids and
+    writes, under one run folder: the feature audit, the bundle (model, threshold,
+    grids), the risk index of the test flows as JSON lines with explicit nulls, and the
+    run record.
+    """
+    from flowrank.operators import gates as gt
+    from flowrank.operators import routing as rt
+
+    folder = work_dir(spark, "training-run")
+    features = list(MODEL_FEATURES)
+    if select:
+        audit = feature_selection(spark, base, seed)
+        audit.write.mode("overwrite").parquet(f"{folder}/feature_audit")
+        features = [r["feature"] for r in spark.read.parquet(f"{folder}/feature_audit")
+                    .filter(F.col("rank").isNotNull()).orderBy("rank").collect()]
+    info = train(spark, base, folder, seed, features, floor)
+    model, bundle = md.load_bundle(spark, folder)
+    frame = spark.read.parquet(f"{folder}/model_frame")
+    test = spark.read.parquet(f"{folder}/test_scores").select(
+        "flow_id", F.col("probability").alias("p"), F.col("y_is_attack").alias("y"), "vol")
+    train_scores = md.score(model, frame.filter(F.col("split") == "train"), features).select(
+        "flow_id", F.col("probability").alias("p"), F.col("y_is_attack").alias("y"))
+    threshold = info["threshold"]
+    flow = ev.flow_metrics(test, threshold).collect()[0].asDict()
+    ranking = ev.ranking_metrics(test, train_scores).collect()[0].asDict()
+    flags = gt.gate_flags(gt.gate_vocabulary(flow, ranking))
+    served = pr.served_priority(test, threshold, bundle["p_grid"], bundle["vol_grid"], bundle["decile_edges"])
+    records = rt.risk_records(served.select("flow_id", "p", "verdict", "priority", "decile"), seed)
+    records.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{folder}/risk_index")
+    n_records = spark.read.json(f"{folder}/risk_index").count()
+    sizes = {r["split"]: r["n"] for r in frame.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    record = (folder, features, sizes.get("train", 0), sizes.get("test", 0), threshold,
+              ranking.get("roc_auc_test"), ranking.get("avg_precision_test"), ranking.get("roc_gap"),
+              flow.get("precision"), flow.get("recall"), flow.get("f1"), flow.get("alert_reduction_pct"),
+              flags["all_pass"], n_records)
+    out = spark.createDataFrame([record], RUN_COLUMNS)
+    out.coalesce(1).write.mode("overwrite").json(f"{folder}/run_record")
+    return spark.read.schema(RUN_COLUMNS).json(f"{folder}/run_record")

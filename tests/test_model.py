@@ -125,3 +125,18 @@ def test_global_and_local_explanations(spark):
     scores = model.fit_classifier(spark, base).toPandas()
     best = scores.sort_values(["probability", "flow_id"], ascending=[False, True]).iloc[0]
     assert local.flow_id.iloc[0] == best.flow_id
+
+
+def test_training_run_writes_its_outputs(spark):
+    import json
+
+    base = os.path.join(data_root(), "sf0.01")
+    rec = model.training_run(spark, base).collect()[0]
+    assert rec.features and rec.n_test > 0 and rec.risk_records == rec.n_test
+    assert 0 < rec.threshold < 1 and rec.roc_auc_test >= 0.9
+    audit = spark.read.parquet(f"{rec.folder}/feature_audit").toPandas()
+    assert list(audit.sort_values("rank").dropna(subset=["rank"]).feature) == list(rec.features)
+    lines = [json.loads(r.value) for r in spark.read.text(f"{rec.folder}/risk_index").collect()]
+    normal = [x for x in lines if x["verdict"] == "NORMAL"]
+    # NORMAL records keep their null fields as explicit JSON nulls.
+    assert normal and all("triage_priority" in x and x["triage_priority"] is None for x in normal)
