@@ -151,3 +151,8 @@ SELECT _day, count(*) AS rows,
   count(*) FILTER (WHERE upper(attack_class) <> 'BENIGN') / count(*) AS attack_rate
 FROM k GROUP BY _day
 """
+
+
+def meter_schema_reconcile(spark: SparkSession, capture_folder: str) -> DataFrame:
+    """Per-file missing and extra columns of a folder of per-day capture CSV files."""
+    return mt.schema_reconcile(spark, capture_folder)
