@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,45 +34,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables, stream checkpoints and model bundles.
 
-    Jobs write intermediate tables, stream checkpoints and model bundles below it, so
-    the folder must be visible to every executor (HDFS, object store, shared mount).
+    It is the folder that ``spark.checkpoint.dir`` names, or else the session's checkpoint
+    folder, and must be visible to every executor (HDFS, object store, shared mount). Only a
+    local session, whose executors live in one process, gets a temporary folder when neither
+    is set; a cluster session without one is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    return path.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or set ``fallback`` when none is configured."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        path = fallback
-    elif not spark.sparkContext.getCheckpointDir():
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        path = tempfile.mkdtemp(prefix="flowrank-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the shared folder for one job's outputs."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
 def work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one job run under the shared checkpoint folder.
-
-    When the session names no ``spark.checkpoint.dir``, the folder under the session's
-    warehouse location (shared storage on a cluster) is named as checkpoint folder.
-    """
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        ensure_checkpoint_dir(spark, f"{warehouse}/_flowrank_work")
-    return new_run_dir(spark, label)
+    """A fresh, unique folder for one job run under the shared folder."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
