@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from flowrank.llm.components import connected_components
 from flowrank.llm.mixing import word_count
-from flowrank.llm.storage import stored
+from flowrank.llm.storage import stored, without_ids
 from flowrank.llm.tokens import find_words, mix, run_hashes
 from flowrank.sources.tables import read_table
 
@@ -381,8 +381,7 @@ def one_per_group(docs: DataFrame, sim: Similarity = Similarity()) -> DataFrame:
 
     All columns stay as they are. Documents without words are no copies of each other.
     """
-    gone = (similar_documents(docs, sim).where("component_id < doc_id").select("doc_id").distinct())
-    return docs.join(gone, "doc_id", "left_anti")
+    return without_ids(docs, similar_documents(docs, sim).where("component_id < doc_id"))
 
 
 def shingle_groups(spark: SparkSession, tables: str) -> DataFrame:

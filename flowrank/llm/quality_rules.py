@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowrank.llm.storage import without_ids
 from flowrank.llm.tokens import find_words, per_text, run_hashes
 from flowrank.sources.tables import read_table
 
@@ -129,9 +130,7 @@ def keep_good(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
     ``doc_id`` is taken as the key; a document row repeated under one id is judged as one.
     """
-    rejected = (rule_ledger(docs).where(~passes(policy)).where("doc_id is not null")
-                .select("doc_id").distinct())
-    return docs.join(rejected, "doc_id", "left_anti")
+    return without_ids(docs, rule_ledger(docs).where(~passes(policy)))
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
