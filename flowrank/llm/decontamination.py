@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from flowrank.llm.storage import stored, without_ids
-from flowrank.llm.tokens import ALPHANUMERIC, find_words, per_text, run_hashes
+from flowrank.llm.tokens import ALPHANUMERIC, find_words, per_text, run_hashes, slices
 from flowrank.sources.tables import read_table
 
 WINDOW = 10             # words of a passage
@@ -31,7 +31,7 @@ WINDOWS_AT_ONCE = 200_000  # benchmark windows looked up in one pass; bounds wha
 def _windows(items: DataFrame, length: int) -> DataFrame:
     """One row per term of every window: window hash and length, term and its place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words = find_words(batch.column("text"), ALPHANUMERIC, lower=True)
             hashes, ids = words.hashes(), batch.column("item_id")
             for size in range(1, length + 1):
@@ -55,7 +55,7 @@ def _windows(items: DataFrame, length: int) -> DataFrame:
 def _term_counts(docs: DataFrame) -> DataFrame:
     """How often every term occurs in all documents, counted per batch before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             terms, n = np.unique(find_words(batch.column("text"), ALPHANUMERIC, lower=True).hashes(),
                                  return_counts=True)
             yield pa.RecordBatch.from_pydict({"term": terms.view(np.int64), "n": n.astype(np.int64)})
@@ -68,7 +68,7 @@ def _postings(docs: DataFrame, terms: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             words = find_words(batch.column("text"), ALPHANUMERIC, lower=True)
             hashes = words.hashes().view(np.int64)
             slot = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
@@ -129,7 +129,7 @@ def passage_candidates(docs: DataFrame, items: DataFrame, length: int = WINDOW,
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare candidates with the text; count the words inside passages that do occur."""
-    for batch in batches:
+    for batch in slices(batches):
         words = find_words(batch.column("text"), ALPHANUMERIC, lower=True)
         counts, rows = words.counts(), batch.column("candidates")
         edges = np.zeros(len(words.start) + 1, dtype=np.int64)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowrank.llm.storage import stored
-from flowrank.llm.tokens import find_words, mix
+from flowrank.llm.tokens import find_words, mix, slices
 from flowrank.llm.toxicity import held_out
 from flowrank.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _word_counts(docs: DataFrame) -> DataFrame:
     """How often every word occurs in the training texts: term, ending, n."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             terms, endings, _ = _tokens(batch.column("text"))
             terms, first, n = np.unique(terms, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_pydict({"term": terms, "ending": endings[first], "n": n.astype(np.int64)})
@@ -71,22 +71,15 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 def _chunks(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def chunk(part: pa.RecordBatch) -> pa.RecordBatch:
+        for part in slices(batches, CHUNK_BYTES):
             terms, endings, lengths = _tokens(part.column("text"))
             distinct, first, local = np.unique(terms, return_index=True, return_inverse=True)
-            return pa.RecordBatch.from_pydict({
+            yield pa.RecordBatch.from_pydict({
                 "doc_ids": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 "held": pa.array([part.column("held").to_pylist()], pa.list_(pa.bool_())),
                 "lengths": pa.array([lengths], pa.list_(pa.int32())),
                 "tokens": [local.astype("<i4").tobytes()], "terms": pa.array([distinct], pa.list_(pa.int64())),
                 "endings": [endings[first].astype("<i4").tobytes()]})
-        for batch in batches:
-            size = np.array([len(t.as_py() or "") if t.is_valid else 0 for t in batch.column("text")])
-            turn = np.cumsum(size) // CHUNK_BYTES
-            edges = [0, *(np.flatnonzero(np.diff(turn)) + 1), batch.num_rows]
-            for a, b in zip(edges[:-1], edges[1:]):
-                if b > a:
-                    yield chunk(batch.slice(a, b - a))
     chunks = docs.select("doc_id", "text", "held").mapInArrow(run, CHUNK_SCHEMA)
     return stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "hmm-chunks")
 

@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 from flowrank.llm.components import connected_components
 from flowrank.llm.mixing import word_count
 from flowrank.llm.storage import stored, without_ids
-from flowrank.llm.tokens import find_words, mix, run_hashes
+from flowrank.llm.tokens import find_words, mix, run_hashes, slices
 from flowrank.sources.tables import read_table
 
 SUBSET = 3            # shingles in an enumerated subset
@@ -155,10 +155,8 @@ def _set_name(shingles: np.ndarray) -> bytes:
 
 
 def _batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    for batch in batches:
-        for i in range(0, batch.num_rows, 1000):
-            part = batch.slice(i, 1000)
-            yield part.column(0), shingle_sets(part.column(1), length)
+    for batch in slices(batches):
+        yield batch.column("doc_id"), shingle_sets(batch.column("text"), length)
 
 
 def _sized(docs: DataFrame, sim: Similarity) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowrank.llm.storage import without_ids
-from flowrank.llm.tokens import find_words, per_text, run_hashes
+from flowrank.llm.tokens import find_words, per_text, run_hashes, slices
 from flowrank.sources.tables import read_table
 
 RUN = 8  # words in a repeated run
@@ -58,7 +58,7 @@ def _line_counts(text: str | None) -> tuple[int, int]:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         texts = batch.column("text")
         words = find_words(texts)
         at, runs = run_hashes(words, words.hashes(), RUN)

@@ -8,10 +8,12 @@ word. A null text counts as an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _ALL = np.arange(256)
 
@@ -127,3 +129,18 @@ def per_text(words: Words, values: np.ndarray) -> np.ndarray:
     """Sum one value per word over each text."""
     sums = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
     return sums[words.first[1:]] - sums[words.first[:-1]]
+
+
+def slices(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches with a ``text`` column so that each holds about ``size`` bytes of text.
+
+    Arrow batches are bounded in rows, not bytes; this bounds what long texts need at once. A
+    text is never cut, so a longer one is a batch of its own.
+    """
+    for batch in batches:
+        length = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        turn = np.cumsum(length.astype(np.int64)) // size
+        edges = [0, *(np.flatnonzero(np.diff(turn)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(edges[:-1], edges[1:]):
+            if b > a:
+                yield batch.slice(a, b - a)
