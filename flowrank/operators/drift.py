@@ -68,7 +68,7 @@ def baseline_rows(flows: DataFrame, features: list[str]) -> list[dict]:
         null_rate = (nulls[f] / n) if (f in present and n) else (1.0 if n else None)
         if f not in edges:
             out.append({"feature": f, "status": "unmeasured", "edges": None, "proportions": None,
-                        "null_rate": null_rate, "value": None})
+                        "null_rate": None, "value": None})
         elif f not in measured:
             out.append({"feature": f, "status": "constant", "edges": edges[f], "proportions": None,
                         "null_rate": null_rate, "value": edges[f][0]})

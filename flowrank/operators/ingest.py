@@ -64,13 +64,13 @@ def dedupe_stats(raw: DataFrame, natives=NATIVE_COLUMNS) -> DataFrame:
 
 def dataset_manifest(clean: DataFrame, n_features: int = len(NATIVE_COLUMNS)) -> DataFrame:
     """One row: rows, feature count, attack rate (%), rows per class, class count."""
-    per_class = clean.groupBy("attack_class").agg(
+    per_class = clean.groupBy(F.coalesce("attack_class", F.lit("null")).alias("attack_class")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("y_is_attack").cast("long")).alias("pos"))
     return per_class.agg(
         F.sum("n").alias("n_rows"),
         F.lit(n_features).cast("int").alias("n_features"),
         (F.lit(100.0) * F.sum("pos") / F.sum("n")).alias("attack_rate_pct"),
-        F.map_from_entries(F.collect_list(F.struct(F.coalesce(F.col("attack_class"), F.lit("null")), F.col("n"))))
+        F.map_from_entries(F.collect_list(F.struct("attack_class", "n")))
         .alias("class_counts"),
         F.count(F.lit(1)).cast("int").alias("n_classes"))
 

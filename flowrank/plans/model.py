@@ -8,6 +8,9 @@ than recomputing the cleaning and the split on every pass.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -149,9 +152,10 @@ def local_explanation(spark: SparkSession, base: str, seed: int = 42) -> DataFra
 def feature_selection(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """Removal audit of the native features: screen statistics, gain share and role.
 
-    role is 'noise' (near-constant), 'leak' (solo AUC at the leak bar), 'redundant'
-    (|r| above the bar with a stronger feature), 'dominant' (too much split gain),
-    'low_gain' (below the gain floor) or 'selected'; ``rank`` orders the selected set.
+    role is 'noise' (near-constant), 'leak' (solo AUC at the leak bar), 'redundant' (a
+    stronger feature of its correlated set stays), 'dominant' (heavy, yet the others detect as
+    well without it), 'low_gain' or 'selected'; ``rank`` orders the selected set. Quality is
+    judged on a part of the training flows that the trial fits do not see.
     """
     from flowrank.operators import profile as pf
     from flowrank.operators import selection as sl
@@ -165,25 +169,35 @@ def feature_selection(spark: SparkSession, base: str, seed: int = 42) -> DataFra
     role = {f: sl.NOISE for f, s in screen.items() if s["near_constant"]}
     role.update({f: sl.LEAK for f, s in screen.items() if s["leak_suspect"] and f not in role})
     alive = [f for f in NATIVE_COLUMNS if f not in role]
+    held = F.pmod(F.xxhash64(F.lit(seed), F.lit("trial"), "flow_id"), F.lit(5)) == 0
     train_rows = frame.filter(F.col("split") == "train")
-    fits = {"n": 0}
-
-    def rank(features: list[str]) -> dict[str, float]:
-        fits["n"] += 1
-        ranker = md.fit(train_rows, features, seed, md.RANKER_PARAMS)
-        path = f"{folder}/ranker-{fits['n']}"
-        ranker.write().overwrite().save(path)
-        return {r["feature"]: r["gain_pct"] for r in md.gain_importance(spark, path, features).collect()}
-
-    gain0 = rank(alive)
+    fit_rows, held_rows = train_rows.filter(~held), train_rows.filter(held)
+    precision = BinaryClassificationEvaluator(
+        rawPredictionCol="probability", labelCol="label", metricName="areaUnderPR")
+
+    def trial(features: list[str]) -> tuple[dict[str, float], float]:
+        """Split-gain shares and held-out average precision of a fit on ``features``."""
+        ranker = md.fit(fit_rows, features, seed, md.RANKER_PARAMS)
+        path = f"{folder}/ranker-{uuid.uuid4().hex[:8]}"
+        ranker.write().save(path)
+        scored = md.score(ranker, held_rows, features).select(
+            "probability", F.col("y_is_attack").cast("double").alias("label"))
+        gain = {r["feature"]: r["gain_pct"] for r in md.gain_importance(spark, path, features).collect()}
+        return gain, precision.evaluate(scored)
+
+    gain0, _ = trial(alive)
     corr_features = [f for f in alive if f not in REDUNDANCY_EXCLUDED]
     pairs = [(r["f1"], r["f2"], r["abs_r"]) for r in pf.correlation_pairs(clean, corr_features).collect()]
-    redundant = sl.redundancy_drops(pairs, gain0, NATIVE_COLUMNS, pf.REDUNDANT_ABS_R)
+    redundant = sl.represented(sl.correlated_sets(pairs, pf.REDUNDANT_ABS_R), gain0)
     role.update({f: sl.REDUNDANT for f in redundant})
     pool = [f for f in alive if f not in redundant]
-    pool, dominant, gain = sl.dominance_loop(pool, rank)
-    role.update({f: sl.DOMINANT for f in dominant})
-    chosen = sl.final_set(pool, gain)
+    gain, quality = trial(pool)
+    leaned_on = sl.replaceable(gain, quality, lambda f: trial([p for p in pool if p != f])[1])
+    if leaned_on:
+        role[leaned_on] = sl.DOMINANT
+        pool.remove(leaned_on)
+        gain = gain0 | trial(pool)[0]
+    chosen = sl.strongest({f: gain.get(f, 0.0) for f in pool})
     role.update({f: (sl.SELECTED if f in chosen else sl.LOW_GAIN) for f in pool})
     rows = []
     for f in NATIVE_COLUMNS:

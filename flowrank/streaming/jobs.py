@@ -7,16 +7,14 @@ it left off.  ``run_*`` functions start a job and wait until the input present a
 start is consumed (``availableNow``); the matching plain-named functions run a job on
 a fresh folder and return the sink read back as a batch DataFrame.
 
-Windowed counters keep one aggregate row per window; that state is tiny (one row per
-hour or day), so they run in complete mode and each micro-batch rewrites the result
-table whole, which makes a replayed micro-batch harmless.  Duplicate tracking is keyed
-by flow and bounded by an event-time watermark; re-deliveries older than the watermark
-are caught again at the sink, where they are checked against the rows already written.
+Rows may arrive in any order.  No job drops rows behind a watermark: repeats are found at
+the sink, in the rows already written there, so nothing has to be remembered in stream
+state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -25,9 +23,6 @@ from flowrank.session import work_dir
 from flowrank.sources.tables import DEFAULT_RUN, model_run, table_path
 
 LATE_AFTER = "1 hour"  # a record exported this long after its first packet is late
-INGEST_WATERMARK = "1 day"  # how long re-deliveries are tracked in stream state
-SCORE_WATERMARK = "10 minutes"  # how late a score row may arrive and still count
-ARRIVAL_WATERMARK = "1 day"
 AUDIT_RATE = 0.02
 AUDIT_SEED = 42
 DATE_COLUMN = "first_seen_date"
@@ -48,16 +43,6 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files: int | Non
     return reader.parquet(path)
 
 
-def with_event_time(frame: DataFrame, column: str, delay: str) -> DataFrame:
-    """Watermark on ``column`` (UTC wall time, TIMESTAMP_NTZ) through an instant copy.
-
-    Watermarks need an instant-typed column; windows stay on the wall-time column, so
-    hour and day bounds are UTC wall-clock bounds.
-    """
-    return (frame.withColumn("_event_time", F.col(column).cast("timestamp"))
-            .withWatermark("_event_time", delay))
-
-
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -84,15 +69,15 @@ def _append_new_flows(spark: SparkSession, table: str):
     nothing twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["flow_id"])
+        batch = batch.dropDuplicates(["flow_id"]).persist()
         dates = [r[0] for r in batch.select(DATE_COLUMN).distinct().collect()]
-        if not dates:
-            return
-        existing = _read_or_none(spark, table)
-        if existing is not None:
-            seen = existing.filter(F.col(DATE_COLUMN).isin(dates)).select("flow_id", DATE_COLUMN)
-            batch = batch.join(seen, on=["flow_id", DATE_COLUMN], how="left_anti")
-        batch.write.mode("append").partitionBy(DATE_COLUMN).parquet(table)
+        if dates:
+            new, existing = batch, _read_or_none(spark, table)
+            if existing is not None:
+                seen = existing.filter(F.col(DATE_COLUMN).isin(dates)).select("flow_id", DATE_COLUMN)
+                new = batch.join(seen, on=["flow_id", DATE_COLUMN], how="left_anti")
+            new.write.mode("append").partitionBy(DATE_COLUMN).parquet(table)
+        batch.unpersist()
     return write
 
 
@@ -100,18 +85,14 @@ def run_netflow_ingest(spark: SparkSession, base: str, table: str, checkpoint: s
                        max_files: int | None = None) -> None:
     """Ingest the netflows feed into ``table``; restartable from ``checkpoint``.
 
-    The feed arrives in exported_at order.  Stream state tracks flow_ids for
-    ``INGEST_WATERMARK`` of export time; a copy arriving later than that is caught by
-    the sink's check against the table, so every flow is written exactly once.
+    Records may arrive in any order and however late: repeats are found in the table
+    itself, so the stream keeps no state and has no watermark to fall behind.
     """
     flows = table_stream(spark, base, "netflows", max_files)
     late = F.col("exported_at") > F.col("first_seen") + F.expr(f"INTERVAL {LATE_AFTER}")
     prepared = (flows
                 .withColumn("late", late)
-                .withColumn(DATE_COLUMN, F.to_date("first_seen"))
-                .transform(lambda f: with_event_time(f, "exported_at", INGEST_WATERMARK))
-                .dropDuplicatesWithinWatermark(["flow_id"])
-                .drop("_event_time"))
+                .withColumn(DATE_COLUMN, F.to_date("first_seen")))
     query = (prepared.writeStream
              .foreachBatch(_append_new_flows(spark, table))
              .option("checkpointLocation", checkpoint)
@@ -130,23 +111,24 @@ def stream_netflow_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------
-# Windowed counters in complete mode.
+# Windowed counters over logged micro-batches.
 # --------------------------------------------------------------------------------------
 
-def _overwrite(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-    return write
-
-
 def _wall_time(c):
     """A window bound as UTC wall time without zone (the session zone is UTC)."""
     return F.to_timestamp_ntz(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
 
 
-def _run_complete(frame: DataFrame, table: str, checkpoint: str) -> None:
-    query = (frame.writeStream.outputMode("complete")
-             .foreachBatch(_overwrite(table))
+def _log_batches(frame: DataFrame, reduce_batch, log: str, checkpoint: str) -> None:
+    """Reduce every micro-batch and keep the result in a folder of its own below ``log``.
+
+    Counts are taken over the whole log, so a record counts however late it arrives, and a
+    repeat is known however old its first delivery is. A replayed batch overwrites its own
+    folder, so a restart continues the counts without loss or repeats.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reduce_batch(batch).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+    query = (frame.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -154,31 +136,26 @@ def _run_complete(frame: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def run_arrival_counter(spark: SparkSession, base: str, out: str, max_files: int | None = None) -> None:
-    """Daily record and first-arrival counts of the netflows feed.
-
-    Two queries share the source: every record counts toward ``records``; only the
-    first delivery of each flow_id counts toward ``flows``.
-    """
+    """Log the netflows feed's deliveries: records per flow and UTC day, and the first of them."""
     flows = table_stream(spark, base, "netflows", max_files).select("flow_id", "exported_at")
-    day = F.window("exported_at", "1 day").alias("w")
-    records = flows.groupBy(day).agg(F.count(F.lit(1)).alias("records"))
-    first = (with_event_time(flows, "exported_at", ARRIVAL_WATERMARK)
-             .dropDuplicatesWithinWatermark(["flow_id"])
-             .groupBy(day).agg(F.count(F.lit(1)).alias("flows")))
-    _run_complete(records, f"{out}/records", f"{out}/checkpoint-records")
-    _run_complete(first, f"{out}/flows", f"{out}/checkpoint-flows")
+    _log_batches(flows, lambda batch: batch.groupBy("flow_id", F.window("exported_at", "1 day")["start"].alias("day"))
+                 .agg(F.count(F.lit(1)).alias("records")), f"{out}/arrivals", f"{out}/checkpoint")
+
+
+def arrival_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Per UTC day: records delivered, and flows whose first delivery falls in that day."""
+    flows = (spark.read.parquet(f"{out}/arrivals").groupBy("flow_id", "day").agg(F.sum("records").alias("records"))
+             .withColumn("first", F.min("day").over(Window.partitionBy("flow_id"))))
+    return flows.groupBy("day").agg(
+        F.sum("records").cast("long").alias("records"), F.count_if(F.col("day") == F.col("first")).alias("flows")
+    ).select(_wall_time("day").alias("day_start"), "records", "flows")
 
 
 def stream_arrival_counter(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day: records delivered and flows first seen that day."""
     run = work_dir(spark, "arrival-counter")
     run_arrival_counter(spark, base, run)
-    records = spark.read.parquet(f"{run}/records").select(F.col("w.start").alias("k"), "records")
-    flows = spark.read.parquet(f"{run}/flows").select(F.col("w.start").alias("k"), "flows")
-    return (records.join(flows, on="k", how="full")
-            .select(_wall_time("k").alias("day_start"),
-                    F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-                    F.coalesce("flows", F.lit(0)).cast("long").alias("flows")))
+    return arrival_counts(spark, run)
 
 
 def _run_scores(spark: SparkSession, base: str, run_id: str, max_files: int | None) -> DataFrame:
@@ -189,25 +166,28 @@ def _run_scores(spark: SparkSession, base: str, run_id: str, max_files: int | No
 
 def run_alert_rate(spark: SparkSession, base: str, out: str, run_id: str = DEFAULT_RUN,
                    max_files: int | None = None) -> None:
-    """Hourly alert rate of run ``run_id`` on the score feed, exact repeats once."""
+    """Log the scores of run ``run_id`` as they arrive, exact repeats within a batch once."""
+    _log_batches(_run_scores(spark, base, run_id, max_files), lambda batch: batch.dropDuplicates(["flow_id"]),
+                 f"{out}/scores", f"{out}/checkpoint")
+
+
+def hourly_alert_rate(spark: SparkSession, base: str, out: str, run_id: str = DEFAULT_RUN) -> DataFrame:
+    """One row per hour of the logged scores: scored flows, alerts, alert rate, mean probability."""
     threshold = float(model_run(spark, base, run_id)["threshold"])
-    scores = (with_event_time(_run_scores(spark, base, run_id, max_files), "scored_at", SCORE_WATERMARK)
-              .dropDuplicatesWithinWatermark(["flow_id"]))
-    hourly = scores.groupBy(F.window("scored_at", "1 hour").alias("w")).agg(
+    scores = spark.read.parquet(f"{out}/scores").dropDuplicates(["flow_id"])
+    return scores.groupBy(F.window("scored_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("probability") >= F.lit(threshold)).alias("alerts"),
-        F.avg("probability").alias("mean_probability"))
-    _run_complete(hourly, f"{out}/hourly", f"{out}/checkpoint")
+        F.avg("probability").alias("mean_probability")).select(
+        _wall_time("w.start").alias("window_start"), _wall_time("w.end").alias("window_end"),
+        "n", "alerts", (F.col("alerts") / F.col("n")).alias("alert_rate"), "mean_probability")
 
 
 def stream_alert_rate(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> DataFrame:
     """One row per hour: scored flows, alerts, alert rate and mean probability."""
     run = work_dir(spark, "alert-rate")
     run_alert_rate(spark, base, run, run_id)
-    return spark.read.parquet(f"{run}/hourly").select(
-        _wall_time("w.start").alias("window_start"), _wall_time("w.end").alias("window_end"),
-        F.col("n").cast("long").alias("n"), F.col("alerts").cast("long").alias("alerts"),
-        (F.col("alerts") / F.col("n")).alias("alert_rate"), "mean_probability")
+    return hourly_alert_rate(spark, base, run, run_id)
 
 
 # --------------------------------------------------------------------------------------
@@ -217,13 +197,15 @@ def stream_alert_rate(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN)
 def run_audit_sample(spark: SparkSession, base: str, out: str, run_id: str = DEFAULT_RUN,
                      seed: int = AUDIT_SEED, rate: float = AUDIT_RATE,
                      max_files: int | None = None) -> None:
-    """Append NORMAL flows whose seeded coin falls under ``rate`` to ``out``."""
+    """Append NORMAL flows whose seeded coin falls under ``rate`` to ``out``.
+
+    The coin depends on the seed and the flow alone, so the stream needs no state; a flow scored
+    again is appended again and merged when the sample is read.
+    """
     threshold = float(model_run(spark, base, run_id)["threshold"])
     picked = (_run_scores(spark, base, run_id, max_files)
               .filter(F.col("probability") < F.lit(threshold))
               .filter(hash_unit(seed, "flow_id") < F.lit(float(rate)))
-              .transform(lambda f: with_event_time(f, "scored_at", SCORE_WATERMARK))
-              .dropDuplicatesWithinWatermark(["flow_id"])
               .select("flow_id"))
     query = (picked.writeStream.format("parquet").outputMode("append")
              .option("path", f"{out}/sample")
@@ -234,7 +216,7 @@ def run_audit_sample(spark: SparkSession, base: str, out: str, run_id: str = DEF
 
 
 def stream_audit_sample(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> DataFrame:
-    """Sampled NORMAL flow ids; a copy re-delivered after the watermark is merged here."""
+    """Sampled NORMAL flow ids, each once."""
     run = work_dir(spark, "audit-sample")
     run_audit_sample(spark, base, run, run_id)
     return spark.read.parquet(f"{run}/sample").select(F.col("flow_id").cast("long")).dropDuplicates(["flow_id"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowrank.streaming import jobs as streaming
@@ -108,3 +109,39 @@ def test_score_ingest_matches_batch_across_restarts(spark, tmp_path):
     bad = spark.read.parquet(f"{out}/{streaming.QUARANTINE_SINK}").toPandas()
     assert sorted(bad.request_id) == sorted(vectors[~vectors.valid].request_id)
     assert bad.body.notna().all() and bad.reject_reason.notna().all()
+
+
+def test_files_newest_first_lose_no_rows(spark, tables, tmp_path):
+    """Four deliveries in reverse time order, one per micro-batch, give what one batch gives."""
+    feed = str(tmp_path / "feed")
+    for name, time in (("netflows", "exported_at"), ("flow_scores", "scored_at")):
+        rows = spark.read.parquet(os.path.join(tables, f"{name}.parquet"))
+        quarter = F.ntile(4).over(Window.orderBy(F.col(time).desc()))
+        rows = rows.withColumn("_part", quarter).persist()
+        for part in range(1, 5):
+            rows.filter(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(
+                os.path.join(feed, f"{name}.parquet"))
+        rows.unpersist()
+    spark.read.parquet(os.path.join(tables, "model_runs.parquet")).write.parquet(os.path.join(feed, "model_runs.parquet"))
+    out = str(tmp_path / "out")
+
+    streaming.run_netflow_ingest(spark, feed, f"{out}/flows", f"{out}/checkpoint", max_files=1)
+    con = duck(tables)
+    flows = con.sql("SELECT count(DISTINCT flow_id), count(*) FROM netflows").fetchall()[0]
+    got = spark.read.parquet(f"{out}/flows")
+    assert got.count() == got.select("flow_id").distinct().count() == flows[0]
+
+    streaming.run_arrival_counter(spark, feed, f"{out}/counter", max_files=1)
+    days = streaming.arrival_counts(spark, f"{out}/counter").collect()
+    assert (sum(r.flows for r in days), sum(r.records for r in days)) == flows
+    assert sorted(map(tuple, days)) == sorted(con.sql(streaming.ARRIVAL_COUNTER_SQL).fetchall())
+
+    streaming.run_audit_sample(spark, feed, f"{out}/audit", max_files=1)
+    sample = {r.flow_id for r in spark.read.parquet(f"{out}/audit/sample").collect()}
+    assert sample == {r.flow_id for r in streaming.stream_audit_sample(spark, tables).collect()}
+
+    streaming.run_alert_rate(spark, feed, f"{out}/rate", max_files=1)
+    hours = streaming.hourly_alert_rate(spark, feed, f"{out}/rate")
+    want = streaming.stream_alert_rate(spark, tables)
+    counts = ["window_start", "n", "alerts"]
+    assert sorted(map(tuple, hours.select(counts).collect())) == sorted(map(tuple, want.select(counts).collect()))
