@@ -7,6 +7,8 @@ to the flow table's truth; see :func:`flowrank.operators.scored.scored_set`.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,11 @@ from flowrank.operators import gates as gt
 from flowrank.operators import priority as pr
 from flowrank.operators import routing as rt
 from flowrank.operators.scored import scored_set
+from flowrank.sources.outputs import saved_json
 from flowrank.sources.tables import DEFAULT_RUN, model_run
 
+log = logging.getLogger(__name__)
+
 
 def run_threshold(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> float | None:
     t = model_run(spark, base, run_id)["threshold"]
@@ -111,11 +116,15 @@ def _served(spark: SparkSession, base: str, run_id: str) -> DataFrame:
     return served_priority(spark, base, run_id).withColumnRenamed("probability", "p")
 
 
-def risk_records(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN, seed: int = 42) -> DataFrame:
-    """Routing record per served test flow."""
+def _routed(spark: SparkSession, base: str, run_id: str, seed: int = 42) -> DataFrame:
     return rt.risk_records(_served(spark, base, run_id), seed)
 
 
+def risk_records(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN, seed: int = 42) -> DataFrame:
+    """Routing record per served test flow, also written as JSON lines."""
+    return saved_json(_routed(spark, base, run_id, seed), "risk-records")
+
+
 def audit_sample(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN, seed: int = 42) -> DataFrame:
     """Seeded exact-size audit sample of NORMAL-routed flows."""
     return rt.audit_sample(_served(spark, base, run_id), seed)
@@ -123,16 +132,19 @@ def audit_sample(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN, seed
 
 def risk_queue_export(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN,
                       cap: int = rt.QUEUE_CAP) -> DataFrame:
-    """The capped analyst queue with alert, export and withheld counts."""
-    return rt.risk_queue(risk_records(spark, base, run_id), cap)
+    """The capped analyst queue, written as JSON lines, with alert, export and withheld counts."""
+    queue = saved_json(rt.risk_queue(_routed(spark, base, run_id), cap), "risk-queue")
+    counts = queue.select("alerts_total", "exported", "withheld").first() or (0, 0, 0)
+    log.info("risk queue: %s alerts, %s exported, %s withheld", *counts)
+    return queue
 
 
 def routing_summary(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> DataFrame:
-    return rt.routing_summary(risk_records(spark, base, run_id))
+    return rt.routing_summary(_routed(spark, base, run_id))
 
 
 def soar_queue(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> DataFrame:
-    return rt.soar_queue(risk_records(spark, base, run_id))
+    return rt.soar_queue(_routed(spark, base, run_id))
 
 
 def _first(df: DataFrame) -> dict:
@@ -174,7 +186,10 @@ RUN_RECORD_COLUMNS = (
 
 
 def run_metrics_record(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> DataFrame:
-    """One record of the run's results: sizes, threshold, metrics, weakest class, gate outcome."""
+    """One record of the run's results, also written as JSON.
+
+    It holds sizes, threshold, metrics, the weakest class and the gate outcome.
+    """
     flow, ranking, values = _gate_values(spark, base, run_id)
     size = _first(scored_set(spark, base, run_id).agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("rate")))
     at_k = _first(precision_at_k(spark, base, run_id, 1000))
@@ -187,14 +202,7 @@ def run_metrics_record(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN
         flow.get("fn_rate_pct"), flow.get("alert_reduction_pct"),
         at_k.get("precision_at_k"), at_k.get("lift_at_k"), ndcg.get("ndcg"),
         weakest.get("attack_class"), weakest.get("recall"), gt.gate_flags(values)["all_pass"])
-    return spark.createDataFrame([record], RUN_RECORD_COLUMNS)
-
-
-def write_run_record(spark: SparkSession, base: str, bundle_dir: str, run_id: str = DEFAULT_RUN) -> str:
-    """Write the run record as JSON beside the model bundle; returns the folder written."""
-    out = f"{bundle_dir.rstrip('/')}/run_metrics"
-    run_metrics_record(spark, base, run_id).coalesce(1).write.mode("overwrite").json(out)
-    return out
+    return saved_json(spark.createDataFrame([record], RUN_RECORD_COLUMNS), "run-metrics")
 
 
 # Reference SQL (DuckDB dialect) for the default run's test flows at its stored

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from flowrank.operators import ingest as ig
 from flowrank.operators import profile as pf
+from flowrank.session import work_dir
+from flowrank.sources.outputs import saved_json
 from flowrank.sources.tables import (DEFAULT_RUN, MODEL_FEATURES, NATIVE_COLUMNS, model_run, netflows,
                                      unique_flows)
 
@@ -24,8 +26,14 @@ def clean_flows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def netflow_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Clean flow table: finite DOUBLE natives, copies collapsed to the smallest flow_id, labels read."""
-    return clean_flows(spark, base)
+    """Write the clean flow table with its manifest, and return it.
+
+    Native columns are finite DOUBLEs, copies are collapsed to the smallest flow_id and labels
+    read. The table lies in a folder of its own in the shared work folder.
+    """
+    folder = work_dir(spark, "clean-flows")
+    build_clean_table(spark, base, folder)
+    return spark.read.parquet(f"{folder}/flows")
 
 
 def build_clean_table(spark: SparkSession, base: str, out_dir: str) -> dict:
@@ -77,13 +85,10 @@ def example_flow_per_class(spark: SparkSession, base: str, classes=None) -> Data
 
 
 def raw_sample_sheet(spark: SparkSession, base: str, n: int = 2000) -> DataFrame:
-    return ig.first_rows(clean_flows(spark, base), n)
-
-
-def write_sample_sheet(spark: SparkSession, base: str, out_dir: str, n: int = 2000) -> str:
-    """Write the first n clean flows as one CSV file with a header."""
-    raw_sample_sheet(spark, base, n).coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
-    return out_dir
+    """The first n clean flows, also written as one CSV file with a header for people to read."""
+    rows = ig.first_rows(clean_flows(spark, base), n)
+    rows.coalesce(1).write.option("header", True).csv(work_dir(spark, "sample-sheet"))
+    return rows
 
 
 def coerce_features(spark: SparkSession, base: str, features=MODEL_FEATURES) -> DataFrame:
@@ -139,7 +144,10 @@ def screen_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def eda_summary(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
-    """One-row analysis summary: size, attack rate, class counts, redundancy, solo AUCs, top ports."""
+    """One-row analysis summary, also written as JSON.
+
+    It holds size, attack rate, class counts, redundancy, solo AUCs and top ports.
+    """
     clean = clean_flows(spark, base).persist()
     try:
         man = ig.dataset_manifest(clean).collect()[0]
@@ -149,19 +157,14 @@ def eda_summary(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
         ports = [r["L4_DST_PORT"] for r in ig.top_port_attack_rate(clean, k).collect()]
         n = man["n_rows"] or 0
         rate = None if not n else man["attack_rate_pct"] / 100.0
-        return spark.createDataFrame(
+        return saved_json(spark.createDataFrame(
             [(n, rate, dict(man["class_counts"] or {}), mac, aucs, ports)],
             "n_rows bigint, attack_rate double, class_counts map<string,bigint>, mean_abs_corr double, "
-            "solo_auc map<string,double>, top_ports array<double>")
+            "solo_auc map<string,double>, top_ports array<double>"), "eda-summary")
     finally:
         clean.unpersist()
 
 
-def write_eda_summary(spark: SparkSession, base: str, out_dir: str) -> str:
-    eda_summary(spark, base).coalesce(1).write.mode("overwrite").json(out_dir)
-    return out_dir
-
-
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating
 # the clean table and the class and port summaries over it; tests compare the jobs
 # above with these statements.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowrank.operators import ingest as ig
 from flowrank.operators import meter as mt
+from flowrank.session import work_dir
 from flowrank.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -25,8 +26,10 @@ def raw_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def meter_raw_build(spark: SparkSession, base: str) -> DataFrame:
-    """The raw meter table as written by :func:`write_raw_table`, one row per capture row."""
-    return raw_table(spark, base)
+    """Write the raw meter table by day, with its manifest, and return it: one row per capture row."""
+    folder, schema = work_dir(spark, "meter-raw"), raw_table(spark, base).schema
+    write_raw_table(spark, base, folder)
+    return spark.read.schema(schema).parquet(f"{folder}/raw").select(schema.names)
 
 
 def write_raw_table(spark: SparkSession, base: str, out_dir: str) -> dict:
@@ -84,11 +87,13 @@ def attack_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def meter_flatten(spark: SparkSession, base: str) -> DataFrame:
-    """Model-ready meter table planned from the column decisions."""
-    raw = raw_table(spark, base)
-    decisions = column_decisions(spark, base).collect()
-    flat, _ = mt.flatten(raw, [r.asDict() for r in decisions])
-    return flat
+    """Write the model-ready meter table, planned from the column decisions, and return it.
+
+    Provenance and class balance are written beside it.
+    """
+    folder = work_dir(spark, "meter-flat")
+    build_flattened(spark, base, folder)
+    return spark.read.parquet(f"{folder}/flattened")
 
 
 def build_flattened(spark: SparkSession, base: str, out_dir: str) -> dict:

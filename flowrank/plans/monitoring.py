@@ -13,6 +13,8 @@ from flowrank.operators import evaluate as ev
 from flowrank.operators import feedback as fb
 from flowrank.operators import ingest as ig
 from flowrank.operators.scored import run_scores
+from flowrank.session import work_dir
+from flowrank.sources.outputs import saved_json
 from flowrank.sources.tables import (DEFAULT_RUN, NATIVE_COLUMNS, VOLUME_FEATURE, model_run, netflows,
                                      read_table, unique_flows)
 
@@ -26,12 +28,10 @@ def drift_baseline(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN, fe
     return dr.drift_baseline(flows, feats)
 
 
-def eda_baseline_step(spark: SparkSession, base: str, features=NATIVE_COLUMNS,
-                      out_dir: str | None = None) -> DataFrame:
+def eda_baseline_step(spark: SparkSession, base: str, features=NATIVE_COLUMNS) -> DataFrame:
     """Drift baseline of every listed feature plus the label balance row.
 
-    Fails when a required input column is missing.  With ``out_dir`` the baseline is
-    written there as JSON.
+    Fails when a required input column is missing.  The baseline is also written as JSON.
     """
     ig.required_columns_check(netflows(spark, base), fail=True)
     feats = list(features)
@@ -45,9 +45,7 @@ def eda_baseline_step(spark: SparkSession, base: str, features=NATIVE_COLUMNS,
     df = spark.createDataFrame(out, "feature string, status string, edges array<double>, "
                                     "proportions array<double>, null_rate double, positive_rate double, "
                                     "positives bigint, negatives bigint")
-    if out_dir:
-        df.coalesce(1).write.mode("overwrite").json(out_dir)
-    return df
+    return saved_json(df, "drift-baseline")
 
 
 def run_baselines(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> list[dict]:
@@ -86,48 +84,58 @@ def volume_psi(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> Dat
                        run["vol_grid"])
 
 
+def _confirmed(spark: SparkSession, base: str) -> DataFrame:
+    decisive, _ = fb.decisive_feedback(read_table(spark, base, "label_feedback"), netflows(spark, base, ["flow_id"]))
+    return fb.current_labels(decisive)
+
+
 def feedback_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Current confirmed label per known flow: latest decisive analyst decision wins."""
-    decisive, _ = fb.decisive_feedback(read_table(spark, base, "label_feedback"),
-                                       netflows(spark, base, ["flow_id"]))
-    return fb.current_labels(decisive)
+    table = work_dir(spark, "confirmed-labels")
+    merged = upsert_confirmed_labels(spark, read_table(spark, base, "label_feedback"),
+                                     netflows(spark, base, ["flow_id"]), table)
+    log.info("confirmed labels in %s: %s", table, merged)
+    return confirmed_labels(spark, table, merged["version"])
 
 
 def upsert_confirmed_labels(spark: SparkSession, new_feedback: DataFrame, known_flows: DataFrame,
                             table_dir: str) -> dict:
     """Merge a batch of analyst decisions into the confirmed-label table under ``table_dir``.
 
-    The table keeps the decisive decision log (deduplicated by feedback_id) as versioned
-    Parquet snapshots ``v=<n>``; the current labels are derived from the latest one, so
-    merging the same batch twice, or two batches in either order, gives the same labels.
-    Unknown flows go to ``quarantine``; non-decisive rows are counted, not merged.
+    The table keeps all decisive decisions, one row per feedback_id, as versioned Parquet
+    snapshots ``v=<n>``. Decisions on unknown flows are kept in quarantine: in the snapshot, but
+    not ``known``. Merging a batch twice, or two batches in either order, gives the same table.
+    A snapshot whose write was cut short is passed over. Other verdicts are only counted.
     """
     decisive, unknown = fb.decisive_feedback(new_feedback, known_flows)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = []
-    if fs.exists(jvm_path):
-        versions = sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(jvm_path)
-                          if st.getPath().getName().startswith("v="))
-    cols = ["feedback_id", "flow_id", "analyst", "decided_at", "verdict", "attack_class", "label"]
-    log_df = decisive.select(*cols)
-    if versions:
-        log_df = spark.read.parquet(f"{table_dir}/v={versions[-1]}").select(*cols).unionByName(log_df)
-    nxt = (versions[-1] + 1) if versions else 0
-    log_df.dropDuplicates(["feedback_id"]).write.mode("overwrite").parquet(f"{table_dir}/v={nxt}")
-    unknown.write.mode("append").parquet(f"{table_dir}/quarantine")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    tried = sorted(int(n[2:]) for n in names if n.startswith("v="))
+    whole = [v for v in tried if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/v={v}/_SUCCESS"))]
+    columns = ["feedback_id", "flow_id", "analyst", "decided_at", "verdict", "attack_class", "label", "known"]
+    merged = (decisive.withColumn("known", F.lit(True)).select(columns)
+              .unionByName(unknown.withColumn("known", F.lit(False)).select(columns)))
+    if whole:
+        merged = merged.unionByName(spark.read.parquet(f"{table_dir}/v={whole[-1]}").select(columns))
+    version = tried[-1] + 1 if tried else 0
+    # A flow that was unknown may have arrived since; then the known row stays.
+    latest = merged.groupBy("feedback_id").agg(F.max_by(F.struct(*columns[1:]), "known").alias("d"))
+    latest.select("feedback_id", "d.*").write.parquet(f"{table_dir}/v={version}")
+    quarantined = spark.read.parquet(f"{table_dir}/v={version}").filter(~F.col("known")).count()
     ignored = new_feedback.filter(~fb.normalised_verdict().isin(list(fb.DECISIVE))).count()
-    return {"version": nxt, "quarantined": unknown.count(), "ignored_non_decisive": ignored}
+    return {"version": version, "quarantined": quarantined, "ignored_non_decisive": ignored}
 
 
 def confirmed_labels(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
-    return fb.current_labels(spark.read.parquet(f"{table_dir}/v={version}"))
+    """The current label of every known flow in one snapshot of the table."""
+    return fb.current_labels(spark.read.parquet(f"{table_dir}/v={version}").filter("known"))
 
 
 def served_performance(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> DataFrame:
     """Served quality on analyst-confirmed labels against the monitor floors."""
     thr = model_run(spark, base, run_id)["threshold"]
-    labels = feedback_upsert(spark, base)
+    labels = _confirmed(spark, base)
     s = run_scores(spark, base, run_id, split=None).select("flow_id", "p")
     j = labels.join(s, on="flow_id", how="inner").select(
         "flow_id", "p", F.col("label").alias("y"), "attack_class").persist()
@@ -168,7 +176,7 @@ def retrain_signals(spark: SparkSession, base: str, now=None) -> DataFrame:
                   F.count_if(F.col("exported_at") > F.lit(wm)).alias("new") if wm is not None
                   else F.count(F.lit(1)).alias("new")).collect()[0]
     n_now = now or a["latest"]
-    labels = feedback_upsert(spark, base)
+    labels = _confirmed(spark, base)
     new_lab = (labels.filter(F.col("decided_at") > F.lit(wm)).count() if wm is not None else labels.count())
     total, new_rows = a["total"], a["new"]
     rows_trained = (last or {}).get("rows_trained")

@@ -288,10 +288,12 @@ def run_score_ingest(spark: SparkSession, base: str, out: str, bundle_dir: str,
     The bundle is loaded once on the driver; progress is kept in ``{out}/checkpoint``.
     """
     from flowrank.operators import model as md
+    from flowrank.plans.scoring import served_bundle
     from flowrank.sources.tables import VOLUME_FEATURE
 
     run = model_run(spark, base, run_id)
     model, bundle = md.load_bundle(spark, bundle_dir)
+    bundle = served_bundle(bundle, run)
     requests = table_stream(spark, base, "score_requests", max_files).select(
         "request_id", "received_at", "client", "body")
     sink = _route_requests(model, bundle, list(bundle["features"]), run.get("priority_weights"),
