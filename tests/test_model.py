@@ -60,8 +60,10 @@ def test_batch_score_laws(spark, tmp_path):
     mdl, bundle = md.load_bundle(spark, folder)
     one_id = int(alerts.request_id.iloc[0]) if n_alert else int(out.request_id.iloc[0])
     one = spark.createDataFrame(vectors[vectors.request_id == one_id][["request_id", *feats]])
-    weights = scoring.model_run(spark, base, scoring.DEFAULT_RUN)["priority_weights"]
-    alone = scoring.score_vectors(one, mdl, bundle, weights).collect()[0]
+    run = scoring.model_run(spark, base, scoring.DEFAULT_RUN)
+    served = scoring.served_bundle(bundle, run)
+    assert served["p_grid"] == run["p_grid"] and served["decile_edges"] == run["decile_edges"]
+    alone = scoring.score_vectors(one, mdl, served, run["priority_weights"]).collect()[0]
     row = out[out.request_id == one_id].iloc[0]
     assert alone["probability"] == row.probability and alone["verdict"] == row.verdict
     assert (alone["priority"] is None and math.isnan(row.priority)) or alone["priority"] == row.priority
