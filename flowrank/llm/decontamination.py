@@ -1,10 +1,13 @@
 """Find benchmark passages in documents with a distributed positional inverted index.
 
-Every benchmark item is read as overlapping windows of words. The index lists, for each term
-that is among the rarest of some window, where the documents hold it. A window is looked up
-from its rarest term: that term's positions, shifted by the term's place in the window, are
-intersected with the shifted positions of the next rarest terms. What remains is compared
-with the whole window. With a slack of some words, the same lists give proximity matches.
+The index is a written table of blocks. A block covers about a megabyte of whole documents and
+lists, for every term, where it stands in them. Every benchmark item is read as overlapping
+windows of words, and every window is looked up in every block from its rarest term: that term's
+positions, shifted by its place in the window, are intersected with the shifted positions of
+the next rarest terms, until all terms are placed. What remains are exact occurrences. With a
+slack of some words, the same lists give proximity matches.
+
+Since a block holds its documents whole, no list and no text is ever shuffled; only matches are.
 """
 
 from __future__ import annotations
@@ -13,19 +16,47 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from flowrank.llm.storage import stored, without_ids
-from flowrank.llm.tokens import ALPHANUMERIC, find_words, per_text, run_hashes, slices
+from flowrank.llm.tokens import ALPHANUMERIC, find_words, run_hashes, slices
 from flowrank.sources.tables import read_table
 
-WINDOW = 10             # words of a passage
-RAREST = 3              # terms per window whose position lists are intersected
+WINDOW = 10                # words of a passage
+BLOCK_BYTES = 1_000_000    # text in a block of the index; a longer document is a block of its own
 WINDOWS_AT_ONCE = 200_000  # benchmark windows looked up in one pass; bounds what is broadcast
+PLACES_AT_ONCE = 1_000_000  # positions intersected at once inside a block
+
+MATCH = "block long, row int, item_id string, start int, length int, position int"
+
+
+def positional_index(docs: DataFrame) -> DataFrame:
+    """Write the index of all documents, null and empty texts included, and return it.
+
+    One row per block: its ``doc_ids`` and their ``n_words``; its ``terms`` (hashes, ascending)
+    and their ``counts``; and the ``positions`` of the first term, then of the second and so on,
+    counted through the words of the whole block. Repeated rows and ids are kept apart.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, BLOCK_BYTES):
+            words = find_words(batch.column("text"), ALPHANUMERIC, lower=True)
+            hashes = words.hashes().view(np.int64)
+            order = np.argsort(hashes, kind="stable")
+            terms, counts = np.unique(hashes[order], return_counts=True)
+            columns = {"doc_ids": batch.column("doc_id"), "n_words": words.counts().astype(np.int32),
+                       "terms": terms, "counts": counts.astype(np.int32), "positions": order.astype(np.int32)}
+            yield pa.RecordBatch.from_pydict({
+                name: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
+                for name, values in columns.items()})
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    blocks = docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_ids array<{id_type}>, n_words array<int>, terms array<long>, counts array<int>, positions array<int>")
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "positional-index")
 
 
 def _windows(items: DataFrame, length: int) -> DataFrame:
@@ -52,108 +83,92 @@ def _windows(items: DataFrame, length: int) -> DataFrame:
         run, "item_id string, start int, length int, passage long, term long, place int"))
 
 
-def _term_counts(docs: DataFrame) -> DataFrame:
-    """How often every term occurs in all documents, counted per batch before the shuffle."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            terms, n = np.unique(find_words(batch.column("text"), ALPHANUMERIC, lower=True).hashes(),
-                                 return_counts=True)
-            yield pa.RecordBatch.from_pydict({"term": terms.view(np.int64), "n": n.astype(np.int64)})
-    return docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-
-
-def _postings(docs: DataFrame, terms: np.ndarray) -> DataFrame:
-    """The index: every position of the given terms in every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.sort(terms))
+class _Lookup:
+    """Windows to look up: their terms, rarest first, and the terms' places in the window."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = shared.value
-        for batch in slices(batches):
-            words = find_words(batch.column("text"), ALPHANUMERIC, lower=True)
-            hashes = words.hashes().view(np.int64)
-            slot = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
-            at = np.flatnonzero(wanted[slot] == hashes)
-            owner = words.text_of_word()[at]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id").take(pa.array(owner)), "term": hashes[at],
-                "position": pa.array(at - words.first[owner], pa.int32())})
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.where("doc_id is not null").select("doc_id", "text")
-            .mapInArrow(run, f"doc_id {id_type}, term long, position int"))
-
-
-def passage_candidates(docs: DataFrame, items: DataFrame, length: int = WINDOW, slack: int = 0) -> DataFrame:
-    """Where the rarest terms of a benchmark window stand in a document as in the window.
+    def __init__(self, windows: pd.DataFrame, length: int) -> None:
+        self.item, self.start = windows["item_id"].to_numpy(), windows["start"].to_numpy()
+        self.length = windows["length"].to_numpy()
+        # A shorter window repeats its rarest term, which is where it should be.
+        terms = np.array([[*t, *[t[0]] * (length - len(t))] for t in windows["terms"]], dtype=np.int64)
+        self.place = np.array([[*p, *[p[0]] * (length - len(p))] for p in windows["places"]], dtype=np.int64)
+        self.vocabulary, self.term = np.unique(terms, return_inverse=True)
+        self.term = self.term.reshape(terms.shape)
 
-    Returns doc_id, item_id, start (of the window in the item), length, passage (its hash) and
-    position (of the window in the document). With ``slack`` each further term may stand up to
-    that many words off its place: a proximity match. An item without words has no windows.
+    def find(self, n_words: np.ndarray, terms: np.ndarray, counts: np.ndarray, positions: np.ndarray,
+             slack: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield document numbers, window numbers and positions of the matches in one block."""
+        if not len(terms):
+            return
+        first = np.concatenate(([0], np.cumsum(n_words, dtype=np.int64)))
+        before = np.cumsum(counts, dtype=np.int64) - counts
+        places = np.repeat(np.arange(len(terms)) << 32, counts) + positions  # ascending: term, then position
+        slot = np.minimum(np.searchsorted(terms, self.vocabulary), len(terms) - 1)
+        held = terms[slot] == self.vocabulary
+        live = np.arange(len(self.term))
+        for column in self.term.T:
+            live = live[held[column[live]]]
+        n = counts[slot[self.term[live, 0]]].astype(np.int64)
+        turn = np.cumsum(n) // PLACES_AT_ONCE
+        for some in np.split(np.arange(len(live)), np.flatnonzero(np.diff(turn)) + 1):
+            size = n[some]
+            window = np.repeat(live[some], size)
+            at = positions[np.repeat(before[slot[self.term[live[some], 0]]] - np.cumsum(size) + size, size)
+                           + np.arange(len(window))].astype(np.int64)
+            doc = np.searchsorted(first, at, side="right") - 1
+            begin = at - self.place[window, 0]
+            for r in range(1, self.term.shape[1]):
+                due = begin + self.place[window, r]
+                low, high = np.maximum(due - slack, first[doc]), np.minimum(due + slack, first[doc + 1] - 1)
+                term = slot[self.term[window, r]] << 32
+                seen = places[np.minimum(np.searchsorted(places, term + low), len(places) - 1)]
+                fits = (low <= high) & (seen >= term + low) & (seen <= term + high)
+                window, begin, doc = window[fits], begin[fits], doc[fits]
+            yield doc, window, begin - first[doc]
+
+
+def passage_matches(index: DataFrame, items: DataFrame, length: int = WINDOW, slack: int = 0) -> DataFrame:
+    """Every place in the indexed documents where a window of a benchmark item occurs.
+
+    Returns block and row (the document's number in the block), item_id, start (of the window in
+    the item), length and position (of the window in the document). With ``slack`` each further
+    term may stand up to that many words off its place: a proximity match. An item without words
+    has no windows, and one without an id is left out.
     """
     windows = stored(_windows(items, length), "passage-windows")
-    window = ["item_id", "start", "length", "passage"]
-    place = Window.partitionBy(*window).orderBy("n", "place")
-    known = Window.partitionBy(*window)
-    counts = _term_counts(docs).join(windows.select("term").distinct(), "term", "left_semi")
+    counts = (index.select(F.inline(F.arrays_zip("terms", "counts"))).withColumnRenamed("terms", "term")
+              .join(windows.select("term").distinct(), "term", "left_semi")
+              .groupBy("term").agg(F.sum("counts").alias("n")))
     # A window with a term that no document holds can't occur; the join leaves it short.
-    ranked = (windows.distinct().join(counts, "term")
-              .withColumn("rank", F.row_number().over(place)).withColumn("found", F.count("*").over(known))
-              .where((F.col("found") == F.col("length")) & (F.col("rank") <= RAREST)))
-    anchors = stored(ranked.groupBy(*window).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "term", "place"))).alias("anchors")), "passage-anchors")
-    passes = anchors.count() // WINDOWS_AT_ONCE + 1
-    found = []
+    ranked = stored(windows.distinct().join(counts, "term").groupBy("item_id", "start", "length", "passage")
+                    .agg(F.sort_array(F.collect_list(F.struct("n", "place", "term"))).alias("ranked"))
+                    .where(F.size("ranked") == F.col("length"))
+                    .select("item_id", "start", "length", F.col("ranked.term").alias("terms"),
+                            F.col("ranked.place").alias("places")), "passage-terms")
+    passes = ranked.count() // WINDOWS_AT_ONCE + 1
+    found = [index.sparkSession.createDataFrame([], MATCH)]
     for i in range(passes):
-        some = anchors.where(F.pmod(F.xxhash64("item_id", "start"), F.lit(passes)) == i)
-        terms = some.select(F.explode("anchors.term").alias("term")).distinct().toPandas()["term"]
-        if not len(terms):
-            continue
-        postings = stored(_postings(docs, terms.to_numpy(np.int64)), "passage-postings")
-        first = some.select(*window, "anchors", F.col("anchors")[0]["term"].alias("term"))
-        hits = (postings.join(F.broadcast(first), "term")
-                .withColumn("position", F.col("position") - F.col("anchors")[0]["place"]).drop("term"))
-        for r in range(1, RAREST):
-            # A window of fewer terms repeats its rarest one, which is where it should be.
-            anchor = F.coalesce(F.get("anchors", F.lit(r)), F.col("anchors")[0])
-            hits = hits.withColumn("term", anchor["term"]).withColumn("due", F.col("position") + anchor["place"])
-            other = postings.withColumnRenamed("position", "seen")
-            near = (hits["due"] == other["seen"]) if not slack else F.abs(hits["due"] - other["seen"]) <= slack
-            hits = hits.join(other, (hits["doc_id"] == other["doc_id"]) & (hits["term"] == other["term"]) & near,
-                             "left_semi")
-        found.append(hits.where("position >= 0" if not slack else "true").select("doc_id", *window, "position"))
-    if not found:
-        id_type = docs.schema["doc_id"].dataType.simpleString()
-        return docs.sparkSession.createDataFrame(
-            [], f"doc_id {id_type}, item_id string, start int, length int, passage long, position int")
-    return reduce(DataFrame.union, found).distinct()
-
-
-def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare candidates with the text; count the words inside passages that do occur."""
-    for batch in slices(batches):
-        words = find_words(batch.column("text"), ALPHANUMERIC, lower=True)
-        counts, rows = words.counts(), batch.column("candidates")
-        edges = np.zeros(len(words.start) + 1, dtype=np.int64)
-        items: list[list[str]] = [[] for _ in range(batch.num_rows)]
-        flat = rows.flatten()
-        if len(flat):
-            owner = pa.compute.list_parent_indices(rows).to_numpy()
-            position, length, passage = (flat.field(f).to_numpy() for f in ("position", "length", "passage"))
-            hashes, names = words.hashes(), flat.field("item_id")
-            for size in np.unique(length):
-                at, runs = run_hashes(words, hashes, int(size))
-                if not len(at):
-                    continue
-                mine = np.flatnonzero((length == size) & (position + size <= counts[owner]))
-                begin = words.first[owner[mine]] + position[mine]
-                same = runs.view(np.int64)[np.searchsorted(at, begin)] == passage[mine]
-                np.add.at(edges, begin[same], 1)
-                np.subtract.at(edges, begin[same] + size, 1)
-                for i, name in zip(owner[mine[same]].tolist(), names.take(pa.array(mine[same])).to_pylist()):
-                    items[i].append(name)
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "n_words": counts.astype(np.int64),
-            "n_hit": per_text(words, np.cumsum(edges)[:-1] > 0),
-            "items": pa.array([sorted(set(x)) for x in items], pa.list_(pa.string()))})
+        some = ranked.where(F.pmod(F.xxhash64("item_id", "start"), F.lit(passes)) == i).toPandas()
+        if len(some):
+            found.append(_look_up(index, _Lookup(some, length), slack))
+    return reduce(DataFrame.union, found)
+
+
+def _look_up(index: DataFrame, lookup: _Lookup, slack: int) -> DataFrame:
+    shared = index.sparkSession.sparkContext.broadcast(lookup)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        look = shared.value
+        for batch in batches:
+            for i, block in enumerate(batch.column("block").to_pylist()):
+                lists = (batch.column(c)[i].values.to_numpy() for c in ("n_words", "terms", "counts", "positions"))
+                for doc, window, position in look.find(*lists, slack):
+                    yield pa.RecordBatch.from_pydict({
+                        "block": np.full(len(doc), block), "row": doc.astype(np.int32),
+                        "item_id": pa.array(look.item[window], pa.string()),
+                        "start": look.start[window], "length": look.length[window],
+                        "position": position.astype(np.int32)})
+    return index.select("block", "n_words", "terms", "counts", "positions").mapInArrow(run, MATCH)
 
 
 def contamination(docs: DataFrame, items: DataFrame, length: int = WINDOW) -> DataFrame:
@@ -164,12 +179,18 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = WINDOW) -> Da
     characters, ASCII case ignored. A null or empty text has no words and no hits. Repeated
     rows and rows sharing an id are each judged by their own text.
     """
-    docs = docs.select("doc_id", "text")
-    found = (passage_candidates(docs, items, length).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("item_id", "position", "length", "passage")).alias("candidates")))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(stored(found, "passage-candidates"), "doc_id", "left").mapInArrow(
-        _covered, f"doc_id {id_type}, n_words long, n_hit long, items array<string>")
+    index = positional_index(docs)
+    end = F.col("position") + F.col("length")
+    earlier = Window.partitionBy("block", "row").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    hits = (passage_matches(index, items, length)
+            .withColumn("covered", F.greatest("position", F.max(end).over(earlier)))
+            .groupBy("block", "row").agg(F.sum(F.greatest(end - F.col("covered"), F.lit(0))).alias("n_hit"),
+                                         F.sort_array(F.collect_set("item_id")).alias("items")))
+    rows = (index.select("block", F.posexplode(F.arrays_zip("doc_ids", "n_words")).alias("row", "doc"))
+            .select("block", "row", F.col("doc.doc_ids").alias("doc_id"), F.col("doc.n_words").cast("long").alias("n_words")))
+    return rows.join(hits, ["block", "row"], "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, length: int = WINDOW) -> DataFrame:

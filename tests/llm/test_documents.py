@@ -114,8 +114,10 @@ def test_slack_finds_passages_with_an_inserted_word(spark):
     docs = documents(spark, [" ".join(passage), " ".join(passage[:1] + ["and"] + passage[1:]), sentence(rng, 30)])
     items = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
 
+    index = decontamination.positional_index(docs.coalesce(1))
+
     def found(slack: int) -> set[int]:
-        return {r.doc_id for r in decontamination.passage_candidates(docs, items, slack=slack).collect()}
+        return {r.row for r in decontamination.passage_matches(index, items, slack=slack).collect()}
     assert found(0) == {0} and found(1) == {0, 1}
 
 
