@@ -328,6 +328,43 @@ def _join_huge(texts: DataFrame, roots: DataFrame, huge: DataFrame, sim: Similar
     return ties.union(_edges_across(text_of(pairs), sim))
 
 
+def _clusters(docs: DataFrame, heads: DataFrame, sim: Similarity, heavy: int) -> DataFrame:
+    """The candidate group (``cluster``) of every document that shares a join key with another text."""
+    edges = stored(_candidates(docs, sim, heavy), "jaccard-candidates")
+    edges = (edges.join(heads.select(F.col("doc_id").alias("a"), F.col("head").alias("ha")), "a")
+             .join(heads.select(F.col("doc_id").alias("b"), F.col("head").alias("hb")), "b")
+             .where("ha <> hb").select(F.col("ha").alias("a"), F.col("hb").alias("b")).distinct())
+    return connected_components(stored(edges, "jaccard-edges")).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+
+
+def _in_blocks(nodes: DataFrame, part_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """Write the nodes, and for every cluster its shingles and the blocks that they need."""
+    nodes = stored(nodes, "jaccard-clusters")
+    return nodes, stored(nodes.groupBy("cluster").agg(
+        F.ceil(F.sum("n") / part_shingles).cast("int").alias("blocks"), F.sum("n").alias("weight")), "jaccard-blocks")
+
+
+def _unlinked(texts: DataFrame, sim: Similarity) -> DataFrame:
+    """The ids of texts too much of which occurs in no other of them to be linked with any.
+
+    Linked sets share at least ``percent`` of either, so a set with more shingles of its own
+    than the rest has no link. An id with several texts is never among them.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in _batches(batches, sim.shingle):
+            n = np.array([len(s) for s in sets], dtype=np.int64)
+            room = np.array([k - sim.least_overlap(int(k)) for k in n], dtype=np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "shingle": np.concatenate(sets).view(np.int64), "doc_id": ids.take(pa.array(np.repeat(np.arange(len(n)), n))),
+                "room": np.repeat(room, n)})
+    own = (texts.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long, room long").groupBy("shingle")
+           .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("room").alias("room")).where("n = 1"))
+    single = texts.groupBy("doc_id").count().where("count = 1")
+    return (own.groupBy("doc_id").agg(F.count("*").alias("own"), F.min("room").alias("room"))
+            .where("own > room").join(single, "doc_id", "left_semi").select("doc_id"))
+
+
 def similar_documents(docs: DataFrame, sim: Similarity = Similarity(),
                       part_shingles: int = 2_000_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -345,17 +382,17 @@ def similar_documents(docs: DataFrame, sim: Similarity = Similarity(),
     copies = stored(sized.join(heads, "set_name", "left")
                     .select("doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("head")), "jaccard-copies")
     of = copies.select("doc_id", "head").where("doc_id is not null").groupBy("doc_id").agg(F.min("head").alias("head"))
-    edges = stored(_candidates(docs, sim, _heavy_size(docs, sim)), "jaccard-candidates")
-    edges = (edges.join(of.select(F.col("doc_id").alias("a"), F.col("head").alias("ha")), "a")
-             .join(of.select(F.col("doc_id").alias("b"), F.col("head").alias("hb")), "b")
-             .where("ha <> hb").select(F.col("ha").alias("a"), F.col("hb").alias("b")).distinct())
-    clusters = connected_components(stored(edges, "jaccard-edges"))
-
+    heavy = _heavy_size(docs, sim)
     sizes = copies.where("doc_id = head").groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
-    nodes = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(sizes, "doc_id")
-    blocks = nodes.groupBy("cluster").agg(F.ceil(F.sum("n") / part_shingles).cast("int").alias("blocks"),
-                                          F.sum("n").alias("weight"))
-    blocks = stored(blocks, "jaccard-blocks")
+    nodes = _clusters(docs, of, sim, heavy).join(sizes, "doc_id")
+    nodes, blocks = _in_blocks(nodes, part_shingles)
+    if not blocks.where("blocks > 1").isEmpty():
+        # Passages that many documents share chain unlike documents into huge groups.
+        huge = nodes.join(blocks.where("blocks > 1"), "cluster", "left_semi")
+        texts = stored(docs.join(huge, "doc_id", "left_semi"), "jaccard-chained")
+        texts = stored(without_ids(texts, _unlinked(texts, sim)), "jaccard-unchained")
+        again = _clusters(texts, of, sim, heavy).join(sizes, "doc_id")
+        nodes, blocks = _in_blocks(nodes.join(huge, "doc_id", "left_anti").unionByName(again), part_shingles)
     total, most = blocks.agg(F.sum("weight"), F.max("blocks")).first()
     bundles = int((total or 0) // (part_shingles // 4)) + 1
     nodes = (nodes.join(blocks, "cluster")
