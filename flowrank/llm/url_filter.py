@@ -1,9 +1,10 @@
 """Judge page addresses by listed rules, and the rest by a tree of path templates per host.
 
 Addresses of a host form a tree of path segments. From the top, a segment that varies (an id, a
-title) becomes a wildcard, and so do sibling branches whose labelled quality does not differ
-significantly from their siblings'. What remains are templates such as ``/en/*``. A template is
-rejected when its share of bad pages, smoothed towards its host's share, reaches a limit.
+title) becomes a wildcard, and so does every branch whose labelled quality does not differ
+significantly from its siblings', however many pages it holds. What remains are templates such
+as ``/en/*``. A template is rejected when its share of bad pages, smoothed towards its host's
+share, reaches a limit.
 Only column expressions, aggregates and joins are used.
 """
 
@@ -27,7 +28,6 @@ RULES = [
 ]
 
 DEPTH = 6             # segments of a template; deeper ones are summed up in its last wildcard
-STABLE_SHARE = 0.02   # a segment held by fewer of its parent's pages is variable
 COMPARABLE = 10       # labelled pages that a branch and its siblings need to be compared
 DIFFERENT = 2.58      # standard errors between a branch and its siblings that keep it apart
 SMOOTHING = 10.0      # pages with the parent's share of bad ones that are added to each count
@@ -61,25 +61,24 @@ def _share(bad: Column, labelled: Column, prior: Column) -> Column:
 def path_templates(paths: DataFrame) -> DataFrame:
     """Find the template of every path, level by level from the top.
 
-    ``paths`` has one row per host and path, with pages, labelled and bad pages. Returns it with
-    ``template``. Only branches that are both common and different stay apart, so at most a
-    bounded number of segments per parent is ever joined back, however many it has.
+    ``paths`` has one row per host and path, with its labelled and its bad pages. Returns it with
+    ``template``. Labelled evidence alone keeps a branch apart, so a small bad section of a large
+    host is found too.
     """
     tree = paths.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit(""))
     deepest = tree.agg(F.max(F.size("segments"))).first()[0] or 0
-    sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "bad")]
+    sums = [F.sum(c).alias(c) for c in ("labelled", "bad")]
     for level in range(min(DEPTH, deepest)):
         tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
         inner = tree.where("segment is not null")
         branches = inner.groupBy("host", "template", "segment").agg(*sums)
         parent = (branches.groupBy("host", "template")
-                  .agg(*[F.sum(c).alias("all_" + c) for c in ("pages", "labelled", "bad")]))
+                  .agg(*[F.sum(c).alias("all_" + c) for c in ("labelled", "bad")]))
         rest, rest_bad = F.col("all_labelled") - F.col("labelled"), F.col("all_bad") - F.col("bad")
         pooled = F.col("all_bad") / F.col("all_labelled")
         error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / rest))
         apart = (branches.join(parent, ["host", "template"])
-                 .where((F.col("pages") >= STABLE_SHARE * F.col("all_pages"))
-                        & (F.col("labelled") >= COMPARABLE) & (rest >= COMPARABLE))
+                 .where((F.col("labelled") >= COMPARABLE) & (rest >= COMPARABLE))
                  .where(F.abs(F.col("bad") / F.col("labelled") - rest_bad / rest) > DIFFERENT * error)
                  .select("host", "template", "segment", F.lit(True).alias("apart")))
         step = F.when(F.col("segment").isNull(), "").when(F.col("apart"), F.concat(F.lit("/"), "segment")).otherwise("/*")
@@ -92,14 +91,14 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str,
     """One row per page: page_id, host, path, rule, verdict, template and bad_share.
 
     ``labels`` has doc_id, the page's id, and quality, 0 for bad pages. A page without label
-    counts in its template's size only. A page whose template has no labelled pages is judged by
+    is judged by those with one. A page whose template has no labelled pages is judged by
     its host, and a host without any by all pages. Repeated rows stay repeated.
     """
     host, path = split_url(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     quality = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     counts = (parts.join(quality, parts["page_id"] == quality["doc_id"], "left").groupBy("host", "path")
-              .agg(F.count("*").alias("pages"), F.count("quality").alias("labelled"),
+              .agg(F.count("quality").alias("labelled"),
                    F.count(F.when(F.col("quality") == 0, 1)).alias("bad")))
     tree = stored(path_templates(stored(counts, "url-paths")), "url-tree")
     labelled, bad = tree.agg(F.sum("labelled"), F.sum("bad")).first()

@@ -107,3 +107,12 @@ def test_bad_branches_stay_apart_and_are_rejected(spark):
     labels = spark.createDataFrame([(i, 0 if i % 10 == 0 else 1) for i in range(400)], "doc_id long, quality int")
     got = {r.page_id: (r.template, r.verdict) for r in url_filter.judge_urls(pages, labels).collect()}
     assert all(got[i] == (("/spam/*", "block") if i % 10 == 0 else ("/*/*", "allow")) for i in range(600))
+
+
+def test_a_small_bad_section_of_a_large_host_is_rejected(spark):
+    def section(i: int) -> str:
+        return "spam" if i % 100 == 0 else f"news{i % 10}"
+    pages = spark.createDataFrame([(i, f"http://h.org/{section(i)}/{i}") for i in range(3000)], "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(i % 100 > 0)) for i in range(3000)], "doc_id long, quality int")
+    got = {r.page_id: (r.template, r.verdict) for r in url_filter.judge_urls(pages, labels).collect()}
+    assert all(got[i] == (("/spam/*", "block") if i % 100 == 0 else ("/*/*", "allow")) for i in range(3000))
