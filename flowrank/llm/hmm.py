@@ -32,7 +32,8 @@ OWN_CLASSES = 20_000   # words above this fraction of all words, hence no more t
 ENDINGS = 4096         # classes of all other words, by their last bytes
 SEGMENT = 128          # words per training sequence; longer texts are trained in such parts
 CHUNK_BYTES = 4_000_000
-SEED_DOCS = 300        # documents among which the states' starting points are chosen
+SEED_TEXTS = 300       # distinct texts among which the states' starting points are chosen
+UNLIKE = 0.01          # distance from which a text can start a state beside those before it
 ADD = 0.1              # pseudo-count of every word and class
 
 #: The token that ends every text.
@@ -152,27 +153,61 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                 k: np.frombuffer(row[k].as_py(), "<i4") for k in ("tokens", "endings")}
 
 
-def _first_guess(chunks: DataFrame, model: HiddenMarkovModel) -> None:
-    """Start each state from a document unlike those of the states before it."""
-    row = next((r for r in _rows(chunks.orderBy("chunk").limit(1).toArrow().combine_chunks().to_batches())), None)
-    classes, size = np.zeros(0, np.int64), len(model.emit)
-    if row is not None:
-        classes = model.classes(row["terms"], row["endings"])[row["tokens"]]
-        ends = np.cumsum(row["lengths"])
-    overall = np.bincount(classes, minlength=size) + ADD
-    seeds = [overall / overall.sum()] * STATES
-    train = np.flatnonzero(~row["held"])[:SEED_DOCS] if row is not None else []
-    if len(train):
-        shares = np.array([np.bincount(classes[ends[i] - row["lengths"][i]:ends[i]], minlength=size)
-                           / row["lengths"][i] for i in train])
-        shares = np.sqrt(shares)
-        nearest = np.full(len(train), np.inf)
-        weight = np.sqrt(np.minimum(row["lengths"][train], 200))  # short texts say little
-        pick = int(np.argmax(weight))
-        for k in range(STATES):
-            seeds[k] = 0.5 * shares[pick] ** 2 + 0.5 * overall / overall.sum()
+def _distinct_texts(chunks: DataFrame, model: HiddenMarkovModel) -> list[dict]:
+    """A random sample of the training texts of all chunks, as counts of their classes.
+
+    A text is drawn by a hash of its counts, so copies are drawn as one.
+    """
+    shared = chunks.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m, found = shared.value, {}
+        for row in _rows(batches):
+            classes, tokens = m.classes(row["terms"], row["endings"]), row["tokens"]
+            ends = np.cumsum(row["lengths"], dtype=np.int64)
+            first = ends - row["lengths"]
+            drawn = mix(np.add.reduceat(mix(classes.astype(np.uint64) + np.uint64(1))[tokens], first)).view(np.int64)
+            train = np.flatnonzero(~row["held"])
+            if len(found) == SEED_TEXTS:
+                train = train[drawn[train] < max(found)]
+            keys, at = np.unique(drawn[train], return_index=True)
+            for key, i in zip(keys[:SEED_TEXTS].tolist(), train[at[:SEED_TEXTS]].tolist()):
+                if key not in found:
+                    found[key] = np.unique(classes[tokens[first[i]:ends[i]]], return_counts=True)
+            found = {key: found[key] for key in sorted(found)[:SEED_TEXTS]}
+        yield pa.RecordBatch.from_pydict({
+            "key": pa.array(list(found), pa.int64()),
+            "classes": pa.array([c for c, _ in found.values()], pa.list_(pa.int64())),
+            "n": pa.array([n for _, n in found.values()], pa.list_(pa.int64()))})
+    return (chunks.select("held", "lengths", "tokens", "terms", "endings")
+            .mapInArrow(run, "key long, classes array<long>, n array<long>")
+            .dropDuplicates(["key"]).orderBy("key").limit(SEED_TEXTS).toArrow().to_pylist())
+
+
+def _first_guess(chunks: DataFrame, model: HiddenMarkovModel, class_counts: np.ndarray) -> None:
+    """Start each state from a text unlike those of the states before it.
+
+    Equal states would stay equal in all rounds. Where no further text differs, a state starts
+    from the words of all texts with their shares changed at random.
+    """
+    overall = (class_counts + ADD) / (class_counts + ADD).sum()
+    texts = _distinct_texts(chunks, model)
+    shares = np.zeros((len(texts), len(overall)))
+    for i, text in enumerate(texts):
+        shares[i, text["classes"]] = text["n"]
+    lengths = shares.sum(axis=1)
+    shares = np.sqrt(shares / lengths[:, None])
+    nearest = np.full(len(texts), np.inf)
+    weight = np.sqrt(np.minimum(lengths, 200))  # short texts say little
+    rng, seeds = np.random.default_rng(STATES), []
+    pick = int(np.argmax(weight)) if texts else None
+    for _ in range(STATES):
+        if texts and nearest[pick] > UNLIKE:
+            seeds.append(0.5 * shares[pick] ** 2 + 0.5 * overall)
             nearest = np.minimum(nearest, 1 - shares @ shares[pick])
             pick = int(np.argmax(nearest * weight))
+        else:
+            seeds.append(overall * rng.uniform(0.5, 1.5, len(overall)))
     emit = np.array(seeds).T
     model.emit = emit / emit.sum(axis=0)
 
@@ -215,8 +250,9 @@ def fit_hmm(chunks: DataFrame, counts: DataFrame) -> HiddenMarkovModel:
     """Train on all words of the chunks' training texts; ``counts`` are those words' counts."""
     total, vocabulary = counts.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
-    own = np.sort(counts.where((F.col("n") > total / OWN_CLASSES) | (F.col("term") == int(END)))
-                  .select("term").toPandas()["term"].to_numpy(np.int64))
+    frequent = (counts.where((F.col("n") > total / OWN_CLASSES) | (F.col("term") == int(END)))
+                .select("term", "n").toPandas().sort_values("term"))
+    own = frequent["term"].to_numpy(np.int64)
     words, distinct = np.zeros(ENDINGS), np.zeros(ENDINGS)
     rest = counts.where((F.col("n") <= total / OWN_CLASSES) & (F.col("term") != int(END)))
     for ending, n, d in rest.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
@@ -226,7 +262,7 @@ def fit_hmm(chunks: DataFrame, counts: DataFrame) -> HiddenMarkovModel:
     np.fill_diagonal(move, 0.9)
     model = HiddenMarkovModel(np.full(STATES, 1 / STATES), move, np.full((size, STATES), 1 / size),
                               own, words, distinct, total, vocabulary)
-    _first_guess(chunks, model)
+    _first_guess(chunks, model, np.concatenate([words, frequent["n"].to_numpy(np.float64)]))
     for _ in range(ROUNDS):
         _baum_welch_round(chunks, model)
     return model

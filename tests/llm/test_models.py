@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from helpers import documents, odd_texts, sentence, words
 from pyspark.sql import functions as F
 
@@ -51,6 +52,21 @@ def test_base_score_and_counts_match_a_plain_count(spark):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and math.isfinite(r.score) and r.score < 0
 
 
+@pytest.mark.parametrize("others", [0, 300])
+def test_states_differ_where_the_first_texts_are_copies(spark, monkeypatch, others):
+    rng = random.Random(5)
+    texts = [sentence(rng, 80)] * 400 + [sentence(rng, 80) for _ in range(others)]
+    docs = documents(spark, texts).select("doc_id", "text", F.lit(False).alias("held")).repartitionByRange(2, "doc_id")
+    chunks, counts = hmm._chunks(docs), hmm._word_counts(docs)
+
+    def distances() -> list[float]:
+        emit = hmm.fit_hmm(chunks, counts).emit
+        return [np.abs(emit[:, i] - emit[:, j]).sum() for i in range(hmm.STATES) for j in range(i)]
+    assert max(distances()) > 0.5
+    monkeypatch.setattr(hmm, "ROUNDS", 0)
+    assert min(distances()) > 0.1
+
+
 def small_model(classes: int = 7) -> hmm.HiddenMarkovModel:
     rng = np.random.default_rng(3)
     model = hmm.HiddenMarkovModel(*[np.zeros(0)] * 6, 0, 0)
