@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from flowrank.sources.tables import read_table
 
-#: Known licence sentences, normalised: identifier -> sentence.
+#: Known licence sentences, normalised: identifier -> sentence. They are cut as ``SENTENCE_END``
+#: cuts the original notices: the colon in the notice of GPL 3 parts it in two.
 SENTENCES = {
     "mit-name": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
@@ -27,7 +28,18 @@ SENTENCES = {
     "apache-2-name": "licensed under the apache license version 2 0",
     "apache-2-header": "licensed under the apache license version 2 0 the license",
     "apache-2-comply": "you may not use this file except in compliance with the license",
+    "apache-2-notice": "licensed under the apache license version 2 0 the license you may not use this file except in "
+                       "compliance with the license",
+    "apache-2-asf": "the asf licenses this file to you under the apache license version 2 0 the license you may not "
+                    "use this file except in compliance with the license",
     "gpl-3-name": "this work is licensed under the gnu general public license version 3",
+    "gpl-program": "this program is free software",
+    "gpl-3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                   "published by the free software foundation either version 3 of the license or at your option any "
+                   "later version",
+    "gpl-2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                   "published by the free software foundation either version 2 of the license or at your option any "
+                   "later version",
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
                 "general public license as published by the free software foundation either version 3 of the "
                 "license or at your option any later version",
@@ -55,7 +67,11 @@ RULES = [
     ("MIT", ["mit-name"]),
     ("MIT", ["mit-licensed"]),
     ("Apache-2.0", ["apache-2-header", "apache-2-comply"]),
+    ("Apache-2.0", ["apache-2-notice"]),
+    ("Apache-2.0", ["apache-2-asf"]),
     ("Apache-2.0", ["apache-2-name"]),
+    ("GPL-3.0-or-later", ["gpl-program", "gpl-3-terms", "gpl-warranty"]),
+    ("GPL-2.0-or-later", ["gpl-program", "gpl-2-terms", "gpl-warranty"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-warranty"]),
     ("GPL-2.0-or-later", ["gpl-2-free", "gpl-warranty"]),
     ("GPL-3.0-only", ["gpl-3-name"]),
@@ -86,16 +102,26 @@ def sentences(text: Column, end: str = SENTENCE_END) -> Column:
 def license_sentences(text: Column) -> Column:
     """The identifiers of the known licence sentences of a text, in order.
 
-    In a text where marks follow single words, sentences can't be told from them; if none is
-    known, its lines are looked up instead.
+    Where marks follow single words, or a statement has no mark at its end, sentences can't be
+    told; so lines are looked up too, and count where no known sentence covers them. Places are
+    counted in letters and digits, which are the same for sentences and lines.
     """
     names = F.create_map(*[F.lit(x) for name, s in SENTENCES.items() for x in (s, name)])
 
     def known(end: str) -> Column:
-        return F.transform(F.filter(sentences(text, end), lambda s: s.isin(list(SENTENCES.values()))),
-                           lambda s: F.element_at(names, s))
-    found = known(SENTENCE_END)
-    return F.when(text.rlike(HINT), F.when(F.size(found) > 0, found).otherwise(known("\n")))
+        def add(state: Column, s: Column) -> Column:
+            stop = state["at"] + F.length(F.replace(s, F.lit(" "), F.lit("")))
+            piece = F.struct(state["at"].alias("start"), stop.alias("stop"), F.element_at(names, s).alias("name"))
+            return F.struct(stop.alias("at"), F.when(s.isin(list(SENTENCES.values())), F.concat(
+                state["found"], F.array(piece))).otherwise(state["found"]).alias("found"))
+        none = F.array().cast("array<struct<start:int,stop:int,name:string>>")
+        return F.aggregate(sentences(text, end), F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
+
+    def add_line(found: Column, line: Column) -> Column:
+        covered = F.exists(found, lambda s: (s["start"] < line["stop"]) & (line["start"] < s["stop"]))
+        return F.when(covered, found).otherwise(F.concat(found, F.array(line)))
+    found = F.array_sort(F.aggregate(known("\n"), known(SENTENCE_END), add_line))
+    return F.when(text.rlike(HINT), F.transform(found, lambda s: s["name"]))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

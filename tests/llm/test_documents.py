@@ -184,6 +184,31 @@ def test_licenses_are_recognised_by_their_sentences(spark):
     assert got == {0: [], 1: [], 2: ["MIT"], 3: ["MIT"], 4: [], 5: ["Apache-2.0", "CC-BY-NC-4.0"], 6: ["MIT"]}
 
 
+def test_original_notices_are_recognised(spark):
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+    gpl = """    This program is free software{mark} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{end} either version {version} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+    texts = [apache, f"Copyright 2020 A. Writer. All rights reserved.\n\n{apache}", apache.replace("\n", "\n# "),
+             " ".join(apache.split()), gpl.format(mark=":", end=",", version=3), gpl.format(mark=";", end=";", version=2),
+             "All rights reserved.\nReleased under the MIT License\nby the writer"]
+    got = {r.doc_id: r.licenses for r in license_scan.find_licenses(documents(spark, texts)).collect()}
+    assert got == {0: ["Apache-2.0"], 1: ["Apache-2.0"], 2: ["Apache-2.0"], 3: ["Apache-2.0"],
+                   4: ["GPL-3.0-or-later"], 5: ["GPL-2.0-or-later"], 6: ["MIT"]}
+
+
 def luhn(number: str) -> bool:
     digits = [int(c) for c in number if c.isdigit()][::-1]
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
