@@ -8,6 +8,8 @@ it is column expressions over the scan; nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,21 +19,59 @@ ROUNDS = 8
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
+_MONTH = "(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sept?(?:ember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?)"
+
+#: What stands before a secret: a known prefix, or a name with its sign and quote.
+_SECRET_NAME = (r"(?i:(?:password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|secret[_-]?key)"
+                r"[\"']?)")
+SECRET_START = (rf"(?:A[KS]IA|gh[pousr]_|xox[abprs]-|Bearer |{_SECRET_NAME}\s{{0,3}}[:=]\s{{0,3}}[\"']?)")
+
 #: Kinds of values and how they are written, tried in this order.
 PATTERNS = {
+    "secret": r"(?<![0-9A-Za-z])(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{10,}"
+              r"|Bearer [0-9A-Za-z._~+/-]{16,})(?![0-9A-Za-z])"
+              rf"|{_SECRET_NAME}(?:\s{{0,3}}[:=]\s{{0,3}}[\"'][^\s\"']{{8,}}|=[^\s\"'&;,()<>]{{8,}}"
+              r"|\s{0,3}[:=]\s{0,3}(?=[^\s0-9]*[0-9])[^\s\"'&;,()<>]{8,})",
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"AKIA[0-9A-Z]{16}|(?<=password=)[A-Za-z0-9]{8,}|(?<=token = \")[A-Za-z0-9]{16,}",
     "ip": rf"(?<![0-9A-Za-z.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9A-Za-z]|\.[0-9])",
-    "date": r"(?<![0-9A-Za-z./-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9A-Za-z]|[./-][0-9])",
-    "card": r"(?<![0-9A-Za-z])(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{13,19})(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ -]?)?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9A-Za-z])",
-    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![0-9A-Za-z])",
+    "date": r"(?<![0-9A-Za-z./-])(?:[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}"
+            r"|[0-9]{1,2}(?:-[0-9]{1,2}-|/[0-9]{1,2}/|\.[0-9]{1,2}\.)[0-9]{4}"
+            rf"|{_MONTH}\.? [0-9]{{1,2}},? [0-9]{{4}}|[0-9]{{1,2}}\.? {_MONTH}\.?,? [0-9]{{4}})"
+            r"(?![0-9A-SU-Za-z]|T(?![0-9]{2}:?[0-9]{2})|[./-][0-9])",
+    "card": r"(?<![0-9A-Za-z])(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19})"
+            r"(?![0-9A-Za-z])",
+    "ssn": r"(?<![0-9A-Za-z-])(?!000|666|9)[0-9]{3}(?:-(?!00)[0-9]{2}-| (?!00)[0-9]{2} )(?!0000)[0-9]{4}(?![0-9A-Za-z]|-[0-9])",
+    "phone": r"(?<![0-9A-Za-z+])(?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+             r"|\+[0-9](?:[ ./-]?\(?[0-9]\)?){7,14}|0[0-9](?:[ .][0-9]{2}){4}"
+             r"|\(?0[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,4})(?![0-9A-Za-z])",
+    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![0-9A-Za-z])",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 #: 1800-01-01 to 2199-12-31 are 400 years, thus 146,097 = 189 * 773 days in any calendar cycle.
 FIRST_DAY, DAY_SIDES = "1800-01-01", (189, 773)
 
+#: Country codes of phone numbers; none begins another.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+
+#: Characters of an account number by country, for numbers that other words in capitals follow.
+IBAN_LENGTHS = {"AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24,
+                "FI": 18, "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IT": 27, "LT": 20, "LU": 20,
+                "LV": 21, "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SE": 24, "SI": 19, "SK": 24}
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _spaced_like(value: Column, new: Column) -> Column:
+    """The characters of ``new`` with the blanks and marks of ``value`` in their places."""
+    marks = F.filter(F.transform(F.split(value, ""), lambda c, i: F.struct(c.alias("c"), i.alias("i"))),
+                     lambda m: ~m["c"].rlike("[0-9A-Za-z]"))
+    return F.aggregate(marks, new, lambda text, m: F.concat(F.substr(text, F.lit(1), m["i"]), m["c"],
+                                                            F.substr(text, m["i"] + 1)))
+
 
 def _digest(key: str, turn: Column, value: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), turn.cast("string"), value.cast("string")), 256)
@@ -88,11 +128,8 @@ def _check_digit(digits: Column) -> Column:
 def _card(key: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[ -]", "")
     body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    new = permute_text(key, body)
-    new = F.concat(new, _check_digit(new))
-    between = F.regexp_extract(value, "[ -]", 0)
-    spaced = F.when(between == "", new).otherwise(F.regexp_replace(new, F.lit("(.{4})(?=.)"), F.concat(F.lit("$1"), between)))
-    return F.when(_check_digit(body) == F.right(digits, F.lit(1)), spaced).otherwise(value)
+    new = _bound(permute_text(key, body), lambda n: F.concat(n, _check_digit(n)))
+    return F.when(_check_digit(body) == F.right(digits, F.lit(1)), _spaced_like(value, new)).otherwise(value)
 
 
 def _iban_rest(bank: Column, country_and_check: Column) -> Column:
@@ -103,10 +140,40 @@ def _iban_rest(bank: Column, country_and_check: Column) -> Column:
 
 
 def _iban(key: str, value: Column) -> Column:
-    country, bank = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
-    new = permute_text(key, bank)
-    check = F.lpad((98 - _iban_rest(new, F.concat(country, F.lit("00")))).cast("string"), 2, "0")
-    return F.when(_iban_rest(bank, F.left(value, F.lit(4))) == 1, F.concat(country, check, new)).otherwise(value)
+    def valid(number: Column) -> Column:
+        return _iban_rest(F.substr(number, F.lit(5)), F.left(number, F.lit(4))) == 1
+
+    def moved(number: Column) -> Column:
+        country = F.left(number, F.lit(2))
+        return _bound(permute_text(key, F.substr(number, F.lit(5))), lambda new: F.concat(country, F.lpad(
+            (98 - _iban_rest(new, F.concat(country, F.lit("00")))).cast("string"), 2, "0"), new))
+    lengths = F.create_map(*[F.lit(x) for pair in IBAN_LENGTHS.items() for x in pair])
+    whole = F.replace(value, F.lit(" "), F.lit(""))
+    length = F.coalesce(F.try_element_at(lengths, F.left(value, F.lit(2))), F.length(whole))
+    short, rest = F.left(whole, length), F.substr(whole, length + 1)
+    return (F.when(valid(whole), _spaced_like(value, moved(whole)))
+            .when(valid(short), _spaced_like(value, F.concat(moved(short), rest))).otherwise(value))
+
+
+def _ssn(key: str, value: Column) -> Column:
+    """A social security number as another one; areas 000, 666 and from 900 are never issued."""
+    digits = F.regexp_replace(value, "[ -]", "").cast("long")
+    area, group, serial = F.floor(digits / 1_000_000), F.floor(digits / 10_000) % 100, digits % 10_000
+    pair = permute_pair(key, area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1, (898, 99 * 9999))
+    return _spaced_like(value, _bound(pair, lambda p: F.concat(
+        F.lpad((p["l"] + F.when(p["l"] >= 665, 2).otherwise(1)).cast("string"), 3, "0"),
+        F.lpad((F.floor(p["r"] / 9999) + 1).cast("string"), 2, "0"),
+        F.lpad((p["r"] % 9999 + 1).cast("string"), 4, "0"))))
+
+
+def _phone(key: str, value: Column) -> Column:
+    """A phone number with its country code or leading zero kept, the same in all spellings."""
+    digits = F.regexp_replace(value, "[^0-9+]", "")
+    bare = F.regexp_replace(digits, r"^1(?=[0-9]{10}$)", "")
+    kept = F.when(digits.startswith("+"), F.regexp_extract(digits, COUNTRY_CODE, 0)).when(
+        bare != digits, "1").when(digits.startswith("0"), "0").otherwise("")
+    new = F.concat(F.replace(kept, F.lit("+"), F.lit("")), permute_text(key, F.substr(digits, F.length(kept) + 1)))
+    return _spaced_like(value, new)
 
 
 def _ip(key: str, value: Column) -> Column:
@@ -117,33 +184,68 @@ def _ip(key: str, value: Column) -> Column:
 
 
 def _date(key: str, value: Column) -> Column:
-    first = F.to_date(F.lit(FIRST_DAY))
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), first)
-    new = permute_pair(key, F.floor(day / DAY_SIDES[1]), day % DAY_SIDES[1], DAY_SIDES)
-    moved = F.date_add(first, (new["l"] * DAY_SIDES[1] + new["r"]).cast("int")).cast("string")
-    return F.when(day.between(0, DAY_SIDES[0] * DAY_SIDES[1] - 1), moved).otherwise(value)
+    """A date as another one in the same spelling.
+
+    Days up to the 12th and later ones are permuted among themselves: a day that told which of
+    two numbers is the month still does, so different dates never get the same spelling.
+    """
+    first, n = F.to_date(F.lit(FIRST_DAY)), F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0))
+    name = F.regexp_extract(value, "[A-Za-z]+", 0)
+    named, year_first = name != "", F.length(n[0]) == 4
+    day_first = value.contains(".") | (n[0].cast("int") > 12)
+    month = F.floor((F.position(F.lower(F.left(name, F.lit(3))), F.lit("janfebmaraprmayjunjulaugsepoctnovdec")) + 2) / 3)
+    written = (F.when(named, F.concat_ws("-", F.get(n, F.lit(1)), month.cast("string"), n[0]))
+               .when(year_first, F.concat_ws("-", n))
+               .when(day_first, F.concat_ws("-", F.get(n, F.lit(2)), n[1], n[0]))
+               .otherwise(F.concat_ws("-", F.get(n, F.lit(2)), n[0], n[1])))
+    day = F.datediff(F.try_to_timestamp(written, F.lit("y-M-d")).cast("date"), first)
+
+    def late(at: Column) -> Column:
+        return F.dayofmonth(F.date_add(first, at)) > 12
+
+    def turn(state: Column, i: Column) -> Column:
+        new = _bound(permute_pair(key, F.floor(state["at"] / DAY_SIDES[1]), state["at"] % DAY_SIDES[1], DAY_SIDES),
+                     lambda p: (p["l"] * DAY_SIDES[1] + p["r"]).cast("int"))
+        done = (i > 1) & (late(state["at"]) == state["late"])
+        return F.struct(F.when(done, state["at"]).otherwise(new).alias("at"), state["late"].alias("late"))
+
+    def spelt(new: Column) -> Column:
+        wide = (F.length(n[0]) > 1) & (F.length(n[1]) > 1)
+        d, m = [F.when(wide, F.date_format(new, 2 * c)).otherwise(F.date_format(new, c)) for c in "dM"]
+        y, mark = F.date_format(new, "yyyy"), F.regexp_extract(value, "[^0-9]", 0)
+        word = F.when(F.length(name) > 3, F.date_format(new, "MMMM")).otherwise(F.date_format(new, "MMM"))
+        numbers = F.regexp_replace(F.regexp_replace(value, F.lit("[0-9]{4}"), y),
+                                   F.lit("(?<![0-9])[0-9]{1,2}(?![0-9])"), F.date_format(new, "d"))
+        return (F.when(named, F.regexp_replace(numbers, F.lit("[A-Za-z]+"), word))
+                .when(year_first, F.concat(y, mark, m, mark, d))
+                .when(day_first, F.concat(d, mark, m, mark, y)).otherwise(F.concat(m, mark, d, mark, y)))
+    moved = F.aggregate(F.sequence(F.lit(1), F.lit(64)), F.struct(day.alias("at"), late(day).alias("late")), turn)["at"]
+    return F.when(day.between(0, DAY_SIDES[0] * DAY_SIDES[1] - 1), _bound(F.date_add(first, moved), spelt)).otherwise(value)
+
+
+def _secret(key: str, value: Column) -> Column:
+    start = F.regexp_extract(value, "^" + SECRET_START, 0)
+    return F.concat(start, permute_text(key, F.substr(value, F.length(start) + 1)))
+
+
+def _email(key: str, value: Column) -> Column:
+    return F.concat(permute_text(key, F.regexp_extract(value, "^[^@]+", 0)), F.regexp_extract(value, "@.*$", 0))
 
 
 def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of one found value; a value that fails its kind's validation stays."""
-    def part(pattern: str) -> Column:
-        return F.regexp_extract(value, pattern, 0)
-    name, domain = part("^[^@]+"), part("@.*$")
-    country, number = part(r"^\+[0-9]{1,3}[ -]?"), F.regexp_replace(value, r"^\+[0-9]{1,3}[ -]?", "")
-    return (F.when(value.contains("@"), F.concat(permute_text(key, name), domain))
-            .when(value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), _ip(key, value))
-            .when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _date(key, value))
-            .when(value.rlike("^[0-9][0-9 -]+$"), _card(key, value))
-            .when(value.rlike(r"^[+(]"), F.concat(country, permute_text(key, number)))
-            .when(value.rlike("^(?!AKIA)[A-Z]{2}[0-9]{2}[A-Z0-9]+$"), _iban(key, value))
-            .otherwise(permute_text(key, value)))
+    kinds = {"secret": _secret, "email": _email, "ip": _ip, "date": _date, "card": _card, "ssn": _ssn, "phone": _phone}
+    new = _iban(key, value)
+    for kind, change in reversed(kinds.items()):
+        new = F.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), change(key, value)).otherwise(new)
+    return new
 
 
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with private values of ``text`` replaced, and ``n_private`` found values added.
 
-    Emails keep their domain, phone numbers their country code, cards their separators and a
-    valid check digit, account numbers their country. Numbers whose check digits are wrong, and
+    Emails keep their domain, phone numbers their country code, cards a valid check digit, account
+    numbers their country, secrets the name before them, and all their blanks and marks. Numbers whose check digits are wrong, and
     dates that don't exist, stay. A
     null text stays null; a text without private values stays as it is.
     """

@@ -231,6 +231,25 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
     assert new[4][:2] == "GB" and int("".join(str(int(c, 36)) for c in number)) % 97 == 1
 
 
+def test_usual_spellings_of_private_values_are_replaced(spark):
+    # Made-up values: reserved phone numbers, test card and account numbers, invented secrets.
+    values = ["415-555-0132", "415.555.0132", "+44 20 7946 0958", "+442079460958", "020 7946 0958", "12/31/1999",
+              "31.12.1999", "2024-03-01", "March 14, 2024", "14 Mar 2024", "GB82 WEST 1234 5698 7654 32",
+              "BE68 5390 0754 7034", "3782 822463 10005", "378282246310005", "123-45-6789", "Zx81kQ27pLm4",
+              "12345678901234", "hunter2hunter2"]
+    before = [""] * 15 + ['token="', "password=", "api_key: "]
+    after = [""] * 7 + ["T10:00"] + [""] * 3 + [" IS MINE"] + [""] * 3 + ['"', "", ""]
+    docs = documents(spark, [f"see {b}{v}{a}" for b, v, a in zip(before, values, after)])
+    new = {r.doc_id: r.text for r in pseudonyms.with_pseudonyms(docs, "k").collect()}
+    found = [new[i][len("see " + b):len(new[i]) - len(a)] for i, (b, a) in enumerate(zip(before, after))]
+    for i, (b, v, a) in enumerate(zip(before, values, after)):
+        assert new[i].startswith("see " + b) and new[i].endswith(a) and found[i] != v, (v, new[i])
+        assert i in (8, 9) or re.sub("[0-9A-Za-z]", "x", found[i]) == re.sub("[0-9A-Za-z]", "x", v), (v, new[i])
+    digits = [re.sub("[^0-9]", "", f) for f in found]
+    assert digits[0] == digits[1] and digits[2] == digits[3] and digits[12] == digits[13] and luhn(digits[12])
+    assert found[5].split("/") == [found[6].split(".")[i] for i in (1, 0, 2)]
+
+
 def test_number_pairs_are_permuted_without_collision(spark):
     pair = pseudonyms.permute_pair("k", F.col("id") % 7, F.floor(F.col("id") / 7), (7, 11))
     pairs = spark.range(7 * 11).select(pair.alias("p"))
