@@ -27,7 +27,6 @@ RULES = [
     ("block", "net", "/fr/"),
 ]
 
-DEPTH = 6             # segments of a template; deeper ones are summed up in its last wildcard
 COMPARABLE = 10       # labelled pages that a branch and its siblings need to be compared
 DIFFERENT = 2.58      # standard errors between a branch and its siblings that keep it apart
 SMOOTHING = 10.0      # pages with the parent's share of bad ones that are added to each count
@@ -58,17 +57,24 @@ def _share(bad: Column, labelled: Column, prior: Column) -> Column:
     return (bad + SMOOTHING * prior) / (labelled + SMOOTHING)
 
 
+def _comparable(tree: DataFrame, level: int) -> bool:
+    """Whether any parent has enough labelled pages to compare its branches at this level."""
+    labelled = tree.where(F.size("segments") > level).groupBy("host", "template").agg(F.sum("labelled").alias("n"))
+    return not labelled.where(F.col("n") >= 2 * COMPARABLE).isEmpty()
+
+
 def path_templates(paths: DataFrame) -> DataFrame:
     """Find the template of every path, level by level from the top.
 
     ``paths`` has one row per host and path, with its labelled and its bad pages. Returns it with
     ``template``. Labelled evidence alone keeps a branch apart, so a small bad section of a large
-    host is found too.
+    host is found too. Levels are gone through as long as any parent's branches can be compared;
+    all segments below are wildcards.
     """
     tree = paths.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit(""))
-    deepest = tree.agg(F.max(F.size("segments"))).first()[0] or 0
     sums = [F.sum(c).alias(c) for c in ("labelled", "bad")]
-    for level in range(min(DEPTH, deepest)):
+    level = 0
+    while _comparable(tree, level):
         tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
         inner = tree.where("segment is not null")
         branches = inner.groupBy("host", "template", "segment").agg(*sums)
@@ -84,7 +90,9 @@ def path_templates(paths: DataFrame) -> DataFrame:
         step = F.when(F.col("segment").isNull(), "").when(F.col("apart"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         tree = stored(tree.join(apart, ["host", "template", "segment"], "left")
                       .withColumn("template", F.concat("template", step)).drop("segment", "apart"), "url-templates")
-    return tree.drop("segments")
+        level += 1
+    deeper = F.repeat(F.lit("/*"), F.greatest(F.size("segments") - level, F.lit(0)))
+    return tree.withColumn("template", F.concat("template", deeper)).drop("segments")
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:

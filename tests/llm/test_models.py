@@ -132,3 +132,11 @@ def test_a_small_bad_section_of_a_large_host_is_rejected(spark):
     labels = spark.createDataFrame([(i, int(i % 100 > 0)) for i in range(3000)], "doc_id long, quality int")
     got = {r.page_id: (r.template, r.verdict) for r in url_filter.judge_urls(pages, labels).collect()}
     assert all(got[i] == (("/spam/*", "block") if i % 100 == 0 else ("/*/*", "allow")) for i in range(3000))
+
+
+def test_branches_that_part_deep_in_the_path_stay_apart(spark):
+    rows = [(i, f"http://h.org/a/b/c/d/e/f/g/{'spam' if i % 4 == 0 else 'news'}/{i}") for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id long, quality int")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, labels).collect()}
+    assert got == {i: "allow" if i % 4 else "block" for i in range(200)}
