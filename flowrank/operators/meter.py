@@ -212,34 +212,3 @@ def flatten(raw: DataFrame, decisions_rows: list) -> tuple[DataFrame, DataFrame]
         cls.alias("attack_class"), attack_flag_from_class(cls).alias("y_is_attack"))
     return flat.dropDuplicates(kept + ["attack_class", "y_is_attack"]), cells
 
-
-def csv_headers(spark, folder: str) -> list[tuple[str, list[str]]]:
-    """(file, header columns) of every CSV file in ``folder``, in file-name order.
-
-    Listing uses Spark's file index; each header comes from a header-only CSV read (no
-    schema inference), so the cost grows with the number of files, not their size.
-    """
-    files = sorted(spark.read.text(folder).inputFiles())
-    return [(f, spark.read.option("header", True).option("inferSchema", False).csv(f).columns)
-            for f in files]
-
-
-def schema_reconcile(spark, folder: str) -> "DataFrame":
-    """Columns missing from and extra to each file against the first file's header.
-
-    One row per file: file name, column count, missing and extra columns (reference
-    order and file order) and whether the file matches the reference exactly.
-    """
-    headers = csv_headers(spark, folder)
-    schema = ("file STRING, n_columns INT, missing ARRAY<STRING>, extra ARRAY<STRING>, "
-              "matches BOOLEAN")
-    if not headers:
-        return spark.createDataFrame([], schema)
-    reference = headers[0][1]
-    rows = []
-    for path, cols in headers:
-        missing = [c for c in reference if c not in cols]
-        extra = [c for c in cols if c not in reference]
-        rows.append((path.rsplit("/", 1)[-1], len(cols), missing, extra, not missing and not extra))
-    # One row per file: the report is as small as the folder listing.
-    return spark.createDataFrame(rows, schema)

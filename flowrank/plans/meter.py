@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowrank.operators import ingest as ig
 from flowrank.operators import meter as mt
 from flowrank.session import work_dir
+from flowrank.sources import captures as sc
 from flowrank.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -51,6 +52,49 @@ def write_raw_table(spark: SparkSession, base: str, out_dir: str) -> dict:
     return manifest
 
 
+def write_captures(headers: DataFrame, columns: list[str], raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write new captures by day, with the columns that differ per file and a manifest beside them.
+
+    The manifest has one row per day and label, with its rows; a row without a day per label totals
+    all days. Returns the table as written.
+    """
+    spark = raw.sparkSession
+    raw.write.partitionBy("_day").parquet(f"{out_dir}/raw")
+    sc.reconcile_headers(headers, columns).write.json(f"{out_dir}/columns")
+    written = spark.read.schema(raw.schema).parquet(f"{out_dir}/raw").select(raw.columns)
+    written.cube("_day", "label").agg(F.count("*").alias("rows"), F.grouping_id().alias("level")).select(
+        F.element_at(F.array(*map(F.lit, ["label of day", "day", "label", "all"])), F.col("level").cast("int") + 1)
+        .alias("counted"), "_day", "label", "rows").coalesce(1).write.option("ignoreNullFields", "false").json(
+        f"{out_dir}/manifest")
+    return written
+
+
+def capture_folder_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Load newly delivered capture files, held line by line in ``capture_lines``, into a raw capture table.
+
+    The first file by path sets the columns, and the others are matched by name. The table is
+    written by day, with a report of missing and extra columns per file and a manifest.
+    """
+    lines = read_table(spark, base, "capture_lines", ["line_id", "file_path", "line_no", "text"])
+    headers = sc.capture_headers(lines.where("line_no = 1"))
+    columns = sc.reference_columns(headers)
+    return write_captures(headers, columns, sc.capture_rows(lines, headers, columns), work_dir(spark, "captures"))
+
+
+def load_capture_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load a folder of capture CSV files, below which they may lie in further folders, into ``out_dir``."""
+    headers = sc.folder_headers(spark, folder)
+    columns = sc.reference_columns(headers)
+    return write_captures(headers, columns, sc.folder_rows(spark, folder, headers, columns), out_dir)
+
+
+def meter_schema_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Missing and extra columns of every newly delivered capture file against the first one."""
+    lines = read_table(spark, base, "capture_lines", ["file_path", "line_no", "text"])
+    headers = sc.capture_headers(lines.where("line_no = 1"))
+    return sc.reconcile_headers(headers, sc.reference_columns(headers)).orderBy("file")
+
+
 def raw_column_profile(spark: SparkSession, base: str) -> DataFrame:
     return mt.raw_column_profile(raw_table(spark, base))
 
@@ -157,7 +201,3 @@ SELECT _day, count(*) AS rows,
 FROM k GROUP BY _day
 """
 
-
-def meter_schema_reconcile(spark: SparkSession, capture_folder: str) -> DataFrame:
-    """Per-file missing and extra columns of a folder of per-day capture CSV files."""
-    return mt.schema_reconcile(spark, capture_folder)
