@@ -148,6 +148,18 @@ def auc_and_ap(scored: DataFrame) -> DataFrame:
         F.when(P > 0, F.col("_ap") / P).alias("avg_precision"))
 
 
+def average_precision(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Step-wise average precision per key, from rows of p with counts n and pos.
+
+    One row per key: the keys and avg_precision, null without positives.
+    """
+    hist = counts.groupBy(*keys, "p").agg(F.sum("n").alias("n"), F.sum("pos").alias("pos"))
+    cum = cumulative(hist, keys, "p", ["n", "pos"], unit_bounds())
+    at_or_above = (F.col("pos_total") - F.col("pos_lt")) / (F.col("n_total") - F.col("n_lt"))
+    return cum.groupBy(*keys).agg(
+        (F.sum(F.col("pos") * at_or_above) / F.nullif(F.max("pos_total"), F.lit(0))).alias("avg_precision"))
+
+
 def ranking_metrics(test: DataFrame, train: DataFrame) -> DataFrame:
     """ROC-AUC and average precision on test, ROC-AUC on train, and the gap."""
     t = auc_and_ap(test).collect()[0]

@@ -14,7 +14,7 @@ from flowrank.operators import feedback as fb
 from flowrank.operators import ingest as ig
 from flowrank.operators.scored import run_scores
 from flowrank.session import work_dir
-from flowrank.sources.outputs import saved_json
+from flowrank.sources.outputs import latest_version, replaced, saved_json, versions
 from flowrank.sources.tables import (DEFAULT_RUN, NATIVE_COLUMNS, VOLUME_FEATURE, model_run, netflows,
                                      read_table, unique_flows)
 
@@ -108,21 +108,16 @@ def upsert_confirmed_labels(spark: SparkSession, new_feedback: DataFrame, known_
     A snapshot whose write was cut short is passed over. Other verdicts are only counted.
     """
     decisive, unknown = fb.decisive_feedback(new_feedback, known_flows)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-    tried = sorted(int(n[2:]) for n in names if n.startswith("v="))
-    whole = [v for v in tried if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/v={v}/_SUCCESS"))]
     columns = ["feedback_id", "flow_id", "analyst", "decided_at", "verdict", "attack_class", "label", "known"]
     merged = (decisive.withColumn("known", F.lit(True)).select(columns)
               .unionByName(unknown.withColumn("known", F.lit(False)).select(columns)))
-    if whole:
-        merged = merged.unionByName(spark.read.parquet(f"{table_dir}/v={whole[-1]}").select(columns))
-    version = tried[-1] + 1 if tried else 0
+    before = latest_version(spark, table_dir)
+    if before:
+        merged = merged.unionByName(spark.read.parquet(before).select(columns))
     # A flow that was unknown may have arrived since; then the known row stays.
     latest = merged.groupBy("feedback_id").agg(F.max_by(F.struct(*columns[1:]), "known").alias("d"))
-    latest.select("feedback_id", "d.*").write.parquet(f"{table_dir}/v={version}")
-    quarantined = spark.read.parquet(f"{table_dir}/v={version}").filter(~F.col("known")).count()
+    quarantined = replaced(latest.select("feedback_id", "d.*"), table_dir).filter(~F.col("known")).count()
+    version = max(versions(spark, table_dir))
     ignored = new_feedback.filter(~fb.normalised_verdict().isin(list(fb.DECISIVE))).count()
     return {"version": version, "quarantined": quarantined, "ignored_non_decisive": ignored}
 

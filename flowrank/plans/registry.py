@@ -1,56 +1,146 @@
-"""Scores by models of the registry, which are stored as additive rules."""
+"""Registered models: scores of the whole flow history, and their comparison on confirmed flows."""
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowrank.functions.expr import coerce_float, volume
+from flowrank.functions.expr import volume
+from flowrank.operators import evaluate as ev
+from flowrank.operators import feedback as fb
 from flowrank.operators import priority as pr
-from flowrank.session import work_dir
-from flowrank.sources.tables import VOLUME_FEATURE, model_run, read_table, unique_flows
+from flowrank.operators import rules as ru
+from flowrank.session import shared_dir
+from flowrank.sources.outputs import replaced
+from flowrank.sources.tables import VOLUME_FEATURE, model_run, netflows, read_table, unique_flows
 
 CANDIDATE_RUN = "tr-20260313-01"
+RULES = ["run_id", "rule_id", "tree", "conditions", "value"]
 
 
-def log_odds(rules: list) -> Column:
-    """The sum of the values of all rules that apply to a row of model-ready features.
+@dataclass(frozen=True)
+class StoredModel:
+    """A row of the model registry with the rules of its model."""
 
-    A rule applies when every condition has above < value <= up_to; a null bound is none. The
-    rules of one model are a small table, so they become one expression over the scan.
-    """
-    def applies(rule) -> Column:
-        tests = [F.lit(True)]
-        for c in rule["conditions"]:
-            value = coerce_float(c["feature"]).cast("double")
-            tests += [value > c["above"]] if c["above"] is not None else []
-            tests += [value <= c["up_to"]] if c["up_to"] is not None else []
-        return reduce(Column.__and__, tests)
-    return F.aggregate(F.array(*[F.when(applies(r), F.lit(r["value"])).otherwise(0.0) for r in rules]),
-                       F.lit(0.0), lambda total, v: total + v)
-
-
-def backfill_scores(spark: SparkSession, base: str, run_id: str = CANDIDATE_RUN) -> DataFrame:
-    """Score the whole flow history with a registered model, as is due before its promotion.
+    run: dict
+    rules: list
 
-    One row per flow: probability, verdict at the run's threshold, and priority and decile of
-    alerts by the run's grids. The scores are written below the shared work folder, by run.
-    Fails before writing anything if the run has no rules or no threshold.
-    """
+    @property
+    def features(self) -> list[str]:
+        return list(self.run["features"] or ru.used_features(self.rules))
+
+    @property
+    def volume_feature(self) -> str:
+        return self.run["volume_feature"] or VOLUME_FEATURE
+
+    def served(self, scored: DataFrame) -> DataFrame:
+        """Verdict, priority and decile of rows with p and vol, by the run's threshold, grids and edges."""
+        r = self.run
+        return pr.served_priority(scored, r["threshold"], r["p_grid"], r["vol_grid"], r["decile_edges"],
+                                  r["priority_weights"])
+
+
+def stored_model(spark: SparkSession, base: str, run_id: str) -> StoredModel:
+    """The model of a run; fails if the run has no rules or no threshold."""
     run = model_run(spark, base, run_id)
-    rules = (read_table(spark, base, "model_rules", ["rule_id", "run_id", "conditions", "value"])
-             .filter(F.col("run_id") == run_id).orderBy("rule_id").collect())
+    rules = (read_table(spark, base, "model_rules", RULES).filter(F.col("run_id") == run_id)
+             .orderBy("rule_id").collect())
     if not rules or run["threshold"] is None:
         raise ValueError(f"run {run_id!r} has no stored model or no threshold")
-    size = run["volume_feature"] or VOLUME_FEATURE
-    used = sorted({c["feature"] for r in rules for c in r["conditions"]} | {size})
+    return StoredModel(run, rules)
+
+
+def stored_models(spark: SparkSession, base: str) -> list[StoredModel]:
+    """The models of all runs that have rules and a threshold, oldest first. The registry is small."""
+    rules: dict[str, list] = {}
+    for r in read_table(spark, base, "model_rules", RULES).orderBy("rule_id").collect():
+        rules.setdefault(r["run_id"], []).append(r)
+    runs = read_table(spark, base, "model_runs").where("threshold is not null").orderBy("trained_at", "run_id")
+    return [StoredModel(r.asDict(), rules[r["run_id"]]) for r in runs.collect() if r["run_id"] in rules]
+
+
+def promoted(models: list[StoredModel]) -> StoredModel | None:
+    """The model in service: the latest trained one with status 'promoted'."""
+    return next((m for m in reversed(models) if m.run["status"] == "promoted"), None)
+
+
+def backfill_scores(spark: SparkSession, base: str, run_id: str = CANDIDATE_RUN,
+                    out_dir: str | None = None) -> DataFrame:
+    """Score the whole flow history with a registered model, as is due before its promotion.
+
+    One row per flow: probability, verdict at the run's threshold, and priority and decile of
+    alerts by the run's grids. The scores are stored by run below ``out_dir``, by default in the
+    shared work folder, where a rerun replaces them. Fails before writing anything if the run has no
+    rules or no threshold.
+    """
+    model = stored_model(spark, base, run_id)
+    used = sorted({*ru.used_features(model.rules), model.volume_feature})
     scored = unique_flows(spark, base, ["flow_id", *used]).select(
-        "flow_id", F.round(1 / (1 + F.exp(-log_odds(rules))), 6).alias("p"), volume(size).alias("vol"))
-    served = pr.served_priority(scored, run["threshold"], run["p_grid"], run["vol_grid"], run["decile_edges"],
-                                run["priority_weights"])
-    table = work_dir(spark, "backfill-scores")
-    served.select("flow_id", F.col("p").alias("probability"), "verdict", "priority", "decile",
-                  F.lit(run_id).alias("run_id")).write.partitionBy("run_id").parquet(table)
-    return spark.read.parquet(table).drop("run_id")
+        "flow_id", ru.probability(model.rules).alias("p"), volume(model.volume_feature).alias("vol"))
+    table = f"{out_dir or shared_dir(spark) + '/backfill-scores'}/run_id={run_id}"
+    return replaced(model.served(scored).select(
+        "flow_id", F.col("p").alias("probability"), "verdict", "priority", "decile"), table)
+
+
+REVIEW_COLUMNS = ("run_id STRING, n BIGINT, alerts BIGINT, precision DOUBLE, fn_rate DOUBLE, pr_auc DOUBLE, "
+                  "lost_attacks BIGINT, pr_auc_regression BOOLEAN, precision_below_floor BOOLEAN")
+
+
+def review(labelled: DataFrame, models: list[StoredModel]) -> DataFrame:
+    """Compare models on the same rows of flow features with a ``label`` of 0 or 1.
+
+    All models score a row at once, so the flows are read once however many models there are. One
+    row per model with its quality at its own threshold, what it loses against the model in service,
+    and whether it falls below its precision floor.
+    """
+    spark, base = labelled.sparkSession, promoted(models)
+    if not models:
+        return spark.createDataFrame([], REVIEW_COLUMNS)
+    runs = [m.run["run_id"] for m in models]
+    scores = labelled.select("label", *[ru.probability(m.rules).alias(f"p{i}") for i, m in enumerate(models)])
+
+    def alerts(m: StoredModel) -> Column:
+        return F.col(f"p{models.index(m)}") >= float(m.run["threshold"])
+    missed = alerts(base) if base else F.lit(False)
+    each = scores.select("label", F.inline(F.array(*[F.struct(
+        F.lit(run).alias("run_id"), F.col(f"p{i}").alias("p"), alerts(m).alias("alert"),
+        (missed & ~alerts(m)).alias("lost")) for i, (run, m) in enumerate(zip(runs, models))])))
+    # One row per run and distinct score: six decimals bound them, and both summaries come from here.
+    counts = each.groupBy("run_id", "p", "alert").agg(
+        F.count("*").alias("n"), F.sum("label").alias("pos"), F.sum(F.col("label") * F.col("lost").cast("int")).alias("lost"))
+    attack = F.col("pos")
+    point = {r["run_id"]: r for r in counts.groupBy("run_id").agg(
+        F.sum("n").alias("n"), F.sum(attack).alias("attacks"), F.sum(F.when(F.col("alert"), F.col("n"))).alias("alerts"),
+        F.sum(F.when(F.col("alert"), attack)).alias("caught"), F.sum("lost").alias("lost")).collect()}
+    precision = {r["run_id"]: r["avg_precision"] for r in ev.average_precision(counts, ["run_id"]).collect()}
+
+    rows = []
+    for run, m in zip(runs, models):
+        r, ap = point.get(run), precision.get(run)
+        n, attacks, raised, caught, lost = (r[c] or 0 for c in ("n", "attacks", "alerts", "caught", "lost")) if r else [0] * 5
+        hit = caught / raised if raised else None
+        served, floor = precision.get(base.run["run_id"]) if base else None, m.run["precision_floor"]
+        rows.append((run, n, raised, hit, (attacks - caught) / max(attacks, 1), ap, lost if base else None,
+                     None not in (ap, served) and m is not base and ap < served,
+                     None not in (hit, floor) and hit < floor))
+    return spark.createDataFrame(rows, REVIEW_COLUMNS)
+
+
+def confirmed_flows(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
+    """Flows that analysts have decided on: flow_id, ``columns`` and the current label."""
+    decisive, _ = fb.decisive_feedback(read_table(spark, base, "label_feedback"), netflows(spark, base, ["flow_id"]))
+    labels = fb.current_labels(decisive).select("flow_id", "label")
+    return unique_flows(spark, base, ["flow_id", *columns]).join(labels, "flow_id")
+
+
+def shadow_review(spark: SparkSession, base: str) -> DataFrame:
+    """Compare all registered models on the flows that analysts have decided on.
+
+    It shows whether a candidate would catch what the model in service catches, before it is
+    promoted, and which earlier model to go back to.
+    """
+    models = stored_models(spark, base)
+    used = sorted({f for m in models for f in ru.used_features(m.rules)})
+    return review(confirmed_flows(spark, base, used), models)
