@@ -110,35 +110,3 @@ def path_contributions(rows: DataFrame, key: str, features: list[str], trees: li
     schema = f"{key} BIGINT, feature STRING, contribution DOUBLE"
     return rows.select(key, *names).mapInPandas(per_batch, schema)
 
-
-DRIVER_TYPE = "array<struct<feature:string,contribution:double,direction:string>>"
-
-
-def top_drivers(c: np.ndarray, names: list[str], k: int = 5) -> list[list[dict]]:
-    """Per row, up to ``k`` (feature, contribution, direction) by |contribution| desc, then name."""
-    name_rank = np.argsort(np.argsort(np.array(names, dtype=object)))
-    order = np.lexsort((np.broadcast_to(name_rank, c.shape), -np.abs(c)), axis=-1)[:, :k]
-    out = []
-    for row, idx in zip(c, order):
-        out.append([{"feature": names[j], "contribution": float(row[j]),
-                     "direction": "ALERT" if row[j] > 0 else "NORMAL"} for j in idx])
-    return out
-
-
-def with_drivers(rows: DataFrame, features: list[str], trees: list[dict], keep: list[str],
-                 k: int = 5) -> DataFrame:
-    """``rows``' ``keep`` columns plus ``drivers``: the k strongest signed contributions.
-
-    Map-only, like :func:`path_contributions`; no regrouping of the per-feature values.
-    """
-    names = list(features)
-    schema = rows.select(*keep).schema.simpleString()[len("struct<"):-1]
-
-    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            x = b[names].to_numpy(dtype=np.float64, na_value=np.nan)
-            out = b[keep].copy()
-            out["drivers"] = top_drivers(walk(x, trees, len(names)), names, k)
-            yield out
-
-    return rows.select(*dict.fromkeys(keep + names)).mapInPandas(per_batch, f"{schema},drivers {DRIVER_TYPE}")

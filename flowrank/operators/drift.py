@@ -89,6 +89,18 @@ def drift_baseline(flows: DataFrame, features: list[str]) -> DataFrame:
         BASELINE_SCHEMA)
 
 
+def baseline_median(edges: list[float] | None, proportions: list[float] | None) -> float | None:
+    """The median that a stored distribution implies, by linear interpolation inside its bin."""
+    if not edges:
+        return None
+    below = 0.0
+    for low, high, share in zip(edges, edges[1:], proportions or []):
+        if below + share >= 0.5:
+            return low + (high - low) * (0.5 - below) / share
+        below += share
+    return edges[-1]
+
+
 def psi_by_day(values: DataFrame, spec: list[tuple]) -> DataFrame:
     """Daily PSI per key.
 

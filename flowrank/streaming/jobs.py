@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from flowrank.functions.expr import hash_unit
+from flowrank.operators import requests as rq
+from flowrank.operators.routing import route
+from flowrank.plans.registry import StoredModel, stored_model
+from flowrank.plans.scoring import run_features, score_vectors
 from flowrank.session import work_dir
 from flowrank.sources.tables import DEFAULT_RUN, model_run, table_path
 
@@ -242,19 +246,13 @@ LAKE_SINK = "data_lake"
 QUARANTINE_SINK = "quarantine"
 
 
-def _route_requests(model, bundle: dict, features: list[str], weights, vol_feature: str, out: str):
+def _route_requests(model: StoredModel, features: list[str], out: str):
     """foreachBatch sink: parse and score the batch once, then write its three parts.
 
     Each part goes to ``{out}/{sink}/batch_id={id}`` with overwrite, so a micro-batch
     replayed after a stop or a lost executor replaces its own earlier output instead of
     adding to it.
     """
-    from flowrank.functions.expr import volume
-    from flowrank.operators import model as md
-    from flowrank.operators import priority as pr
-    from flowrank.operators import requests as rq
-    from flowrank.operators.routing import route
-
     def write(batch: DataFrame, batch_id: int) -> None:
         vectors = rq.request_vectors(batch, features, ["received_at", "client", "body"]).persist()
         try:
@@ -262,14 +260,9 @@ def _route_requests(model, bundle: dict, features: list[str], weights, vol_featu
                 "request_id", "received_at", "client", "body", "reject_reason")
             bad.write.mode("overwrite").parquet(f"{out}/{QUARANTINE_SINK}/batch_id={batch_id}")
             good = vectors.filter(F.col("valid"))
-            scored = (md.score(model, good, features)
-                      .select("request_id", "received_at", F.col("probability").alias("p"),
-                              volume(vol_feature).alias("vol")))
-            served = pr.served_priority(scored, bundle["threshold"], bundle["p_grid"],
-                                        bundle["vol_grid"], bundle["decile_edges"], weights)
-            routed = served.select(
-                "request_id", "received_at", F.col("p").alias("probability"), "verdict",
-                "priority", "decile", route(p="p")["destination"].alias("destination")).persist()
+            routed = score_vectors(good, model, ["received_at"]).select(
+                "request_id", "received_at", "probability", "verdict", "priority", "decile",
+                route(p="probability")["destination"].alias("destination")).persist()
             try:
                 for sink, verdict in ((QUEUE_SINK, "ALERT"), (LAKE_SINK, "NORMAL")):
                     (routed.filter(F.col("verdict") == verdict)
@@ -281,25 +274,17 @@ def _route_requests(model, bundle: dict, features: list[str], weights, vol_featu
     return write
 
 
-def run_score_ingest(spark: SparkSession, base: str, out: str, bundle_dir: str,
-                     run_id: str = DEFAULT_RUN, max_files: int | None = None) -> None:
-    """Score the score_requests feed with the bundle in ``bundle_dir`` into sinks under ``out``.
+def run_score_ingest(spark: SparkSession, base: str, out: str, run_id: str = DEFAULT_RUN,
+                     max_files: int | None = None) -> None:
+    """Score the score_requests feed with a run's stored model into sinks under ``out``.
 
-    The bundle is loaded once on the driver; progress is kept in ``{out}/checkpoint``.
+    The model is loaded once on the driver; progress is kept in ``{out}/checkpoint``.
     """
-    from flowrank.operators import model as md
-    from flowrank.plans.scoring import served_bundle
-    from flowrank.sources.tables import VOLUME_FEATURE
-
-    run = model_run(spark, base, run_id)
-    model, bundle = md.load_bundle(spark, bundle_dir)
-    bundle = served_bundle(bundle, run)
+    model = stored_model(spark, base, run_id)
     requests = table_stream(spark, base, "score_requests", max_files).select(
         "request_id", "received_at", "client", "body")
-    sink = _route_requests(model, bundle, list(bundle["features"]), run.get("priority_weights"),
-                           run.get("volume_feature") or VOLUME_FEATURE, out)
     query = (requests.writeStream
-             .foreachBatch(sink)
+             .foreachBatch(_route_requests(model, run_features(spark, base, run_id), out))
              .option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True)
              .start())
@@ -320,18 +305,8 @@ def scored_requests(spark: SparkSession, out: str) -> DataFrame:
     return result
 
 
-def stream_score_ingest(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN,
-                        bundle_dir: str | None = None, seed: int = 42) -> DataFrame:
-    """Scored and routed requests once the feed present at start is consumed.
-
-    When no bundle folder is given, a classifier is fitted from the flow table first.
-    """
-    from flowrank.plans.model import train
-    from flowrank.plans.scoring import run_features
-
-    if bundle_dir is None:
-        bundle_dir = work_dir(spark, "classifier")
-        train(spark, base, bundle_dir, seed, run_features(spark, base, run_id))
+def stream_score_ingest(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> DataFrame:
+    """Scored and routed requests once the feed present at start is consumed."""
     out = work_dir(spark, "score-ingest")
-    run_score_ingest(spark, base, out, bundle_dir, run_id)
+    run_score_ingest(spark, base, out, run_id)
     return scored_requests(spark, out)

@@ -30,14 +30,14 @@ def test_classifier_gain_and_roundtrip(spark):
     assert np.array_equal(merged.probability.to_numpy(), merged.probability_before.to_numpy())
 
 
-def test_batch_score_laws(spark, tmp_path):
-    from flowrank.operators import model as md
-    from flowrank.plans import scoring
+def test_batch_score_laws(spark):
+    from conftest import duck
+    from test_registry import probabilities
+
+    from flowrank.plans import registry, scoring
 
     base = os.path.join(data_root(), "sf0.01")
-    folder = str(tmp_path / "bundle")
-    model.train(spark, base, folder)
-    out = scoring.batch_score(spark, base, bundle_dir=folder).toPandas()
+    out = scoring.batch_score(spark, base).toPandas()
     vectors = scoring.request_vectors(spark, base).toPandas()
     assert set(out.request_id) == set(vectors[vectors.valid].request_id)
     assert sorted(out.response_rank) == list(range(1, len(out) + 1))
@@ -56,17 +56,47 @@ def test_batch_score_laws(spark, tmp_path):
     merged = out.merge(vectors, on="request_id")
     for _, group in merged.groupby(feats):
         assert group.probability.nunique() == 1 and group.verdict.nunique() == 1
+    # Probability, verdict, priority and decile follow from the registry's tables.
+    con = duck(base)
+    run = con.sql(f"SELECT * FROM model_runs WHERE run_id = '{scoring.DEFAULT_RUN}'").df().iloc[0]
+    rules = con.sql(f"SELECT conditions, value FROM model_rules WHERE run_id = '{scoring.DEFAULT_RUN}'").fetchall()
+    assert np.allclose(merged.probability, probabilities(merged, rules), atol=2e-6)
+    assert (merged.verdict == np.where(merged.probability >= run.threshold, "ALERT", "NORMAL")).all()
+
+    def position(x: float, grid) -> float:
+        i = np.searchsorted(grid, x, side="right")
+        return 0.0 if i == 0 else 1.0 if i == len(grid) else (i - 1 + (x - grid[i - 1]) / (grid[i] - grid[i - 1])) / 100
+    for r in merged[merged.verdict == "ALERT"].itertuples():
+        priority = 70 * position(r.probability, run.p_grid) + 30 * position(np.log1p(r.IN_BYTES), run.vol_grid)
+        assert math.isclose(r.priority, priority, abs_tol=1e-6)
+        assert r.decile == min(10, 1 + (run.decile_edges[1:-1] <= r.priority).sum())
     # Scoring one request alone gives the values it has in the batch.
-    mdl, bundle = md.load_bundle(spark, folder)
-    one_id = int(alerts.request_id.iloc[0]) if n_alert else int(out.request_id.iloc[0])
+    one_id = int(alerts.request_id.iloc[0])
     one = spark.createDataFrame(vectors[vectors.request_id == one_id][["request_id", *feats]])
-    run = scoring.model_run(spark, base, scoring.DEFAULT_RUN)
-    served = scoring.served_bundle(bundle, run)
-    assert served["p_grid"] == run["p_grid"] and served["decile_edges"] == run["decile_edges"]
-    alone = scoring.score_vectors(one, mdl, served, run["priority_weights"]).collect()[0]
+    alone = scoring.score_vectors(one, registry.stored_model(spark, base, scoring.DEFAULT_RUN)).collect()[0]
     row = out[out.request_id == one_id].iloc[0]
-    assert alone["probability"] == row.probability and alone["verdict"] == row.verdict
-    assert (alone["priority"] is None and math.isnan(row.priority)) or alone["priority"] == row.priority
+    assert (alone.probability, alone.verdict, alone.priority) == (row.probability, row.verdict, row.priority)
+
+
+def test_drivers_lead_from_a_usual_flow_to_the_score(spark):
+    from flowrank.plans import registry, scoring
+
+    base = os.path.join(data_root(), "sf0.01")
+    model_ = registry.stored_model(spark, base, scoring.DEFAULT_RUN)
+    usual = scoring.usual_flow(spark, base, model_)
+    assert set(usual) == set(scoring.run_features(spark, base)) and any(usual.values())
+    start = spark.createDataFrame([(0, *usual.values())], "request_id long, " + ", ".join(f"{f} double" for f in usual))
+    p0 = scoring.score_vectors(start, model_).first().probability
+    rows = scoring.score_with_drivers(spark, base).collect()
+    for r in rows:
+        total = sum(d.contribution for d in r.drivers)
+        if 0.001 < r.probability < 0.999:
+            assert math.isclose(total, math.log(r.probability / (1 - r.probability)) - math.log(p0 / (1 - p0)), abs_tol=2e-2)
+        sizes = [(-abs(d.contribution), d.feature) for d in r.drivers]
+        assert len(sizes) == 5 and sizes == sorted(sizes)
+        assert all((d.direction == "ALERT") == (d.contribution > 0) for d in r.drivers)
+    scores = {r.request_id: r.probability for r in scoring.batch_score(spark, base).collect()}
+    assert {r.request_id: r.probability for r in rows} == scores
 
 
 def test_path_attributions_add_up(spark, tmp_path):
@@ -100,17 +130,17 @@ def test_path_attributions_add_up(spark, tmp_path):
     assert np.allclose(sums.loc[logit.index] + at.bias(trees), logit, rtol=1e-6, atol=1e-9)
 
 
-def test_top_drivers_order_and_sign():
-    from flowrank.operators import attribution as at
+def test_strongest_drivers_order_and_sign(spark):
+    from flowrank.operators import rules as ru
 
     # Made-up contributions with ties in magnitude that only the feature name breaks.
     names = ["d", "b", "a", "c", "e", "f"]
     rng = np.random.default_rng(3)
     c = rng.choice([-2.0, -1.0, 0.0, 1.0, 2.0, 0.5], size=(200, len(names)))
-    got = at.top_drivers(c, names, 5)
-    for row, drivers in zip(c, got):
+    df = spark.createDataFrame([(row.tolist(),) for row in c], "contributions array<double>")
+    for row, drivers in df.select("contributions", ru.strongest_drivers(names).alias("d")).collect():
         want = sorted(zip(names, row), key=lambda t: (-abs(t[1]), t[0]))[:5]
-        assert [(d["feature"], d["contribution"]) for d in drivers] == [(n, float(v)) for n, v in want]
+        assert [(d["feature"], d["contribution"]) for d in drivers] == want
         assert all((d["direction"] == "ALERT") == (d["contribution"] > 0) for d in drivers)
 
 

@@ -83,8 +83,3 @@ def test_registered_model_scores_as_its_rules_add_up(spark, tables):
     with pytest.raises(ValueError):
         registry.backfill_scores(spark, tables, run)
 
-
-def test_scores_use_the_registered_grids():
-    run = {"p_grid": [0.0, 1.0], "vol_grid": [1.0, 2.0], "decile_edges": None}
-    bundle = {"threshold": 0.5, "p_grid": [9.0], "vol_grid": [9.0], "decile_edges": [3.0]}
-    assert scoring.served_bundle(bundle, run) == {**bundle, "p_grid": [0.0, 1.0], "vol_grid": [1.0, 2.0]}

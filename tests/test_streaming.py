@@ -80,25 +80,23 @@ def test_audit_sample_is_normal_only_and_near_rate(spark, tables):
 
 def test_score_ingest_matches_batch_across_restarts(spark, tmp_path):
     from conftest import data_root
-    from flowrank.plans import model, scoring
+    from flowrank.plans import scoring
 
     tables = os.path.join(data_root(), "sf0.01")
-    bundle = str(tmp_path / "bundle")
-    model.train(spark, tables, bundle)
     feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
-    spark.read.parquet(os.path.join(tables, "model_runs.parquet")).write.parquet(
-        os.path.join(feed, "model_runs.parquet"))
+    for name in ("model_runs", "model_rules"):
+        spark.read.parquet(os.path.join(tables, f"{name}.parquet")).write.parquet(os.path.join(feed, f"{name}.parquet"))
     requests = spark.read.parquet(os.path.join(tables, "score_requests.parquet"))
     cut = requests.approxQuantile("request_id", [0.5], 0.0)[0]
     for part in (F.col("request_id") < cut, F.col("request_id") >= cut):
         requests.filter(part).coalesce(1).write.mode("append").parquet(
             os.path.join(feed, "score_requests.parquet"))
-        streaming.run_score_ingest(spark, feed, out, bundle, max_files=1)
+        streaming.run_score_ingest(spark, feed, out, max_files=1)
     # A restart with no new input changes nothing.
-    streaming.run_score_ingest(spark, feed, out, bundle, max_files=1)
+    streaming.run_score_ingest(spark, feed, out, max_files=1)
     got = streaming.scored_requests(spark, out).toPandas().set_index("request_id")
     assert got.index.is_unique
-    want = scoring.batch_score(spark, tables, bundle_dir=bundle).toPandas().set_index("request_id")
+    want = scoring.batch_score(spark, tables).toPandas().set_index("request_id")
     assert set(got.index) == set(want.index)
     joined = got.join(want, rsuffix="_batch")
     assert (joined.probability == joined.probability_batch).all()
