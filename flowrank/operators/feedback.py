@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowrank.functions.expr import strip_ws
+from flowrank.functions.expr import is_benign, strip_ws
+from flowrank.operators.ingest import clean_flows
 
 DECISIVE = {"confirmed_attack": 1, "false_positive": 0}
 FN_RATE_MAX, PRECISION_MIN, PR_AUC_MIN, CLASS_RECALL_MIN = 0.05, 0.70, 0.90, 0.50
@@ -46,3 +47,23 @@ def current_labels(decisive: DataFrame) -> DataFrame:
                     strip_ws(F.col("w.attack_class")).alias("attack_class"),
                     F.col("w.analyst").alias("analyst"), F.col("w.decided_at").alias("decided_at"),
                     F.col("w.feedback_id").alias("feedback_id"), "n_decisions")
+
+
+def relabelled_flows(raw: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The clean flow table with the analysts' labels in place of the exported ones.
+
+    A clean row stands for all flows with its content. The latest decision on any of them (ties by
+    larger feedback_id) labels it, so a decision on a copy that the cleaning drops counts as well. An
+    attack without a class from the analyst keeps its own, unless that is benign. Adds label_source:
+    'analyst' or 'exported'; and exported_label, the label before.
+    """
+    decided = decisions.select("flow_id", F.struct("decided_at", "feedback_id", "label", "attack_class").alias("decision"))
+    clean = clean_flows(raw.join(decided, "flow_id", "left"), largest=("decision",))
+    by_analyst = F.col("decision").isNotNull()
+    own = F.when(~F.coalesce(is_benign("attack_class"), F.lit(False)), F.col("attack_class"))
+    attack_class = F.when(F.col("decision.label") == 0, "Benign").otherwise(F.coalesce("decision.attack_class", own))
+    return clean.withColumns({
+        "exported_label": F.col("y_is_attack"),
+        "y_is_attack": F.coalesce("decision.label", "y_is_attack"),
+        "attack_class": F.when(by_analyst, attack_class).otherwise(F.col("attack_class")),
+        "label_source": F.when(by_analyst, "analyst").otherwise("exported")}).drop("decision")

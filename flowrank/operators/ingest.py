@@ -21,10 +21,10 @@ REQUIRED_MEASUREMENTS = REQUIRED_COLUMNS[2:]
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
 
-def finite_natives(raw: DataFrame, natives=NATIVE_COLUMNS) -> DataFrame:
-    """Natives as DOUBLE; rows with a null, NaN or infinite native removed."""
+def finite_natives(raw: DataFrame, natives=NATIVE_COLUMNS, also: tuple[str, ...] = ()) -> DataFrame:
+    """Natives as DOUBLE, and the columns ``also``; rows with a null, NaN or infinite native removed."""
     cols = [F.col(c).cast("double").alias(c) for c in natives]
-    df = raw.select("flow_id", *cols, "Label", "Attack")
+    df = raw.select("flow_id", *cols, "Label", "Attack", *also)
     cond = None
     for c in natives:
         ok = is_finite(c)
@@ -32,18 +32,20 @@ def finite_natives(raw: DataFrame, natives=NATIVE_COLUMNS) -> DataFrame:
     return df.filter(cond)
 
 
-def clean_flows(raw: DataFrame, natives=NATIVE_COLUMNS) -> DataFrame:
+def clean_flows(raw: DataFrame, natives=NATIVE_COLUMNS, largest: tuple[str, ...] = ()) -> DataFrame:
     """The clean flow table: one row per distinct (natives, Label, Attack).
 
     Keeps the smallest flow_id of each group; adds y_is_attack (Label read as a nonzero
-    number) and attack_class (U+FFFD → '-', trimmed, case kept).
+    number) and attack_class (U+FFFD → '-', trimmed, case kept). Of the columns ``largest``, each
+    group keeps its largest value.
     """
-    fin = finite_natives(raw, natives)
-    grouped = fin.groupBy(*natives, "Label", "Attack").agg(F.min("flow_id").alias("flow_id"))
+    fin = finite_natives(raw, natives, largest)
+    grouped = fin.groupBy(*natives, "Label", "Attack").agg(
+        F.min("flow_id").alias("flow_id"), *[F.max(c).alias(c) for c in largest])
     return grouped.select(
         "flow_id", *natives,
         label_flag("Label").alias("y_is_attack"),
-        clean_class("Attack").alias("attack_class"))
+        clean_class("Attack").alias("attack_class"), *largest)
 
 
 def dedupe_stats(raw: DataFrame, natives=NATIVE_COLUMNS) -> DataFrame:

@@ -26,10 +26,10 @@ from flowrank.session import work_dir
 from flowrank.sources.tables import MODEL_FEATURES, VOLUME_FEATURE
 
 
-def training_table(spark: SparkSession, base: str, folder: str, seed: int = 42,
+def training_table(clean: DataFrame, folder: str, seed: int = 42,
                    features=MODEL_FEATURES) -> tuple[DataFrame, float]:
-    """Write the model frame (split, features, weight, volume) and return it read back."""
-    clean = clean_flows(spark, base)
+    """Write the model frame (split, features, weight, volume) of clean flows and return it read back."""
+    spark = clean.sparkSession
     split = ig.stratified_split(clean, seed=seed)
     spw = ig.class_weight(split).collect()[0]["scale_pos_weight"]
     frame = md.model_frame(clean, split, list(features), spw).join(
@@ -40,9 +40,14 @@ def training_table(spark: SparkSession, base: str, folder: str, seed: int = 42,
 
 def train(spark: SparkSession, base: str, folder: str, seed: int = 42, features=MODEL_FEATURES,
           floor: float = 0.70) -> dict:
+    """Train on the clean flows of the tables (see ``train_on``)."""
+    return train_on(clean_flows(spark, base), folder, seed, features, floor)
+
+
+def train_on(clean: DataFrame, folder: str, seed: int = 42, features=MODEL_FEATURES, floor: float = 0.70) -> dict:
     """Fit, score the test split, fit threshold and grids, and save the bundle in ``folder``."""
-    features = list(features)
-    frame, spw = training_table(spark, base, folder, seed, features)
+    spark, features = clean.sparkSession, list(features)
+    frame, spw = training_table(clean, folder, seed, features)
     model = md.fit(frame.filter(F.col("split") == "train"), features, seed)
     test = md.score(model, frame.filter(F.col("split") == "test"), features)
     test.select("flow_id", "y_is_attack", "probability", "vol").write.mode("overwrite").parquet(
@@ -163,8 +168,8 @@ def feature_selection(spark: SparkSession, base: str, seed: int = 42) -> DataFra
     from flowrank.sources.tables import NATIVE_COLUMNS
 
     folder = work_dir(spark, "feature-selection")
-    frame, _ = training_table(spark, base, folder, seed, NATIVE_COLUMNS)
     clean = clean_flows(spark, base)
+    frame, _ = training_table(clean, folder, seed, NATIVE_COLUMNS)
     screen = {r["feature"]: r.asDict() for r in pf.screen_profile(clean, NATIVE_COLUMNS).collect()}
     role = {f: sl.NOISE for f, s in screen.items() if s["near_constant"]}
     role.update({f: sl.LEAK for f, s in screen.items() if s["leak_suspect"] and f not in role})

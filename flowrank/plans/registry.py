@@ -128,10 +128,15 @@ def review(labelled: DataFrame, models: list[StoredModel]) -> DataFrame:
     return spark.createDataFrame(rows, REVIEW_COLUMNS)
 
 
+def current_decisions(spark: SparkSession, base: str) -> DataFrame:
+    """The analysts' current decision on each known flow."""
+    decisive, _ = fb.decisive_feedback(read_table(spark, base, "label_feedback"), netflows(spark, base, ["flow_id"]))
+    return fb.current_labels(decisive)
+
+
 def confirmed_flows(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
     """Flows that analysts have decided on: flow_id, ``columns`` and the current label."""
-    decisive, _ = fb.decisive_feedback(read_table(spark, base, "label_feedback"), netflows(spark, base, ["flow_id"]))
-    labels = fb.current_labels(decisive).select("flow_id", "label")
+    labels = current_decisions(spark, base).select("flow_id", "label")
     return unique_flows(spark, base, ["flow_id", *columns]).join(labels, "flow_id")
 
 
