@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from flowrank.llm.storage import stored, without_ids
+from flowrank.llm.storage import ROW_KEY, stored, with_row_keys, without_rows
 from flowrank.llm.tokens import ALPHANUMERIC, find_words, run_hashes, slices
 from flowrank.sources.tables import read_table
 
@@ -79,7 +79,7 @@ def _windows(items: DataFrame, length: int) -> DataFrame:
                     "passage": np.repeat(runs, size).view(np.int64),
                     "term": hashes[np.repeat(at, size) + place].view(np.int64),
                     "place": pa.array(place, pa.int32())})
-    return (items.where("item_id is not null").select(F.col("item_id").cast("string"), "text").mapInArrow(
+    return (items.select(F.col("item_id").cast("string"), "text").mapInArrow(
         run, "item_id string, start int, length int, passage long, term long, place int"))
 
 
@@ -133,7 +133,7 @@ def passage_matches(index: DataFrame, items: DataFrame, length: int = WINDOW, sl
     Returns block and row (the document's number in the block), item_id, start (of the window in
     the item), length and position (of the window in the document). With ``slack`` each further
     term may stand up to that many words off its place: a proximity match. An item without words
-    has no windows, and one without an id is left out.
+    has no windows; one without an id has matches with a null item_id.
     """
     windows = stored(_windows(items, length), "passage-windows")
     counts = (index.select(F.inline(F.arrays_zip("terms", "counts"))).withColumnRenamed("terms", "term")
@@ -177,7 +177,8 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = WINDOW) -> Da
     A word is hit when it lies in an occurrence of a passage of ``length`` words of an item; an
     item of fewer words is one passage. Words are runs of ASCII letters, digits and non-ASCII
     characters, ASCII case ignored. A null or empty text has no words and no hits. Repeated
-    rows and rows sharing an id are each judged by their own text.
+    rows and rows sharing an id are each judged by their own text. Words of items without an id are
+    hit like any others; only the list of items can't name them.
     """
     index = positional_index(docs)
     end = F.col("position") + F.col("length")
@@ -194,8 +195,10 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = WINDOW) -> Da
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, length: int = WINDOW) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    return without_ids(docs, contamination(docs, items, length).where("n_hit > 0"))
+    """The rows whose text holds no benchmark passage, with all their columns."""
+    keyed = with_row_keys(docs)
+    found = contamination(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), items, length)
+    return without_rows(keyed, found.where("n_hit > 0").select("doc_id"))
 
 
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from flowrank.llm.components import connected_components
 from flowrank.llm.mixing import word_count
-from flowrank.llm.storage import stored, without_ids
+from flowrank.llm.storage import ROW_KEY, stored, with_row_keys, without_rows
 from flowrank.llm.tokens import find_words, mix, run_hashes, slices
 from flowrank.sources.tables import read_table
 
@@ -154,6 +154,11 @@ def _set_name(shingles: np.ndarray) -> bytes:
     return b"".join(int(mix(shingles ^ np.uint64(s)).sum(dtype=np.uint64)).to_bytes(8, "big") for s in (1, 2))
 
 
+def _short_name(shingles: np.ndarray) -> int:
+    """The first 64 bits of a set's name, as a signed number."""
+    return int(mix(shingles ^ np.uint64(1)).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0
+
+
 def _batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     for batch in slices(batches):
         yield batch.column("doc_id"), shingle_sets(batch.column("text"), length)
@@ -164,8 +169,9 @@ def _sized(docs: DataFrame, sim: Similarity) -> DataFrame:
         for ids, sets in _batches(batches, sim.shingle):
             yield pa.RecordBatch.from_pydict({
                 "doc_id": ids, "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "set_name": pa.array([_set_name(s) if len(s) else None for s in sets], pa.binary())})
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_name binary")
+                "set_name": pa.array([_set_name(s) if len(s) else None for s in sets], pa.binary()),
+                "holder": pa.array([_short_name(s) for s in sets], pa.int64())})
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_name binary, holder long")
 
 
 def _heavy_size(docs: DataFrame, sim: Similarity) -> int:
@@ -338,31 +344,27 @@ def _clusters(docs: DataFrame, heads: DataFrame, sim: Similarity, heavy: int) ->
         F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
 
 
-def _in_blocks(nodes: DataFrame, part_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """Write the nodes, and for every cluster its shingles and the blocks that they need."""
-    nodes = stored(nodes, "jaccard-clusters")
-    return nodes, stored(nodes.groupBy("cluster").agg(
-        F.ceil(F.sum("n") / part_shingles).cast("int").alias("blocks"), F.sum("n").alias("weight")), "jaccard-blocks")
-
-
-def _unlinked(texts: DataFrame, sim: Similarity) -> DataFrame:
-    """The ids of texts too much of which occurs in no other of them to be linked with any.
+def _linkable(docs: DataFrame, sized: DataFrame, sim: Similarity) -> DataFrame:
+    """The names of the sets that may be linked with another, by how much of them occurs elsewhere.
 
-    Linked sets share at least ``percent`` of either, so a set with more shingles of its own
-    than the rest has no link. An id with several texts is never among them.
+    Linked sets share at least ``percent`` of either, so a set with more shingles of its own than the
+    rest has no link. Counting them among the shingles of one range of hash values, about twice that
+    rest, is enough to tell most texts that stand alone.
     """
+    end = np.uint64(min((1 << 64) - 1, (1 << 64) * 2 * (100 - sim.percent) // 100))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _batches(batches, sim.shingle):
-            n = np.array([len(s) for s in sets], dtype=np.int64)
-            room = np.array([k - sim.least_overlap(int(k)) for k in n], dtype=np.int64)
+        for _, sets in _batches(batches, sim.shingle):
+            some = [s[:np.searchsorted(s, end)] for s in sets]
+            name = np.array([_short_name(s) for s in sets], dtype=np.int64)
             yield pa.RecordBatch.from_pydict({
-                "shingle": np.concatenate(sets).view(np.int64), "doc_id": ids.take(pa.array(np.repeat(np.arange(len(n)), n))),
-                "room": np.repeat(room, n)})
-    own = (texts.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long, room long").groupBy("shingle")
-           .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("room").alias("room")).where("n = 1"))
-    single = texts.groupBy("doc_id").count().where("count = 1")
-    return (own.groupBy("doc_id").agg(F.count("*").alias("own"), F.min("room").alias("room"))
-            .where("own > room").join(single, "doc_id", "left_semi").select("doc_id"))
+                "shingle": np.concatenate(some).view(np.int64), "holder": np.repeat(name, [len(s) for s in some])})
+    own = (docs.select("doc_id", "text").mapInArrow(run, "shingle long, holder long").groupBy("shingle")
+           .agg(F.min("holder").alias("holder"), F.max("holder").alias("last")).where("holder = last")
+           .groupBy("holder").agg(F.count("*").alias("own")))
+    room = F.col("n_shingles") - F.ceil(F.col("n_shingles") * sim.percent / 100)
+    sets = sized.where("set_name is not null").groupBy("set_name", "holder").agg(F.first("n_shingles").alias("n_shingles"))
+    return sets.join(own, "holder", "left").where(F.coalesce("own", F.lit(0)) <= room).select("set_name")
 
 
 def similar_documents(docs: DataFrame, sim: Similarity = Similarity(),
@@ -382,17 +384,13 @@ def similar_documents(docs: DataFrame, sim: Similarity = Similarity(),
     copies = stored(sized.join(heads, "set_name", "left")
                     .select("doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("head")), "jaccard-copies")
     of = copies.select("doc_id", "head").where("doc_id is not null").groupBy("doc_id").agg(F.min("head").alias("head"))
-    heavy = _heavy_size(docs, sim)
+    # Of each set that may have links, one text takes part in the search.
+    alive = heads.join(stored(_linkable(docs, sized, sim), "jaccard-linkable"), "set_name", "left_semi")
+    texts = stored(docs.join(alive.select(F.col("head").alias("doc_id")), "doc_id", "left_semi"), "jaccard-alive")
     sizes = copies.where("doc_id = head").groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
-    nodes = _clusters(docs, of, sim, heavy).join(sizes, "doc_id")
-    nodes, blocks = _in_blocks(nodes, part_shingles)
-    if not blocks.where("blocks > 1").isEmpty():
-        # Passages that many documents share chain unlike documents into huge groups.
-        huge = nodes.join(blocks.where("blocks > 1"), "cluster", "left_semi")
-        texts = stored(docs.join(huge, "doc_id", "left_semi"), "jaccard-chained")
-        texts = stored(without_ids(texts, _unlinked(texts, sim)), "jaccard-unchained")
-        again = _clusters(texts, of, sim, heavy).join(sizes, "doc_id")
-        nodes, blocks = _in_blocks(nodes.join(huge, "doc_id", "left_anti").unionByName(again), part_shingles)
+    nodes = stored(_clusters(texts, of, sim, _heavy_size(texts, sim)).join(sizes, "doc_id"), "jaccard-clusters")
+    blocks = stored(nodes.groupBy("cluster").agg(
+        F.ceil(F.sum("n") / part_shingles).cast("int").alias("blocks"), F.sum("n").alias("weight")), "jaccard-blocks")
     total, most = blocks.agg(F.sum("weight"), F.max("blocks")).first()
     bundles = int((total or 0) // (part_shingles // 4)) + 1
     nodes = (nodes.join(blocks, "cluster")
@@ -400,7 +398,7 @@ def similar_documents(docs: DataFrame, sim: Similarity = Similarity(),
              .withColumn("part", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bundles)))
                          .otherwise(F.xxhash64("cluster", "block"))))
     nodes = stored(nodes.select("doc_id", "cluster", "blocks", "block", "part"), "jaccard-nodes")
-    texts = stored(docs.join(nodes, "doc_id").select("doc_id", "text", "part"), "jaccard-texts")
+    texts = stored(texts.join(nodes, "doc_id").select("doc_id", "text", "part"), "jaccard-texts")
     roots = stored(_edges_within(texts, sim), "jaccard-roots")
     if (most or 0) > 1:
         roots = stored(_join_huge(texts.select("doc_id", "text"), roots,
@@ -414,9 +412,12 @@ def similar_documents(docs: DataFrame, sim: Similarity = Similarity(),
 def one_per_group(docs: DataFrame, sim: Similarity = Similarity()) -> DataFrame:
     """The documents without near-copies: of every component, the row with the smallest id stays.
 
-    All columns stay as they are. Documents without words are no copies of each other.
+    All columns stay as they are. Documents without words are no copies of each other. If some rows
+    have no id or share one, each row counts as a document, and the first one read stays.
     """
-    return without_ids(docs, similar_documents(docs, sim).where("component_id < doc_id"))
+    keyed = with_row_keys(docs)
+    found = similar_documents(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), sim)
+    return without_rows(keyed, found.where("component_id < doc_id").select("doc_id"))
 
 
 def shingle_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -109,13 +109,13 @@ def _pack(ids: list, docs: list[np.ndarray], capacity: int, end: int) -> Iterato
     lengths = np.array([min(capacity, len(docs[i]) - s) for i, s in pieces], dtype=np.int64)
     row = best_fit(lengths, capacity)
     order = np.argsort(row, kind="stable")
-    dtype = np.dtype("<u2") if end < 1 << 16 else np.dtype("<u4")
+    dtype, places = (np.dtype("<u2") if n <= 1 << 16 else np.dtype("<u4") for n in (end + 1, capacity))
     out: list[tuple] = []
     for members in np.split(order, np.flatnonzero(np.diff(row[order])) + 1):
         ends = np.concatenate(([0], np.cumsum(lengths[members])))
         tokens = np.full(capacity, end, dtype=dtype)
         tokens[:ends[-1]] = np.concatenate([docs[pieces[m][0]][pieces[m][1]:pieces[m][1] + lengths[m]] for m in members])
-        resets = np.concatenate([np.arange(n) for n in (*lengths[members], capacity - ends[-1])]).astype(dtype)
+        resets = np.concatenate([np.arange(n) for n in (*lengths[members], capacity - ends[-1])]).astype(places)
         out.append((int(ends[-1]), tokens.tobytes(), resets.tobytes(), ends.tolist(),
                     [ids[pieces[m][0]] for m in members], [pieces[m][1] for m in members]))
     types = [pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int32())]
@@ -129,7 +129,8 @@ def packed_rows(docs: DataFrame, rank_file: str, row_tokens: int = ROW_TOKENS) -
     """Pack all documents into rows of ``row_tokens`` ids.
 
     Returns per row: n_tokens in use; token_ids and position_ids, little-endian unsigned
-    integers of 2 bytes (4 for vocabularies above 65,535 ids), padded with the end id;
+    integers of 2 bytes, padded with the end id (ids have 4 bytes in vocabularies of more than
+    65,536, and positions in rows of more than that);
     segment_ends, the cumulative segment lengths from 0; doc_ids, and doc_starts, the place of
     a segment in its document. Every document ends with the end id, so an empty or null text is
     that id alone. A repeated row is packed as often as it occurs.

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowrank.llm.storage import without_ids
 from flowrank.llm.tokens import find_words, per_text, run_hashes, slices
 from flowrank.sources.tables import read_table
 
@@ -58,6 +57,7 @@ def _line_counts(text: str | None) -> tuple[int, int]:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Measurements of the column ``text`` beside the other column."""
     for batch in slices(batches):
         texts = batch.column("text")
         words = find_words(texts)
@@ -76,7 +76,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols = np.concatenate(([0], np.cumsum(_SYMBOL[words.data])))[words.text_start]
         lines = np.array([_line_counts(t) for t in texts.to_pylist()], dtype=np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"),
+            batch.schema.names[0]: batch.column(0),
             "n_words": words.counts().astype(np.int64),
             "word_chars": per_text(words, points[words.end] - points[words.start]),
             "n_symbols": np.diff(symbols).astype(np.int64),
@@ -86,18 +86,23 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
+def _judged(rows: DataFrame) -> DataFrame:
+    """Measurements and failure bits of ``text`` beside the one column before it."""
+    kept = rows.schema[0]
+    measures = ", ".join(f"{m} long" for m in MEASURES)
+    measured = rows.mapInArrow(_measure, f"{kept.name} {kept.dataType.simpleString()}, {measures}")
+    bits = sum((F.when(rule(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+                for i, rule in enumerate(RULES.values())), F.lit(0).cast("long"))
+    return measured.withColumn("failed", bits)
+
+
 def rule_ledger(docs: DataFrame) -> DataFrame:
     """One row per document: its measurements and ``failed``, one bit per failed rule.
 
     Reads ``doc_id`` and ``text``. A null or blank text has no words and fails ``too_short``.
     Repeated rows stay repeated. Nothing is shuffled.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, " + ", ".join(f"{m} long" for m in MEASURES)
-    measured = docs.select("doc_id", "text").mapInArrow(_measure, schema)
-    bits = sum((F.when(rule(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-                for i, rule in enumerate(RULES.values())), F.lit(0).cast("long"))
-    return measured.withColumn("failed", bits)
+    return _judged(docs.select("doc_id", "text"))
 
 
 def passes(policy: Policy) -> Column:
@@ -126,11 +131,13 @@ def ablation(ledger: DataFrame, policy: Policy) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The documents that pass a policy, with all their columns.
+    """The rows that pass a policy, with all their columns.
 
-    ``doc_id`` is taken as the key; a document row repeated under one id is judged as one.
+    Rows pass through the measurements whole, each judged by its own text, so nothing is shuffled and
+    no key is needed.
     """
-    return without_ids(docs, rule_ledger(docs).where(~passes(policy)))
+    judged = _judged(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text"))
+    return judged.where(passes(policy)).select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowrank.session import work_dir
 
@@ -15,7 +16,29 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not among ``ids``, with all columns in place."""
-    gone = ids.select(ids["doc_id"].alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+#: A column that numbers the rows of a table, each with a number of its own.
+ROW_KEY = "row_key_"
+#: Keys that are small enough to be sent to all executors at once: 16 MB of them.
+BROADCAST_KEYS = 2_000_000
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``ROW_KEY``: doc_id where it is a key, else a number given to each row.
+
+    Rows without an id, or that share one, can so be told apart. Numbered rows are written once.
+    """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn(ROW_KEY, F.col("doc_id").cast("long"))
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "row-keys")
+
+
+def without_rows(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose ``ROW_KEY`` is not among ``keys`` (one column), without that column.
+
+    Few keys are sent to where the rows are; only many make the rows move.
+    """
+    gone = stored(keys.toDF("gone_key_").distinct(), "gone-keys")
+    if gone.count() <= BROADCAST_KEYS:
+        gone = F.broadcast(gone)
+    return keyed.join(gone, keyed[ROW_KEY] == gone["gone_key_"], "left_anti").drop(ROW_KEY)

@@ -266,3 +266,29 @@ def test_empty_tables_give_empty_results(spark):
     assert quality_rules.keep_good(docs).count() == 0
     assert packing.packed_rows(docs, packing.default_rank_file()).count() == 0
     assert license_scan.find_licenses(docs).count() == 0
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_each(spark):
+    rng = random.Random(12)
+    leak, clean, bad = sentence(rng, 40), sentence(rng, 60), "too short"
+    rows = [(None, leak), (None, clean), (None, bad), (7, clean + " end"), (7, leak + " x"), (7, bad), (8, sentence(rng, 50))]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, row string")
+    good = quality_rules.keep_good(docs)
+    assert sorted(r.text for r in good.collect()) == sorted(t for _, t in rows if t != bad)
+    single = jaccard_join.one_per_group(good)
+    assert single.columns == docs.columns
+    assert sorted(r.text[:80] for r in single.collect()) == sorted(t[:80] for t in (leak, clean, rows[-1][1]))
+    items = spark.createDataFrame([(None, " ".join(leak.split()[5:20]))], "item_id long, text string")
+    assert sorted(r.text for r in decontamination.without_benchmark(docs, items).collect()) == sorted(
+        t for _, t in rows if leak not in t)
+    (found,) = {(r.n_hit, len(r.items)) for r in decontamination.contamination(docs, items).collect() if r.n_hit}
+    assert found == (15, 0)
+    assert jaccard_join.one_per_group(spark.createDataFrame([(3, leak)] * 3, "doc_id long, text string")).count() == 1
+
+
+def test_positions_of_rows_beyond_two_bytes():
+    tokens = np.arange(70_000) % 500
+    (batch,) = packing._pack([1], [tokens], 80_000, 499)
+    positions = np.frombuffer(batch.column("position_ids")[0].as_py(), "<u4")
+    assert np.array_equal(positions, np.concatenate([np.arange(70_000), np.arange(10_000)]))
+    assert np.array_equal(np.frombuffer(batch.column("token_ids")[0].as_py(), "<u2")[:70_000], tokens)
