@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from flowrank.llm.components import connected_components
 from flowrank.llm.mixing import word_count
-from flowrank.llm.storage import ROW_KEY, stored, with_row_keys, without_rows
+from flowrank.llm.storage import ROW_KEY, stored, to_all, with_row_keys, without_rows
 from flowrank.llm.tokens import find_words, mix, run_hashes, slices
 from flowrank.sources.tables import read_table
 
@@ -386,7 +386,7 @@ def similar_documents(docs: DataFrame, sim: Similarity = Similarity(),
     of = copies.select("doc_id", "head").where("doc_id is not null").groupBy("doc_id").agg(F.min("head").alias("head"))
     # Of each set that may have links, one text takes part in the search.
     alive = heads.join(stored(_linkable(docs, sized, sim), "jaccard-linkable"), "set_name", "left_semi")
-    texts = stored(docs.join(alive.select(F.col("head").alias("doc_id")), "doc_id", "left_semi"), "jaccard-alive")
+    texts = stored(docs.join(to_all(alive.select(F.col("head").alias("doc_id"))), "doc_id", "left_semi"), "jaccard-alive")
     sizes = copies.where("doc_id = head").groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
     nodes = stored(_clusters(texts, of, sim, _heavy_size(texts, sim)).join(sizes, "doc_id"), "jaccard-clusters")
     blocks = stored(nodes.groupBy("cluster").agg(
@@ -397,7 +397,7 @@ def similar_documents(docs: DataFrame, sim: Similarity = Similarity(),
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
              .withColumn("part", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bundles)))
                          .otherwise(F.xxhash64("cluster", "block"))))
-    nodes = stored(nodes.select("doc_id", "cluster", "blocks", "block", "part"), "jaccard-nodes")
+    nodes = to_all(nodes.select("doc_id", "cluster", "blocks", "block", "part"))
     texts = stored(texts.join(nodes, "doc_id").select("doc_id", "text", "part"), "jaccard-texts")
     roots = stored(_edges_within(texts, sim), "jaccard-roots")
     if (most or 0) > 1:

@@ -18,7 +18,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 #: A column that numbers the rows of a table, each with a number of its own.
 ROW_KEY = "row_key_"
-#: Keys that are small enough to be sent to all executors at once: 16 MB of them.
+#: Rows of a few ids each that are still sent to all executors at once.
 BROADCAST_KEYS = 2_000_000
 
 
@@ -33,12 +33,13 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "row-keys")
 
 
-def without_rows(keyed: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``keyed`` whose ``ROW_KEY`` is not among ``keys`` (one column), without that column.
+def to_all(keys: DataFrame) -> DataFrame:
+    """Rows of ids to join with, written once; few are marked to be sent to where the other rows are."""
+    keys = stored(keys, "keys")
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
-    Few keys are sent to where the rows are; only many make the rows move.
-    """
-    gone = stored(keys.toDF("gone_key_").distinct(), "gone-keys")
-    if gone.count() <= BROADCAST_KEYS:
-        gone = F.broadcast(gone)
+
+def without_rows(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose ``ROW_KEY`` is not among ``keys`` (one column), without that column."""
+    gone = to_all(keys.toDF("gone_key_").distinct())
     return keyed.join(gone, keyed[ROW_KEY] == gone["gone_key_"], "left_anti").drop(ROW_KEY)

@@ -25,16 +25,43 @@ def test_toxic_texts_of_unseen_documents_score_higher(spark):
         return " ".join(w)
     rows = [(i, text(i % 2), i % 2) for i in range(600)]
     table = spark.createDataFrame(rows + [(900, None, 1), (901, "x", None)], "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(table.where("doc_id < 400 or doc_id >= 900"))
+    seen = table.where("doc_id < 400 or doc_id >= 900")
+    model = toxicity.fit_toxicity(seen.select("doc_id", "text"), seen.select("doc_id", "toxic"))
+    for word in insults:
+        assert word.encode() in model.toxic and word.encode() not in model.ordinary
     got = {r.doc_id: r.score for r in toxicity.toxicity_scores(table, model).collect()}
     held = [(got[i], y) for i, _, y in rows[400:]]
     right = sum((s >= toxicity.CUT_SCORE) == bool(y) for s, y in held) / len(held)
     assert right > 0.9 and all(0 <= s <= 1 for s in got.values())
 
 
+def test_copies_of_a_text_tell_nothing():
+    rng = random.Random(9)
+    copied = sentence(rng, 50)
+    toxic = [sentence(rng, 30) + " blorgface " + sentence(rng, 30) for _ in range(60)] + [f"{copied} {i}" for i in range(60)]
+    ordinary = [sentence(rng, 60) for _ in range(120)]
+    places = toxicity.word_places(toxic), toxicity.word_places(ordinary)
+    assert toxicity.telling_words(*places) == [b"blorgface"]  # a made-up insult
+
+
+def test_blank_and_very_long_texts_are_scored(spark):
+    rng = random.Random(10)
+    rows = [(i, " blorgface ".join(sentence(rng, 10) for _ in range(4)) if i % 2 else sentence(rng, 40), i % 2)
+            for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    got = toxicity.toxicity_scores(documents(spark, odd_texts() * 2), model).collect()
+    assert len(got) == 2 * len(odd_texts()) and all(0 <= r.score < toxicity.CUT_SCORE for r in got)
+    assert toxicity.toxicity_scores(documents(spark, ["x"]).where("doc_id < 0"), model).count() == 0
+    # Where nothing tells the classes apart, no text is called toxic.
+    same = table.withColumn("text", F.lit(rows[0][1]))
+    model = toxicity.fit_toxicity(same.select("doc_id", "text"), same.select("doc_id", "toxic"))
+    assert max(r.score for r in toxicity.toxicity_scores(same, model).collect()) < toxicity.CUT_SCORE
+
+
 def test_without_labels_every_score_is_zero(spark):
     docs = documents(spark, odd_texts()[:4])
-    assert toxicity.fit_toxicity(docs.withColumn("toxic", F.lit(0))) is None
+    assert toxicity.fit_toxicity(docs, docs.select("doc_id", F.lit(0).alias("toxic"))) is None
     assert {r.score for r in toxicity.toxicity_scores(docs, None).collect()} == {0.0}
 
 
