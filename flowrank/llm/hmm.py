@@ -8,7 +8,9 @@ likelihood is then the scaled forward recursion over its classes times its words
 their classes.
 
 Texts are kept between the rounds as chunks: the words of many documents as numbers into a
-list of the chunk's distinct words. Counts are looked up once per distinct word of a chunk.
+list of the chunk's distinct words. To count words over all chunks, each chunk sends its list, cut
+by ranges of the words' hashes, to one task per range, which adds the counts up and answers every
+chunk in the order of its list. Nothing is ever written or moved per word.
 """
 
 from __future__ import annotations
@@ -39,8 +41,19 @@ ADD = 0.1              # pseudo-count of every word and class
 #: The token that ends every text.
 END = np.int64(0x656E64)
 
+RANGE_WORDS = 4_000_000  # entries of chunks' word lists that one task adds up
+
 CHUNK_SCHEMA = ("doc_ids array<long>, held array<boolean>, lengths array<int>, tokens binary, "
-                "terms array<long>, endings binary")
+                "terms array<long>, endings binary, n_train long")
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """Small numbers by byte planes, of which the upper ones, all alike, take next to no space."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,32 +72,70 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return terms, endings, lengths
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """How often every word occurs in the training texts: term, ending, n."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            terms, endings, _ = _tokens(batch.column("text"))
-            terms, first, n = np.unique(terms, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"term": terms, "ending": endings[first], "n": n.astype(np.int64)})
-    return (docs.where("not held").select("text").mapInArrow(run, "term long, ending int, n long")
-            .groupBy("term").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
-
-
 def _chunks(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, CHUNK_BYTES):
             terms, endings, lengths = _tokens(part.column("text"))
             distinct, first, local = np.unique(terms, return_index=True, return_inverse=True)
+            train = ~part.column("held").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_pydict({
                 "doc_ids": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 "held": pa.array([part.column("held").to_pylist()], pa.list_(pa.bool_())),
                 "lengths": pa.array([lengths], pa.list_(pa.int32())),
-                "tokens": [local.astype("<i4").tobytes()], "terms": pa.array([distinct], pa.list_(pa.int64())),
-                "endings": [endings[first].astype("<i4").tobytes()]})
+                "tokens": [_planes(local)], "terms": pa.array([distinct], pa.list_(pa.int64())),
+                "endings": [_planes(endings[first])], "n_train": [int(lengths[train].sum())]})
     chunks = docs.select("doc_id", "text", "held").mapInArrow(run, CHUNK_SCHEMA)
     return stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "hmm-chunks")
 
 
+def _word_counts(chunks: DataFrame) -> tuple[DataFrame, int]:
+    """How often the training texts hold every word of every chunk, and their total of words.
+
+    Written rows of part, chunk and n, the counts in the order of the chunk's words in that part of
+    all hashes. One row per part, without chunk, sums up its distinct words: ``own`` and ``own_n``,
+    those frequent enough for classes of their own; ``words`` and ``distinct``, the counts of the
+    others by ending.
+    """
+    entries, total = chunks.agg(F.sum(F.size("terms")), F.sum("n_train")).first()
+    parts, total = max((entries or 0) // RANGE_WORDS + 1, chunks.sparkSession.sparkContext.defaultParallelism), total or 0
+    edges = np.array([-(1 << 63) + i * (1 << 64) // parts for i in range(1, parts)], dtype=np.int64)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            held = np.repeat(row["held"], row["lengths"])
+            n = np.bincount(row["tokens"][~held], minlength=len(row["terms"]))
+            cuts = [0, *np.searchsorted(row["terms"], edges).tolist(), len(n)]
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array(range(parts), pa.int32()), "chunk": pa.array([row["chunk"].as_py()] * parts, pa.int64()),
+                "terms": [row["terms"][a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
+                "n": [_planes(n[a:b]) for a, b in zip(cuts, cuts[1:])],
+                "endings": [_planes(row["endings"][a:b]) for a, b in zip(cuts, cuts[1:])]})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        lists = [np.frombuffer(t, np.int64) for t in table["terms"].to_pylist()]
+        n, endings = (np.concatenate([_from_planes(v) for v in table[c].to_pylist()]) for c in ("n", "endings"))
+        terms, first, at = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
+        count = np.bincount(at, weights=n, minlength=len(terms)).astype(np.int64)
+        own = (count > total / OWN_CLASSES) | (terms == END)
+        rest = ~own & (count > 0)
+        ending = endings[first][rest]
+        sizes = np.cumsum([len(t) for t in lists])[:-1]
+        none = [None] * len(lists)
+        return pa.table({
+            "part": pa.array([table["part"][0].as_py()] * (len(lists) + 1), pa.int32()),
+            "chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()),
+            "n": pa.array([*[c.astype("<i8").tobytes() for c in np.split(count[at], sizes)], None], pa.binary()),
+            "own": pa.array([*none, terms[own]], pa.list_(pa.int64())),
+            "own_n": pa.array([*none, count[own]], pa.list_(pa.int64())),
+            "words": pa.array([*none, np.bincount(ending, count[rest], ENDINGS)], pa.list_(pa.float64())),
+            "distinct": pa.array([*none, np.bincount(ending, minlength=ENDINGS)], pa.list_(pa.int64()))})
+    sent = chunks.select("chunk", "held", "lengths", "tokens", "terms", "endings").mapInArrow(
+        send, "part int, chunk long, terms binary, n binary, endings binary")
+    return stored(sent.groupBy("part").applyInArrow(
+        add_up, "part int, chunk long, n binary, own array<long>, own_n array<long>, words array<double>, "
+                "distinct array<long>"), "hmm-counts"), total
+
+
 @dataclass
 class HiddenMarkovModel:
     start: np.ndarray      # states
@@ -101,28 +152,38 @@ class HiddenMarkovModel:
         own = self.own[slot] == terms if len(self.own) else np.zeros(len(terms), bool)
         return np.where(own, ENDINGS + slot, endings)
 
-    def expected_counts(self, x: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Forward-backward over sequences of classes (rows of ``x``, padded where not valid)."""
-        n, length = x.shape
-        b = np.where(valid[:, :, None], self.emit[x], 1.0)
-        forward, scale = np.empty((length, n, STATES)), np.empty((length, n, 1))
-        for t in range(length):
-            a = b[:, t] * (self.start if t == 0 else forward[t - 1] @ self.move)
-            scale[t] = a.sum(axis=1, keepdims=True)
-            forward[t] = a / scale[t]
-        backward, moves = np.ones((n, STATES)), np.zeros((STATES, STATES))
-        emitted = np.zeros((len(self.emit), STATES))
-        gamma = np.empty((length, n, STATES))
-        for t in range(length - 1, -1, -1):
-            gamma[t] = forward[t] * backward
+    def expected_counts(self, x: np.ndarray, valid: np.ndarray,
+                        opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Forward-backward over sequences of classes (rows of ``x``, padded where not valid).
+
+        Returns the expected states at the start of texts, which the rows ``opens`` begin with, the
+        moves between states, and the states of each class.
+        """
+        # Longest first, so that the sequences still running at any step are the first ones.
+        lengths = valid.sum(axis=1)
+        order = np.argsort(-lengths, kind="stable")
+        x, opens = np.ascontiguousarray(x[order].T), opens[order]
+        n, steps = len(order), int(lengths.max(initial=0))
+        active = n - np.searchsorted(np.sort(lengths), np.arange(steps), side="right")
+        start, move, emit = (table.astype(np.float32) for table in (self.start, self.move, self.emit))
+        b = emit[x[:steps]]
+        forward, gamma, scale = np.empty_like(b), np.empty_like(b), np.empty((steps, n, 1), np.float32)
+        for t, k in enumerate(active.tolist()):
+            a = b[t, :k] * (start if t == 0 else forward[t - 1, :k] @ move)
+            scale[t, :k] = a.sum(axis=1, keepdims=True)
+            np.divide(a, scale[t, :k], out=forward[t, :k])
+        backward, moves = np.ones((n, STATES), np.float32), np.zeros((STATES, STATES))
+        for t in range(steps - 1, -1, -1):
+            k = active[t]
+            np.multiply(forward[t, :k], backward[:k], out=gamma[t, :k])
             if t:
-                ahead = b[:, t] * backward / scale[t]
-                moves += forward[t - 1][valid[:, t]].T @ ahead[valid[:, t]]
-                backward = np.where(valid[:, t, None], ahead @ self.move.T, 1.0)
-        flat, seen = x.T[valid.T], gamma[valid.T]
-        for k in range(STATES):
-            emitted[:, k] = np.bincount(flat, weights=seen[:, k], minlength=len(self.emit))
-        return gamma[0][valid[:, 0]].sum(axis=0), moves * self.move, emitted
+                ahead = b[t, :k] * backward[:k] / scale[t, :k]
+                moves += forward[t - 1, :k].T @ ahead
+                backward[:k] = ahead @ move.T
+        running = np.arange(n) < active[:, None]
+        flat, seen = x[:steps][running], gamma[running]
+        emitted = np.stack([np.bincount(flat, seen[:, k], len(self.emit)) for k in range(STATES)], axis=1)
+        return gamma[0][opens].sum(axis=0, dtype=np.float64), moves * self.move, emitted
 
     def log10_forward(self, x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """log10 likelihood of each class sequence, all of them run side by side."""
@@ -150,7 +211,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for i in range(batch.num_rows):
             row = {name: batch.column(name)[i] for name in batch.schema.names}
             yield row | {k: row[k].values.to_numpy(zero_copy_only=False) for k in ("held", "lengths", "terms")} | {
-                k: np.frombuffer(row[k].as_py(), "<i4") for k in ("tokens", "endings")}
+                k: _from_planes(row[k].as_py()) for k in ("tokens", "endings")}
 
 
 def _distinct_texts(chunks: DataFrame, model: HiddenMarkovModel) -> list[dict]:
@@ -212,75 +273,84 @@ def _first_guess(chunks: DataFrame, model: HiddenMarkovModel, class_counts: np.n
     model.emit = emit / emit.sum(axis=0)
 
 
-def _baum_welch_round(chunks: DataFrame, model: HiddenMarkovModel) -> None:
-    """One round over all training words; only sums of the bounded tables reach the driver."""
+def _sequences(chunks: DataFrame, model: HiddenMarkovModel) -> DataFrame:
+    """The training texts as classes, so that the rounds neither look words up nor read their names."""
     shared = chunks.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            x = shared.value.classes(row["terms"], row["endings"])[row["tokens"]]
+            yield pa.RecordBatch.from_pydict({
+                "classes": [x[np.repeat(~row["held"], row["lengths"])].astype("<u2").tobytes()],
+                "lengths": [row["lengths"][~row["held"]].astype("<i4").tobytes()]})
+    return stored(chunks.select("held", "lengths", "tokens", "terms", "endings").mapInArrow(
+        run, "classes binary, lengths binary"), "hmm-sequences")
+
+
+def _baum_welch_round(sequences: DataFrame, model: HiddenMarkovModel) -> None:
+    """One round over all training words; only sums of the bounded tables reach the driver."""
+    shared = sequences.sparkSession.sparkContext.broadcast(model)
     size = len(model.emit)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         table = np.zeros((size + STATES + 1, STATES))
-        for row in _rows(batches):
-            x = m.classes(row["terms"], row["endings"])[row["tokens"]]
-            x = x[np.repeat(~row["held"], row["lengths"])]
-            lengths = row["lengths"][~row["held"]]
+        for x, lengths in ((np.frombuffer(r["classes"], "<u2"), np.frombuffer(r["lengths"], "<i4"))
+                           for batch in batches for r in batch.to_pylist()):
             parts = -(-lengths // SEGMENT)
             turn = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
             begin = np.repeat(np.cumsum(lengths) - lengths, parts) + turn * SEGMENT
             left = np.minimum(np.repeat(lengths, parts) - turn * SEGMENT, SEGMENT)
+            # Segments of like length run together.
+            order = np.argsort(-left, kind="stable")
+            begin, left, opens = begin[order], left[order], turn[order] == 0
             for i in range(0, len(begin), 1024):
-                at = begin[i:i + 1024, None] + np.arange(SEGMENT)
-                valid = np.arange(SEGMENT) < left[i:i + 1024, None]
-                start, move, emit = m.expected_counts(x[np.where(valid, at, begin[i:i + 1024, None])], valid)
+                span = np.arange(left[i])
+                valid = span < left[i:i + 1024, None]
+                at = np.where(valid, begin[i:i + 1024, None] + span, begin[i:i + 1024, None])
+                start, move, emit = m.expected_counts(x[at], valid, opens[i:i + 1024])
                 table[:size] += emit
                 table[size:-1] += move
                 table[-1] += start
         at = np.flatnonzero(table.any(axis=1))
         yield pa.RecordBatch.from_pydict({"at": at} | {f"s{k}": table[at, k] for k in range(STATES)})
     columns = [f"s{k}" for k in range(STATES)]
-    sums = (chunks.select(*[c.split()[0] for c in CHUNK_SCHEMA.split(", ")])
-            .mapInArrow(run, "at long, " + ", ".join(f"{c} double" for c in columns))
+    sums = (sequences.mapInArrow(run, "at long, " + ", ".join(f"{c} double" for c in columns))
             .groupBy("at").agg(*[F.sum(c).alias(c) for c in columns])).toPandas()
     table = np.zeros((size + STATES + 1, STATES))
     table[sums["at"].to_numpy(np.int64)] = sums[columns].to_numpy()
     model.fit_tables(table[-1], table[size:-1], table[:size])
 
 
-def fit_hmm(chunks: DataFrame, counts: DataFrame) -> HiddenMarkovModel:
-    """Train on all words of the chunks' training texts; ``counts`` are those words' counts."""
-    total, vocabulary = counts.agg(F.sum("n"), F.count("*")).first()
-    total = total or 0
-    frequent = (counts.where((F.col("n") > total / OWN_CLASSES) | (F.col("term") == int(END)))
-                .select("term", "n").toPandas().sort_values("term"))
-    own = frequent["term"].to_numpy(np.int64)
-    words, distinct = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    rest = counts.where((F.col("n") <= total / OWN_CLASSES) & (F.col("term") != int(END)))
-    for ending, n, d in rest.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        words[ending], distinct[ending] = n, d
+def fit_hmm(chunks: DataFrame, counts: DataFrame, total: int) -> HiddenMarkovModel:
+    """Train on all words of the chunks' training texts; see ``_word_counts`` for the other two."""
+    parts = counts.where("chunk is null").select("own", "own_n", "words", "distinct").toArrow()
+    own, own_n = (parts[c].combine_chunks().flatten().to_numpy() for c in ("own", "own_n"))
+    words, distinct = (np.array(parts[c].to_pylist()).reshape(-1, ENDINGS).sum(axis=0) for c in ("words", "distinct"))
+    order = np.argsort(own)
+    own, own_n = own[order], own_n[order]
     size = ENDINGS + len(own)
     move = np.full((STATES, STATES), 0.1 / (STATES - 1))
     np.fill_diagonal(move, 0.9)
-    model = HiddenMarkovModel(np.full(STATES, 1 / STATES), move, np.full((size, STATES), 1 / size),
-                              own, words, distinct, total, vocabulary)
-    _first_guess(chunks, model, np.concatenate([words, frequent["n"].to_numpy(np.float64)]))
+    model = HiddenMarkovModel(np.full(STATES, 1 / STATES), move, np.full((size, STATES), 1 / size), own, words,
+                              distinct, total, int(distinct.sum() + (own_n > 0).sum()))
+    _first_guess(chunks, model, np.concatenate([words, own_n]))
+    sequences = _sequences(chunks, model)
     for _ in range(ROUNDS):
-        _baum_welch_round(chunks, model)
+        _baum_welch_round(sequences, model)
     return model
 
 
 def score_chunks(chunks: DataFrame, counts: DataFrame, model: HiddenMarkovModel) -> DataFrame:
-    """Score every text of the chunks, with its words' counts looked up per chunk."""
-    looked_up = (chunks.select("chunk", F.posexplode("terms").alias("at", "term")).join(counts, "term")
-                 .groupBy("chunk").agg(F.collect_list(F.struct("at", "n")).alias("counts")))
+    """Score every text of the chunks, with the counts of each chunk's words."""
+    answers = (counts.where("chunk is not null").groupBy("chunk")
+               .agg(F.sort_array(F.collect_list(F.struct("part", "n"))).alias("answers")))
     shared = chunks.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for row in _rows(batches):
-            count = np.zeros(len(row["terms"]))
-            if row["counts"].is_valid:
-                found = row["counts"].values
-                count[found.field("at").to_numpy()] = found.field("n").to_numpy()
+            count = np.frombuffer(b"".join(row["answers"].values.field("n").to_pylist()), "<i8")
             classes = m.classes(row["terms"], row["endings"])
             ending = np.minimum(classes, ENDINGS - 1)
             share = np.where(classes >= ENDINGS, 1.0,
@@ -294,7 +364,7 @@ def score_chunks(chunks: DataFrame, counts: DataFrame, model: HiddenMarkovModel)
                 "train_tokens": np.full(len(lengths), m.total, dtype=np.int64),
                 "base_score": np.add.reduceat(base[tokens], first),
                 "score": m.log10_forward(classes[tokens], lengths) + np.add.reduceat(np.log10(share)[tokens], first)})
-    return chunks.join(looked_up, "chunk", "left").drop("chunk").mapInArrow(
+    return chunks.drop("n_train").join(answers, "chunk").drop("chunk").mapInArrow(
         run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
              "base_score double, score double")
 
@@ -308,9 +378,9 @@ def text_likelihoods(docs: DataFrame) -> DataFrame:
     empty text is its end token. Repeated rows are scored, and counted, as often as they occur.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", "held")
-    counts = stored(_word_counts(docs), "hmm-counts")
     chunks = _chunks(docs)
-    return score_chunks(chunks, counts, fit_hmm(chunks, counts))
+    counts, total = _word_counts(chunks)
+    return score_chunks(chunks, counts, fit_hmm(chunks, counts, total))
 
 
 def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:

@@ -84,10 +84,11 @@ def test_states_differ_where_the_first_texts_are_copies(spark, monkeypatch, othe
     rng = random.Random(5)
     texts = [sentence(rng, 80)] * 400 + [sentence(rng, 80) for _ in range(others)]
     docs = documents(spark, texts).select("doc_id", "text", F.lit(False).alias("held")).repartitionByRange(2, "doc_id")
-    chunks, counts = hmm._chunks(docs), hmm._word_counts(docs)
+    chunks = hmm._chunks(docs)
+    counts = hmm._word_counts(chunks)
 
     def distances() -> list[float]:
-        emit = hmm.fit_hmm(chunks, counts).emit
+        emit = hmm.fit_hmm(chunks, *counts).emit
         return [np.abs(emit[:, i] - emit[:, j]).sum() for i in range(hmm.STATES) for j in range(i)]
     assert max(distances()) > 0.5
     monkeypatch.setattr(hmm, "ROUNDS", 0)
@@ -122,9 +123,9 @@ def test_expected_counts_raise_the_likelihood_and_add_up():
     lengths, flat = valid.sum(axis=1), x[valid]
     before = model.log10_forward(flat, lengths).sum()
     for _ in range(3):
-        start, move, emit = model.expected_counts(x, valid)
-        assert math.isclose(start.sum(), 20) and math.isclose(emit.sum(), valid.sum())
-        assert math.isclose(move.sum(), valid.sum() - 20)
+        start, move, emit = model.expected_counts(x, valid, np.ones(20, bool))
+        assert math.isclose(start.sum(), 20, rel_tol=1e-5) and math.isclose(emit.sum(), valid.sum(), rel_tol=1e-5)
+        assert math.isclose(move.sum(), valid.sum() - 20, rel_tol=1e-5)
         model.fit_tables(start, move, emit)
         after = model.log10_forward(flat, lengths).sum()
         assert after > before
