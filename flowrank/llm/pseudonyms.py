@@ -8,6 +8,7 @@ it is column expressions over the scan; nothing is shuffled.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from flowrank.sources.tables import read_table
 
 ROUNDS = 8
+#: The session setting that holds the secret key of the pseudonyms.
+KEY_SETTING = "spark.flowrank.pseudonymKey"
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
@@ -32,7 +35,8 @@ PATTERNS = {
               r"|Bearer [0-9A-Za-z._~+/-]{16,})(?![0-9A-Za-z])"
               rf"|{_SECRET_NAME}(?:\s{{0,3}}[:=]\s{{0,3}}[\"'][^\s\"']{{8,}}|=[^\s\"'&;,()<>]{{8,}}"
               r"|\s{0,3}[:=]\s{0,3}(?=[^\s0-9]*[0-9])[^\s\"'&;,()<>]{8,})",
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    # From the start of a run only, and with bounds, so that long runs without a blank cost no more.
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,10}+",
     "ip": rf"(?<![0-9A-Za-z.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9A-Za-z]|\.[0-9])",
     "date": r"(?<![0-9A-Za-z./-])(?:[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}"
             r"|[0-9]{1,2}(?:-[0-9]{1,2}-|/[0-9]{1,2}/|\.[0-9]{1,2}\.)[0-9]{4}"
@@ -95,16 +99,16 @@ def permute_text(key: str, value: Column) -> Column:
     shifts the characters of one half by amounts drawn from the other half.
     """
     def shifted(half: Column, other: Column, i: Column) -> Column:
-        stream = _digest(key, i, other)
-
-        def shift(c: Column, at: Column) -> Column:
-            code = F.ascii(c)
-            by = F.conv(F.substr(stream, (at % 15) * 4 + 1, F.lit(4)), 16, 10).cast("int")
-            def within(first: str, size: int) -> Column:
-                return F.char(F.pmod(code - ord(first) + by, F.lit(size)) + ord(first))
-            return (F.when(c.between("0", "9"), within("0", 10)).when(c.between("a", "z"), within("a", 26))
-                    .when(c.between("A", "Z"), within("A", 26)).otherwise(c))
-        return F.array_join(F.transform(F.split(half, ""), shift), "")
+        def by_stream(stream: Column) -> Column:
+            def shift(c: Column, at: Column) -> Column:
+                code = F.ascii(c)
+                by = F.conv(F.substr(stream, (at % 15) * 4 + 1, F.lit(4)), 16, 10).cast("int")
+                def within(first: str, size: int) -> Column:
+                    return F.char(F.pmod(code - ord(first) + by, F.lit(size)) + ord(first))
+                return (F.when(c.between("0", "9"), within("0", 10)).when(c.between("a", "z"), within("a", 26))
+                        .when(c.between("A", "Z"), within("A", 26)).otherwise(c))
+            return F.array_join(F.transform(F.split(half, ""), shift), "")
+        return _bound(_digest(key, i, other), by_stream)
 
     def turn(state: Column, i: Column) -> Column:
         return F.when(i % 2 == 0, F.struct(shifted(state["l"], state["r"], i).alias("l"), state["r"].alias("r"))
@@ -242,22 +246,32 @@ def pseudonym(key: str, value: Column) -> Column:
 
 
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with private values of ``text`` replaced, and ``n_private`` found values added.
+    """``docs`` with private values of ``text`` replaced, and the number of found values added.
 
     Emails keep their domain, phone numbers their country code, cards a valid check digit, account
-    numbers their country, secrets the name before them, and all their blanks and marks. Numbers whose check digits are wrong, and
-    dates that don't exist, stay. A
-    null text stays null; a text without private values stays as it is.
+    numbers their country, secrets the name before them, and all their blanks and marks. Numbers whose
+    check digits are wrong, and dates that don't exist, stay. A null text stays null; a text without
+    private values stays as it is. Repeated rows stay repeated. The number is called ``n_private``,
+    with as many underscores after it as it takes to leave all columns of ``docs`` in place.
     """
+    number = "n_private"
+    while number in docs.columns:
+        number += "_"
     values = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     gaps = F.split("text", ANY, -1)
     joined = F.array_join(F.zip_with(gaps, F.transform(values, lambda v: pseudonym(key, v)),
                                      lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     private = F.col("text").rlike(ANY)
-    return (docs.withColumn("n_private", F.when(private, F.size(values)).otherwise(0))
-            .withColumn("text", F.when(F.col("n_private") > 0, joined).otherwise(F.col("text"))))
+    return (docs.withColumn(number, F.when(private, F.size(values)).otherwise(0))
+            .withColumn("text", F.when(F.col(number) > 0, joined).otherwise(F.col("text"))))
+
 
+def pseudonymised_documents(spark: SparkSession, tables: str, key: str | None = None) -> DataFrame:
+    """All documents with private values replaced.
 
-def pseudonymised_documents(spark: SparkSession, tables: str, key: str = "flowrank") -> DataFrame:
-    """All documents with private values replaced. Give a secret ``key`` of your own."""
+    Whoever knows the key can undo the pseudonyms. It is ``key``, or the session's setting
+    ``KEY_SETTING``. Without either, each call draws one of its own, which nobody learns: values are
+    then linked across the documents of one result, but not with those of another.
+    """
+    key = key or spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     return with_pseudonyms(read_table(spark, tables, "documents", ["doc_id", "text"]), key)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -292,3 +293,23 @@ def test_positions_of_rows_beyond_two_bytes():
     positions = np.frombuffer(batch.column("position_ids")[0].as_py(), "<u4")
     assert np.array_equal(positions, np.concatenate([np.arange(70_000), np.arange(10_000)]))
     assert np.array_equal(np.frombuffer(batch.column("token_ids")[0].as_py(), "<u2")[:70_000], tokens)
+
+
+def test_private_values_in_long_runs_without_blanks(spark):
+    runs = ["x" * 1_000_000, "x@" + "a." * 20_000 + "a", "a.b-" * 100_000, "1-" * 200_000, "password=" * 50_000,
+            "x" * 200_000 + " joe@example.com " + "y" * 200_000]
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(runs)], "doc_id long, text string, n_private string")
+    start = time.time()
+    got = {r.doc_id: r for r in pseudonyms.with_pseudonyms(docs, "k").collect()}
+    assert time.time() - start < 60
+    assert all(r.n_private == "kept" and len(r.text) == len(runs[i]) for i, r in got.items())
+    assert got[0].text == runs[0] and got[5].n_private_ == 1 and "joe@" not in got[5].text
+
+
+def test_pseudonyms_without_a_key_can_not_be_foretold(spark, tmp_path):
+    spark.createDataFrame([(1, "joe@example.com"), (2, "joe@example.com")], "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+
+    def texts(**key) -> set[str]:
+        return {r.text for r in pseudonyms.pseudonymised_documents(spark, str(tmp_path), **key).collect()}
+    assert len(texts()) == 1 and texts() != texts() and texts(key="k") == texts(key="k")
