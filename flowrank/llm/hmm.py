@@ -41,7 +41,7 @@ ADD = 0.1              # pseudo-count of every word and class
 #: The token that ends every text.
 END = np.int64(0x656E64)
 
-RANGE_WORDS = 4_000_000  # entries of chunks' word lists that one task adds up
+RANGE_WORDS = 1_000_000  # entries of chunks' word lists that one task adds up
 
 CHUNK_SCHEMA = ("doc_ids array<long>, held array<boolean>, lengths array<int>, tokens binary, "
                 "terms array<long>, endings binary, n_train long")
@@ -105,11 +105,13 @@ def _word_counts(chunks: DataFrame) -> tuple[DataFrame, int]:
             held = np.repeat(row["held"], row["lengths"])
             n = np.bincount(row["tokens"][~held], minlength=len(row["terms"]))
             cuts = [0, *np.searchsorted(row["terms"], edges).tolist(), len(n)]
+            held_parts = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array(range(parts), pa.int32()), "chunk": pa.array([row["chunk"].as_py()] * parts, pa.int64()),
-                "terms": [row["terms"][a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-                "n": [_planes(n[a:b]) for a, b in zip(cuts, cuts[1:])],
-                "endings": [_planes(row["endings"][a:b]) for a, b in zip(cuts, cuts[1:])]})
+                "part": pa.array([i for i, _ in held_parts], pa.int32()),
+                "chunk": pa.array([row["chunk"].as_py()] * len(held_parts), pa.int64()),
+                "terms": [row["terms"][some].tobytes() for _, some in held_parts],
+                "n": [_planes(n[some]) for _, some in held_parts],
+                "endings": [_planes(row["endings"][some]) for _, some in held_parts]})
 
     def add_up(table: pa.Table) -> pa.Table:
         lists = [np.frombuffer(t, np.int64) for t in table["terms"].to_pylist()]
