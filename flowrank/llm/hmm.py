@@ -48,12 +48,16 @@ CHUNK_SCHEMA = ("doc_ids array<long>, held array<boolean>, lengths array<int>, t
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """Small numbers by byte planes, of which the upper ones, all alike, take next to no space."""
-    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Numbers below 2 ** 32 by byte planes, as many as the largest needs; the first byte counts them."""
+    used = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    return bytes([used]) + numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T[:used].tobytes()
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 4), np.uint8)
+    out[:, :len(planes)] = planes.T
+    return out.view("<i4").ravel()
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
