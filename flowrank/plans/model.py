@@ -157,7 +157,7 @@ def local_explanation(spark: SparkSession, base: str, seed: int = 42) -> DataFra
 def feature_selection(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """Removal audit of the native features: screen statistics, gain share and role.
 
-    role is 'noise' (near-constant), 'leak' (solo AUC at the leak bar), 'redundant' (a
+    role is 'excluded' (left out by hand), 'noise' (near-constant), 'leak' (solo AUC at the leak bar), 'redundant' (a
     stronger feature of its correlated set stays), 'dominant' (heavy, yet the others detect as
     well without it), 'low_gain' or 'selected'; ``rank`` orders the selected set. Quality is
     judged on a part of the training flows that the trial fits do not see.
@@ -171,7 +171,8 @@ def feature_selection(spark: SparkSession, base: str, seed: int = 42) -> DataFra
     clean = clean_flows(spark, base)
     frame, _ = training_table(clean, folder, seed, NATIVE_COLUMNS)
     screen = {r["feature"]: r.asDict() for r in pf.screen_profile(clean, NATIVE_COLUMNS).collect()}
-    role = {f: sl.NOISE for f, s in screen.items() if s["near_constant"]}
+    role = {f: sl.EXCLUDED for f in REDUNDANCY_EXCLUDED}
+    role.update({f: sl.NOISE for f, s in screen.items() if s["near_constant"] and f not in role})
     role.update({f: sl.LEAK for f, s in screen.items() if s["leak_suspect"] and f not in role})
     alive = [f for f in NATIVE_COLUMNS if f not in role]
     held = F.pmod(F.xxhash64(F.lit(seed), F.lit("trial"), "flow_id"), F.lit(5)) == 0
@@ -191,8 +192,7 @@ def feature_selection(spark: SparkSession, base: str, seed: int = 42) -> DataFra
         return gain, precision.evaluate(scored)
 
     gain0, _ = trial(alive)
-    corr_features = [f for f in alive if f not in REDUNDANCY_EXCLUDED]
-    pairs = [(r["f1"], r["f2"], r["abs_r"]) for r in pf.correlation_pairs(clean, corr_features).collect()]
+    pairs = [(r["f1"], r["f2"], r["abs_r"]) for r in pf.correlation_pairs(clean, alive).collect()]
     redundant = sl.represented(sl.correlated_sets(pairs, pf.REDUNDANT_ABS_R), gain0)
     role.update({f: sl.REDUNDANT for f in redundant})
     pool = [f for f in alive if f not in redundant]
@@ -218,6 +218,26 @@ def feature_selection(spark: SparkSession, base: str, seed: int = 42) -> DataFra
     return spark.createDataFrame(rows, schema)
 
 
+SUMMARY_COLUMNS = ("features ARRAY<STRING>, gain_pct ARRAY<DOUBLE>, families ARRAY<STRING>, volume_feature STRING, "
+                   "balanced BOOLEAN, diverse BOOLEAN, near_constant BIGINT, leak BIGINT, redundant BIGINT, "
+                   "dominant BIGINT, low_gain BIGINT")
+
+
+def selection_summary(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """One row on the screened feature set: gain balance, families, volume feature and removals per reason."""
+    from flowrank.operators import selection as sl
+
+    audit = feature_selection(spark, base, seed).collect()
+    chosen = sorted((r for r in audit if r["role"] == sl.SELECTED), key=lambda r: (-r["gain_pct"], r["feature"]))
+    features, gains = [r["feature"] for r in chosen], [r["gain_pct"] for r in chosen]
+    families = sorted({r["family"] for r in chosen})
+    low, high = sl.BALANCED_GAIN_PCT
+    removed = [sum(r["role"] == role for r in audit)
+               for role in (sl.NOISE, sl.LEAK, sl.REDUNDANT, sl.DOMINANT, sl.LOW_GAIN)]
+    return spark.createDataFrame([(features, gains, families, sl.volume_feature(features),
+                                   all(low <= g <= high for g in gains), len(families) > 1, *removed)], SUMMARY_COLUMNS)
+
+
 RUN_COLUMNS = ("folder STRING, features ARRAY<STRING>, n_train BIGINT, n_test BIGINT, threshold DOUBLE, "
                "roc_auc_test DOUBLE, avg_precision_test DOUBLE, roc_gap DOUBLE, precision DOUBLE, "
                "recall DOUBLE, f1 DOUBLE, alert_reduction_pct DOUBLE, all_pass BOOLEAN, "

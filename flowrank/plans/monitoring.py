@@ -159,6 +159,41 @@ def served_performance(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN
         "fn_rate_alarm boolean, precision_alarm boolean, pr_auc_alarm boolean, class_alarm boolean")
 
 
+PSI_BOUNDS = {"feature_psi": 0.25, "score_psi": 0.20, "volume_psi": 0.20}
+
+
+def monitoring_run(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+    """Run all drift and performance monitors of the served model as one job.
+
+    One row per reading: monitor, day (null for performance, which covers all decisions), subject,
+    value, its bound, and status: 'alert', 'warn', 'ok', or 'skipped' for a value that couldn't be
+    measured. All readings are written below ``out_dir``, and the alerts to a log of their own.
+    """
+    def daily(name: str, rows: DataFrame, subject: str | None, status: F.Column) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("monitor"), "day", (F.lit(subject) if subject else F.col("feature")).alias("subject"),
+            F.col("psi").alias("value"), F.lit(PSI_BOUNDS[name]).alias("bound"), status.alias("status"))
+
+    def flagged(flag: F.Column, value: F.Column) -> F.Column:
+        return F.when(F.coalesce(flag, F.lit(False)), "alert").when(value.isNull(), "skipped").otherwise("ok")
+    floors = [("fn_rate", "fn_rate_alarm", fb.FN_RATE_MAX), ("precision", "precision_alarm", fb.PRECISION_MIN),
+              ("pr_auc", "pr_auc_alarm", fb.PR_AUC_MIN), ("min_class_recall", "class_alarm", fb.CLASS_RECALL_MIN)]
+    quality = served_performance(spark, base, run_id).select(F.inline(F.array(*[F.struct(
+        F.lit("performance").alias("monitor"), F.lit(None).cast("date").alias("day"), F.lit(metric).alias("subject"),
+        F.col(metric).alias("value"), F.lit(bound).alias("bound"),
+        flagged(F.col(alarm), F.col(metric)).alias("status")) for metric, alarm, bound in floors])))
+    by_flag = flagged(F.col("alert"), F.col("psi"))
+    readings = (daily("feature_psi", feature_psi(spark, base, run_id), None, F.col("status"))
+                .unionByName(daily("score_psi", score_psi(spark, base, run_id), "probability", by_flag))
+                .unionByName(daily("volume_psi", volume_psi(spark, base, run_id), "volume", by_flag))
+                .unionByName(quality))
+    out_dir = out_dir or work_dir(spark, "monitoring")
+    readings.write.parquet(f"{out_dir}/readings")
+    written = spark.read.schema(readings.schema).parquet(f"{out_dir}/readings")
+    written.filter(F.col("status") == "alert").coalesce(1).write.option("ignoreNullFields", "false").json(f"{out_dir}/alerts")
+    return written
+
+
 def retrain_signals(spark: SparkSession, base: str, now=None) -> DataFrame:
     """New-data, label-volume and model-age triggers checked against the run guards."""
     runs = [r.asDict() for r in read_table(spark, base, "model_runs").collect()]
