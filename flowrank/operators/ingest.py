@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowrank.functions.expr import clean_class, coerce_float, hash_order, hash_unit, is_finite, label_flag
-from flowrank.operators.rankhist import hash_bounds, smallest_cut
+from flowrank.operators.rankhist import smallest_hashes
+from flowrank.session import work_dir
 from flowrank.sources.tables import IDENTITY_COLUMNS, MODEL_FEATURES, NATIVE_COLUMNS
 
 # Columns the fail-closed input contract requires: target, class and seven measurements.
@@ -149,7 +150,7 @@ def fixed_size_sample(clean: DataFrame, n: int = 1_500_000, seed: int = 42) -> D
     if total <= n:
         return clean
     keyed = clean.withColumn("_h", hash_order(seed, "flow_id"))
-    return smallest_cut(keyed, [], "_h", "flow_id", {(): int(n)}, hash_bounds()).drop("_h")
+    return keyed.filter(smallest_hashes(keyed, None, "_h", "flow_id", {None: int(n)})).drop("_h")
 
 
 def stratified_split(clean: DataFrame, test_fraction_tenths: int = 3, seed: int = 42) -> DataFrame:
@@ -160,8 +161,12 @@ def stratified_split(clean: DataFrame, test_fraction_tenths: int = 3, seed: int
     largest remainders until the total is ceil(0.3·n) (integer arithmetic, no float
     rounding).  Each cut is an exact order statistic per class.
     """
+    # Cleaning is dear, so what the cut needs of its result is written once.
+    path = work_dir(clean.sparkSession, "split-order")
+    clean.select("flow_id", "y_is_attack", hash_order(seed, "flow_id").alias("_h")).write.parquet(path)
+    keyed = clean.sparkSession.read.parquet(path)
     counts = {r["y_is_attack"]: r["n"] for r in
-              clean.groupBy("y_is_attack").agg(F.count(F.lit(1)).alias("n")).collect()}
+              keyed.groupBy("y_is_attack").agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
     k = test_fraction_tenths
     want_total = (k * n + 9) // 10
@@ -170,12 +175,8 @@ def stratified_split(clean: DataFrame, test_fraction_tenths: int = 3, seed: int
     by_rem = sorted(counts, key=lambda c: (-((k * counts[c]) % 10), str(c)))
     for c in by_rem[:short]:
         take[c] += 1
-    keyed = clean.select("flow_id", "y_is_attack").withColumn("_h", hash_order(seed, "flow_id"))
-    test = smallest_cut(keyed, ["y_is_attack"], "_h", "flow_id",
-                        {(c,): t for c, t in take.items()}, hash_bounds())
-    test_ids = test.select("flow_id", F.lit("test").alias("_s"))
-    return (keyed.join(test_ids, on="flow_id", how="left")
-            .select("flow_id", "y_is_attack", F.coalesce("_s", F.lit("train")).alias("split")))
+    test = smallest_hashes(keyed, "y_is_attack", "_h", "flow_id", take)
+    return keyed.select("flow_id", "y_is_attack", F.when(test, "test").otherwise("train").alias("split"))
 
 
 def class_weight(split: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from flowrank.operators.rankhist import (cumulative, order_points, quantile_fram
 DEFAULT_WEIGHTS = (0.7, 0.3)
 GRID_PROBS = [i / 100 for i in range(101)]
 DECILE_PROBS = [i / 10 for i in range(11)]
-BROADCAST_ROWS = 2_000_000
 
 
 def percent_rank(rows: DataFrame, value: str, out: str, bounds: list[float] | None = None) -> DataFrame:

@@ -15,17 +15,22 @@ the results are exact and independent of partitioning:
 4. A window ``partitionBy(keys, bucket).orderBy(value)`` adds the running sum inside
    the bucket to the bucket's offset.
 
-The number of keys must stay small (features, classes, splits).
+Samples and splits in the order of a hash need none of this; see ``smallest_hashes``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowrank.session import work_dir
+
 DEFAULT_BUCKETS = 64
-MAX_KEYS = 20000
+#: Rows of one hash prefix that are few enough to be ordered on the driver.
+FEW_ROWS = 20_000
 _KEY = "_rk"
 
 
@@ -39,12 +44,6 @@ def volume_bounds(buckets: int = 256, top: float = 64.0) -> list[float]:
     return [top * i / buckets for i in range(1, buckets)]
 
 
-def hash_bounds(buckets: int = 256) -> list[float]:
-    """Fixed bucket bounds for uniformly spread signed 64-bit hashes."""
-    lo, hi = -(2.0 ** 63), 2.0 ** 63
-    return [lo + (hi - lo) * i / buckets for i in range(1, buckets)]
-
-
 def _with_key(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     if keys:
         return df, list(keys)
@@ -56,17 +55,14 @@ def _count_le(arr: Column, v: Column) -> Column:
 
 
 def _data_bounds(hist: DataFrame, kcols: list[str], value: str, buckets: int) -> DataFrame:
+    """Bucket bounds per key, written once: a recomputed stage must see the same buckets."""
     probs = [i / buckets for i in range(1, buckets)]
-    stats = (hist.groupBy(*kcols)
-             .agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000).alias("_b"))
-             .collect())
-    if len(stats) > MAX_KEYS:
-        raise ValueError(f"{len(stats)} keys are too many for exact cumulative counts")
-    rows = [tuple(r[k] for k in kcols) + (sorted(set(x for x in (r["_b"] or []) if x is not None)),)
-            for r in stats]
-    schema = T.StructType([T.StructField(k, hist.schema[k].dataType, True) for k in kcols]
-                          + [T.StructField("_bounds", T.ArrayType(T.DoubleType()), True)])
-    return hist.sparkSession.createDataFrame(rows, schema)
+    path = work_dir(hist.sparkSession, "rank-bounds")
+    found = F.percentile_approx(F.col(value).cast("double"), probs, 10000)
+    (hist.groupBy(*kcols).agg(found.alias("_b"))
+     .select(*kcols, F.array_sort(F.array_distinct(F.coalesce("_b", F.array().cast("array<double>")))).alias("_bounds"))
+     .write.parquet(path))
+    return hist.sparkSession.read.parquet(path)
 
 
 def cumulative(hist: DataFrame, keys: list[str], value: str, sums: list[str],
@@ -81,7 +77,7 @@ def cumulative(hist: DataFrame, keys: list[str], value: str, sums: list[str],
     v = F.col(value).cast("double")
     if bounds is None:
         bdf = _data_bounds(hist, kcols, value, buckets)
-        bucketed = (hist.join(F.broadcast(bdf), on=kcols, how="inner")
+        bucketed = (hist.join(bdf, on=kcols, how="inner")
                     .withColumn("_bucket", _count_le(F.col("_bounds"), v)).drop("_bounds"))
     else:
         arr = F.array(*[F.lit(float(b)) for b in sorted(bounds)])
@@ -242,22 +238,37 @@ def _match_any(keys: list[str], value: str, pairs: list) -> Column:
     return cond
 
 
-def at_or_below(value: str, tiebreak: str, point: tuple) -> Column:
-    """(value, tiebreak) ≤ point, for a point returned by :func:`order_points`."""
-    v, tb = point
-    if tb is None:
-        return F.col(value) <= F.lit(v)
-    return (F.col(value) < F.lit(v)) | ((F.col(value) == F.lit(v)) & (F.col(tiebreak) <= F.lit(tb)))
-
+def smallest_hashes(df: DataFrame, key: str | None, value: str, tiebreak: str, counts: dict) -> Column:
+    """Whether a row is among the ``counts[key]`` smallest of its key by (``value``, ``tiebreak``).
 
-def smallest_cut(df: DataFrame, keys: list[str], value: str, tiebreak: str,
-                 counts: dict, bounds: list[float] | None = None) -> DataFrame:
-    """Rows whose (value, tiebreak) is among the ``counts[key]`` smallest of their key."""
-    pts = order_points(df, keys, value, tiebreak, {kt: [c] for kt, c in counts.items()}, bounds)
-    cond = None
-    for (kt, _), pt in pts.items():
-        c = at_or_below(value, tiebreak, pt)
-        for k, kv in zip(keys, kt):
-            c = c & F.col(k).eqNullSafe(F.lit(kv))
-        cond = c if cond is None else (cond | c)
-    return df.limit(0) if cond is None else df.filter(cond)
+    ``value`` is an evenly spread 64-bit hash. Rows are counted by its first bits; only inside the one
+    prefix that holds a key's cut are they counted by the next bits, until a few rows are left, of
+    which the last one to take is picked. So no row moves, and what the driver sees stays small.
+    """
+    same = {k: F.lit(True) if key is None else F.col(key).eqNullSafe(F.lit(k)) for k in counts}
+    group = F.lit(None).cast("int").alias("_k") if key is None else F.col(key).alias("_k")
+    taken = {k: F.lit(False) for k, n in counts.items() if not n}
+    inside, left, kept = {k: same[k] for k, n in counts.items() if n}, dict(counts), 0
+    while inside:
+        kept += 12
+        prefix = F.shiftright(value, 64 - kept)
+        rows = df.filter(reduce(Column.__or__, inside.values())).groupBy(group, prefix.alias("_p")).count().collect()
+        small = {}
+        for k in list(inside):
+            for r in sorted((r for r in rows if r["_k"] == k or key is None), key=lambda r: r["_p"]):
+                if left[k] <= r["count"]:
+                    break
+                left[k] -= r["count"]
+            else:  # fewer rows than asked for
+                taken[k] = F.lit(True)
+                del inside[k]
+                continue
+            inside[k] = same[k] & (prefix == r["_p"])
+            if r["count"] <= FEW_ROWS or kept == 60:
+                small[k] = inside.pop(k)
+        if small:
+            points = df.filter(reduce(Column.__or__, small.values())).select(group, value, tiebreak).collect()
+            for k in small:
+                h, t = sorted((r[1], r[2]) for r in points if r["_k"] == k or key is None)[left[k] - 1]
+                taken[k] = (F.col(value) < F.lit(h)) | ((F.col(value) == F.lit(h)) & (F.col(tiebreak) <= F.lit(t)))
+    return reduce(Column.__or__, [same[k] & taken[k] for k in counts], F.lit(False))

@@ -17,6 +17,7 @@ from flowrank.operators import gates as gt
 from flowrank.operators import priority as pr
 from flowrank.operators import routing as rt
 from flowrank.operators.scored import scored_set
+from flowrank.session import work_dir
 from flowrank.sources.outputs import saved_json
 from flowrank.sources.tables import DEFAULT_RUN, model_run
 
@@ -93,8 +94,9 @@ def priority_rank(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) ->
 
 def decile_report(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> DataFrame:
     """First-rank priority deciles of the run's test alerts with hit counts."""
-    ranked = pr.priority_rank(_alerts(spark, base, run_id).select("flow_id", "p", "vol", "y"))
-    return pr.decile_report(ranked)
+    path = work_dir(spark, "ranked-alerts")
+    pr.priority_rank(_alerts(spark, base, run_id).select("flow_id", "p", "vol", "y")).write.parquet(path)
+    return pr.decile_report(spark.read.parquet(path))
 
 
 def priority_grids(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN) -> DataFrame:

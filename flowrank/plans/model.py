@@ -20,7 +20,7 @@ from flowrank.operators import evaluate as ev
 from flowrank.operators import ingest as ig
 from flowrank.operators import model as md
 from flowrank.operators import priority as pr
-from flowrank.operators.rankhist import hash_bounds, smallest_cut
+from flowrank.operators.rankhist import smallest_hashes
 from flowrank.plans.flows import clean_flows
 from flowrank.session import work_dir
 from flowrank.sources.tables import MODEL_FEATURES, VOLUME_FEATURE
@@ -130,7 +130,7 @@ def global_attribution(spark: SparkSession, base: str, seed: int = 42,
         chosen = test
     else:
         keyed = test.withColumn("_h", hash_order(seed, "flow_id"))
-        chosen = smallest_cut(keyed, [], "_h", "flow_id", {(): int(sample)}, hash_bounds())
+        chosen = keyed.filter(smallest_hashes(keyed, None, "_h", "flow_id", {None: int(sample)}))
     trees = at.load_trees(spark, f"{folder}/model")
     contrib = at.path_contributions(chosen, "flow_id", info["features"], trees)
     per = contrib.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs"))
