@@ -216,8 +216,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
             row = {name: batch.column(name)[i] for name in batch.schema.names}
-            yield row | {k: row[k].values.to_numpy(zero_copy_only=False) for k in ("held", "lengths", "terms")} | {
-                k: _from_planes(row[k].as_py()) for k in ("tokens", "endings")}
+            yield row | {k: row[k].values.to_numpy(zero_copy_only=False) for k in ("held", "lengths", "terms") if k in row} | {
+                k: _from_planes(row[k].as_py()) for k in ("tokens", "endings", "classes") if k in row}
 
 
 def _distinct_texts(chunks: DataFrame, model: HiddenMarkovModel) -> list[dict]:
@@ -353,11 +353,22 @@ def score_chunks(chunks: DataFrame, counts: DataFrame, model: HiddenMarkovModel)
                .agg(F.sort_array(F.collect_list(F.struct("part", "n"))).alias("answers")))
     shared = chunks.sparkSession.sparkContext.broadcast(model)
 
+    def classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The chunks with their words' classes, which is all that is sent on of the words."""
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                terms = row["terms"][0].values.to_numpy()
+                classes = shared.value.classes(terms, _from_planes(row["endings"][0].as_py()))
+                yield pa.RecordBatch.from_arrays(
+                    [row[c] for c in sent[:-1]] + [pa.array([_planes(classes)])], sent)
+    sent = ["chunk", "doc_ids", "held", "lengths", "tokens", "classes"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for row in _rows(batches):
             count = np.frombuffer(b"".join(row["answers"].values.field("n").to_pylist()), "<i8")
-            classes = m.classes(row["terms"], row["endings"])
+            classes = row["classes"]
             ending = np.minimum(classes, ENDINGS - 1)
             share = np.where(classes >= ENDINGS, 1.0,
                              (count + ADD) / (m.words[ending] + ADD * (m.distinct[ending] + 1)))
@@ -370,7 +381,9 @@ def score_chunks(chunks: DataFrame, counts: DataFrame, model: HiddenMarkovModel)
                 "train_tokens": np.full(len(lengths), m.total, dtype=np.int64),
                 "base_score": np.add.reduceat(base[tokens], first),
                 "score": m.log10_forward(classes[tokens], lengths) + np.add.reduceat(np.log10(share)[tokens], first)})
-    return chunks.drop("n_train").join(answers, "chunk").drop("chunk").mapInArrow(
+    texts = chunks.drop("n_train").mapInArrow(
+        classed, "chunk long, doc_ids array<long>, held array<boolean>, lengths array<int>, tokens binary, classes binary")
+    return texts.join(answers, "chunk").drop("chunk").mapInArrow(
         run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
              "base_score double, score double")
 
