@@ -12,7 +12,7 @@ from flowrank.operators import evaluate as ev
 from flowrank.operators import feedback as fb
 from flowrank.operators import priority as pr
 from flowrank.operators import rules as ru
-from flowrank.session import shared_dir
+from flowrank.session import shared_dir, work_dir
 from flowrank.sources.outputs import replaced
 from flowrank.sources.tables import VOLUME_FEATURE, model_run, netflows, read_table, unique_flows
 
@@ -99,7 +99,10 @@ def review(labelled: DataFrame, models: list[StoredModel]) -> DataFrame:
     if not models:
         return spark.createDataFrame([], REVIEW_COLUMNS)
     runs = [m.run["run_id"] for m in models]
-    scores = labelled.select("label", *[ru.probability(m.rules).alias(f"p{i}") for i, m in enumerate(models)])
+    # Written once: used as expressions, the rules of all models would be repeated for every comparison.
+    path = work_dir(spark, "shadow-scores")
+    labelled.select("label", *[ru.probability(m.rules).alias(f"p{i}") for i, m in enumerate(models)]).write.parquet(path)
+    scores = spark.read.parquet(path)
 
     def alerts(m: StoredModel) -> Column:
         return F.col(f"p{models.index(m)}") >= float(m.run["threshold"])
