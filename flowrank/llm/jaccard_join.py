@@ -37,6 +37,7 @@ from flowrank.sources.tables import read_table
 SUBSET = 3            # shingles in an enumerated subset
 LARGEST_LIGHT = 128   # light sets are looked for up to this size; subsets only get dearer
 CHUNK_KEYS = 1 << 20  # keys held at once while keys of one partition are pre-aggregated
+STRETCH = 1 << 19     # shingles, about, that are looked through at once for those of several sets
 LEADERS = 8           # documents per block that first tie the blocks of a huge group together
 
 
@@ -159,6 +160,14 @@ def _short_name(shingles: np.ndarray) -> int:
     return int(mix(shingles ^ np.uint64(1)).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0
 
 
+def _some(shingles: np.ndarray, sim: Similarity) -> int:
+    """How many shingles of a set lie in the range that tells texts that stand alone.
+
+    The range holds about twice the part of a set in which it may differ from a linked one.
+    """
+    return int(np.searchsorted(shingles, np.uint64(min((1 << 64) - 1, (1 << 64) * 2 * (100 - sim.percent) // 100))))
+
+
 def _batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     for batch in slices(batches):
         yield batch.column("doc_id"), shingle_sets(batch.column("text"), length)
@@ -169,9 +178,11 @@ def _sized(docs: DataFrame, sim: Similarity) -> DataFrame:
         for ids, sets in _batches(batches, sim.shingle):
             yield pa.RecordBatch.from_pydict({
                 "doc_id": ids, "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "n_some": pa.array([_some(s, sim) for s in sets], pa.int64()),
                 "set_name": pa.array([_set_name(s) if len(s) else None for s in sets], pa.binary()),
                 "holder": pa.array([_short_name(s) for s in sets], pa.int64())})
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_name binary, holder long")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n_shingles long, n_some long, set_name binary, holder long")
 
 
 def _heavy_size(docs: DataFrame, sim: Similarity) -> int:
@@ -344,27 +355,74 @@ def _clusters(docs: DataFrame, heads: DataFrame, sim: Similarity, heavy: int) ->
         F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
 
 
+def _several(shingles: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in order, and which of them have a shingle that other sets have too."""
+    order = np.lexsort((names, shingles))
+    shingles, names = shingles[order], names[order]
+    other = shingles[1:] != shingles[:-1]
+    new = np.concatenate(([True], other | (names[1:] != names[:-1])))[:len(names)]
+    shingles, names = shingles[new], names[new]
+    edge = np.concatenate(([True], shingles[1:] != shingles[:-1], [True]))
+    return shingles, names, ~(edge[:-1] & edge[1:])[:len(names)]
+
+
 def _linkable(docs: DataFrame, sized: DataFrame, sim: Similarity) -> DataFrame:
     """The names of the sets that may be linked with another, by how much of them occurs elsewhere.
 
     Linked sets share at least ``percent`` of either, so a set with more shingles of its own than the
-    rest has no link. Counting them among the shingles of one range of hash values, about twice that
-    rest, is enough to tell most texts that stand alone.
+    rest has no link. Counting them among the shingles of one range of hash values is enough to tell
+    most texts that stand alone. These shingles are nearly as many as the words of all texts, so they
+    are sent packed, by stretches of the range, and only those found in several sets are reported.
     """
-    end = np.uint64(min((1 << 64) - 1, (1 << 64) * 2 * (100 - sim.percent) // 100))
+    total = sized.agg(F.sum("n_shingles")).first()[0] or 0
+    bits = min(32, max(1, (total // STRETCH).bit_length()))
+
+    def packed(sets: list[np.ndarray], names: list[int]) -> Iterator[pa.RecordBatch]:
+        shingles, holders, shared = _several(np.concatenate(sets), np.repeat(np.array(names), [len(s) for s in sets]))
+        # What several sets of this chunk hold is counted here, and sent on once, under no name.
+        met, n = np.unique(holders[shared], return_counts=True)
+        holders[shared] = 0
+        first = np.concatenate(([True], shingles[1:] != shingles[:-1]))
+        shingles, holders = shingles[first], holders[first]
+        stretch = (shingles >> np.uint64(64 - bits)).astype(np.int64)
+        edges = [*np.flatnonzero(np.diff(stretch, prepend=-1)).tolist(), len(stretch)]
+        rest = (shingles >> np.uint64(32 - bits)).astype(np.uint32)
+        found = -1 - int(shingles[0] & np.uint64((1 << bits) - 1))
+        yield pa.RecordBatch.from_pydict({
+            "stretch": [*stretch[edges[:-1]].tolist(), found],
+            "numbers": [*(rest[a:b].tobytes() for a, b in zip(edges, edges[1:])), n.astype(np.uint32).tobytes()],
+            "holders": [*(holders[a:b].tobytes() for a, b in zip(edges, edges[1:])), met.tobytes()]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in _batches(batches, sim.shingle):
-            some = [s[:np.searchsorted(s, end)] for s in sets]
-            name = np.array([_short_name(s) for s in sets], dtype=np.int64)
-            yield pa.RecordBatch.from_pydict({
-                "shingle": np.concatenate(some).view(np.int64), "holder": np.repeat(name, [len(s) for s in some])})
-    own = (docs.select("doc_id", "text").mapInArrow(run, "shingle long, holder long").groupBy("shingle")
-           .agg(F.min("holder").alias("holder"), F.max("holder").alias("last")).where("holder = last")
-           .groupBy("holder").agg(F.count("*").alias("own")))
+        sets, names, held = [], [], 0
+        for _, found in _batches(batches, sim.shingle):
+            for s in found:
+                some = s[:_some(s, sim)]
+                if len(some):
+                    sets.append(some.copy())
+                    names.append(_short_name(s))
+                    held += len(some)
+            if held >= CHUNK_KEYS:
+                yield from packed(sets, names)
+                sets, names, held = [], [], 0
+        if held:
+            yield from packed(sets, names)
+
+    def shared(table: pa.Table) -> pa.Table:
+        numbers = np.frombuffer(b"".join(table.column("numbers").to_pylist()), np.uint32)
+        holders = np.frombuffer(b"".join(table.column("holders").to_pylist()), np.int64)
+        if table.column("stretch")[0].as_py() >= 0:
+            _, holders, several = _several(numbers, holders)
+            holders, numbers = np.unique(holders[several & (holders != 0)], return_counts=True)
+        return pa.table({"holder": holders, "shared": numbers.astype(np.int64)})
+    met = (docs.select("doc_id", "text").mapInArrow(run, "stretch long, numbers binary, holders binary")
+           .groupBy("stretch").applyInArrow(shared, "holder long, shared long")
+           .groupBy("holder").agg(F.sum("shared").alias("shared")))
     room = F.col("n_shingles") - F.ceil(F.col("n_shingles") * sim.percent / 100)
-    sets = sized.where("set_name is not null").groupBy("set_name", "holder").agg(F.first("n_shingles").alias("n_shingles"))
-    return sets.join(own, "holder", "left").where(F.coalesce("own", F.lit(0)) <= room).select("set_name")
+    sets = (sized.where("set_name is not null").groupBy("set_name", "holder")
+            .agg(F.first("n_shingles").alias("n_shingles"), F.first("n_some").alias("n_some")))
+    return (sets.join(met, "holder", "left").where(F.col("n_some") - F.coalesce("shared", F.lit(0)) <= room)
+            .select("set_name"))
 
 
 def similar_documents(docs: DataFrame, sim: Similarity = Similarity(),

@@ -6,6 +6,7 @@ import random
 import re
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowrank.llm import decontamination, jaccard_join, license_scan, mixing, packing, pseudonyms, quality_rules
 from flowrank.llm.jaccard_join import Similarity
+from flowrank.llm.storage import stored
 
 
 def test_quality_measures_match_a_plain_count(spark):
@@ -74,6 +76,29 @@ def test_similarity_join_finds_exactly_the_linked_groups(spark, size, percent, p
     assert {r.doc_id: r.component_id for r in got} == linked_components(texts, size, percent)
 
 
+def local_bytes(spark) -> int:
+    """What the session holds on its local disks."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return sum(f.stat().st_size for d in folders for f in Path(d.getPath()).rglob("*") if f.is_file())
+
+
+def test_search_for_texts_that_stand_alone_needs_little_disk(spark):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(map(str, rng.integers(1 << 30, size=200))) for _ in range(2500)]
+    texts[7] = texts[5] + " end"
+    docs, sim = documents(spark, texts), Similarity()
+    sized = stored(jaccard_join._sized(docs, sim), "sizes").orderBy("doc_id").collect()
+    before, partitions = local_bytes(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        found = jaccard_join._linkable(docs, spark.createDataFrame(sized), sim).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert {bytes(r[0]) for r in found} == {bytes(sized[i]["set_name"]) for i in (5, 7)}
+    # Two fifths of the shingles are looked at, each in 12 bytes.
+    assert local_bytes(spark) - before < 14 * 0.4 * sum(r["n_shingles"] for r in sized)
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(4)
     a, b = sentence(rng, 80), sentence(rng, 80)
