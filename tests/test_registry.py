@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from conftest import duck
 
+from flowrank.operators import priority
 from flowrank.operators import rules as ru
 from flowrank.plans import monitoring, registry
 from flowrank.sources.outputs import latest_version, replaced
@@ -106,3 +107,22 @@ def test_contributions_equal_a_brute_force_over_all_coalitions(seed):
                 before = worth(at)
         assert np.allclose(values, list(want.values()))
         assert math.isclose(values.sum(), worth(dict(zip(features, row))) - worth(usual), abs_tol=1e-9)
+
+
+def test_grid_positions_are_computed_once_per_row(spark):
+    grid = [i / 100 for i in range(101)]
+    served = priority.served_priority(spark.createDataFrame([(0.505, 0.25), (0.1, 0.9), (1.0, 2.0)], "p double, vol double"),
+                                      0.5, grid, grid, [10.0 * i for i in range(11)])
+    # One count over each of the two grids, for the priority and for the decile, and one over the edges.
+    assert served._jdf.queryExecution().optimizedPlan().toString().count("filter(") <= 5
+    got = {r["p"]: (r["verdict"], r["priority"] and round(r["priority"], 6), r["decile"]) for r in served.collect()}
+    assert got == {0.505: ("ALERT", 42.85, 5), 0.1: ("NORMAL", None, None), 1.0: ("ALERT", 100.0, 10)}
+
+
+def test_scores_of_stored_rules_equal_a_plain_sum(spark):
+    rules = [{"conditions": [{"feature": "a", "above": 1.0, "up_to": None}, {"feature": "b", "above": None, "up_to": 5.0}],
+              "value": 0.7}, {"conditions": [{"feature": "a", "above": None, "up_to": 1.0}], "value": -0.4},
+             {"conditions": [], "value": 0.1}]
+    rows = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (2.0, 6.0), (None, None)], "a double, b double")
+    assert [r[0] for r in rows.select(ru.log_odds(rules)).collect()] == [-0.4 + 0.1, 0.7 + 0.1, 0.1, -0.4 + 0.1]
+    assert rows.select(ru.log_odds(rules[2:])).first()[0] == 0.1
