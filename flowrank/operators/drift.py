@@ -114,11 +114,12 @@ def psi_by_day(values: DataFrame, spec: list[tuple]) -> DataFrame:
             if e is not None and p is not None and len(e) >= 2]
     sdf = spark.createDataFrame(good, "key string, edges array<double>, props array<double>, t0 double")
     v = values.withColumn("_fin", is_finite("value"))
-    j = v.join(F.broadcast(sdf), on="key", how="left")
+    j = v.join(F.broadcast(sdf.select("key", "edges")), on="key", how="left")
     binned = j.withColumn("bin", F.when(F.col("_fin") & F.col("edges").isNotNull(),
                                         bin_index("value", "edges")))
-    per_bin = binned.groupBy("day", "key", "bin").agg(
-        F.count_if(F.col("_fin")).alias("c"), F.first("props").alias("props"), F.first("t0").alias("t0"))
+    # The expected shares are arrays, which would have Spark sort all values; they join the few counts instead.
+    per_bin = (binned.groupBy("day", "key", "bin").agg(F.count_if(F.col("_fin")).alias("c"))
+               .join(F.broadcast(sdf.drop("edges")), on="key", how="left"))
     w = Window.partitionBy("day", "key")
     per_bin = per_bin.withColumn("n", F.sum("c").over(w))
     a = F.greatest(F.col("c") / F.col("n"), F.lit(PSI_FLOOR))

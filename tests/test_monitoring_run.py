@@ -6,6 +6,7 @@ import os
 
 from conftest import data_root
 
+from flowrank.operators import drift
 from flowrank.operators import selection as sl
 from flowrank.plans import model, monitoring
 
@@ -43,3 +44,11 @@ def test_volume_feature_by_name():
     assert sl.volume_feature(["A", "x_Bytes", "IN_BYTES"]) == "IN_BYTES"
     assert sl.volume_feature(["A", "MAX_PKT", "pkt length"]) == "pkt length"
     assert (sl.volume_feature(["B", "A"]), sl.volume_feature([])) == ("B", None)
+
+
+def test_daily_stability_counts_values_without_sorting_them(spark):
+    values = spark.sql("select date'2026-03-01' day, 'x' key, cast(id % 10 as double) value from range(1000)")
+    psi = drift.psi_by_day(values, [("x", [0.0, 5.0, 9.0], [0.5, 0.5])])
+    plan = psi._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+    assert [(r["n"], round(r["psi"], 12)) for r in psi.collect()] == [(1000, 0.0)]
