@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from flowrank.plans import model
@@ -172,3 +173,16 @@ def test_training_run_writes_its_outputs(spark):
     normal = [x for x in lines if x["verdict"] == "NORMAL"]
     # NORMAL records keep their null fields as explicit JSON nulls.
     assert normal and all("triage_priority" in x and x["triage_priority"] is None for x in normal)
+
+
+@pytest.mark.parametrize("job", [model.fit_classifier, model.feature_selection])
+def test_training_reads_flows_that_are_cleaned_already(spark, tables, monkeypatch, job):
+    class Seen(Exception):
+        pass
+
+    def table(clean, *_):
+        raise Seen(clean._jdf.queryExecution().optimizedPlan().toString())
+    monkeypatch.setattr(model, "training_table", table)
+    with pytest.raises(Seen) as seen:
+        job(spark, tables)
+    assert "Aggregate" not in str(seen.value)
