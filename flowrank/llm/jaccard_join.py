@@ -366,6 +366,27 @@ def _several(shingles: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.nd
     return shingles, names, ~(edge[:-1] & edge[1:])[:len(names)]
 
 
+def _added_up(holders: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct holders in order, each with the sum of its counts."""
+    names, at = np.unique(holders, return_inverse=True)
+    return names, np.bincount(at, counts, len(names)).astype(np.int64)
+
+
+def _packed_counts(holders: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
+    """One row per range of holders (their first ``bits``), with the counts of all holders in it."""
+    names, sums = _added_up(holders.view(np.uint64), counts)
+    part = (names >> np.uint64(64 - bits)).astype(np.int64)
+    edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
+    sums = sums.astype(np.uint32)
+    return pa.table({"part": pa.array(part[edges[:-1]], pa.int64()),
+                     "holders": pa.array([names[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
+                     "counts": pa.array([sums[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())})
+
+
+def _unpacked(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+
 def _linkable(docs: DataFrame, sized: DataFrame, sim: Similarity) -> DataFrame:
     """The names of the sets that may be linked with another, by how much of them occurs elsewhere.
 
@@ -373,9 +394,12 @@ def _linkable(docs: DataFrame, sized: DataFrame, sim: Similarity) -> DataFrame:
     rest has no link. Counting them among the shingles of one range of hash values is enough to tell
     most texts that stand alone. These shingles are nearly as many as the words of all texts, so they
     are sent packed, by stretches of the range, and only those found in several sets are reported.
+    A set meets others in more stretches the more texts there are, so the reports are packed as well,
+    by ranges of sets, and only their sum makes a row for each set.
     """
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
     bits = min(32, max(1, (total // STRETCH).bit_length()))
+    range_bits = max(6, bits - 5)
 
     def packed(sets: list[np.ndarray], names: list[int]) -> Iterator[pa.RecordBatch]:
         shingles, holders, shared = _several(np.concatenate(sets), np.repeat(np.array(names), [len(s) for s in sets]))
@@ -409,15 +433,19 @@ def _linkable(docs: DataFrame, sized: DataFrame, sim: Similarity) -> DataFrame:
             yield from packed(sets, names)
 
     def shared(table: pa.Table) -> pa.Table:
-        numbers = np.frombuffer(b"".join(table.column("numbers").to_pylist()), np.uint32)
-        holders = np.frombuffer(b"".join(table.column("holders").to_pylist()), np.int64)
+        numbers, holders = _unpacked(table, "numbers", np.uint32), _unpacked(table, "holders", np.int64)
         if table.column("stretch")[0].as_py() >= 0:
             _, holders, several = _several(numbers, holders)
-            holders, numbers = np.unique(holders[several & (holders != 0)], return_counts=True)
-        return pa.table({"holder": holders, "shared": numbers.astype(np.int64)})
+            holders = holders[several & (holders != 0)]
+            numbers = np.ones(len(holders), np.uint32)
+        return _packed_counts(holders, numbers, range_bits)
+
+    def summed(table: pa.Table) -> pa.Table:
+        holders, counts = _added_up(_unpacked(table, "holders", np.int64), _unpacked(table, "counts", np.uint32))
+        return pa.table({"holder": holders, "shared": counts})
     met = (docs.select("doc_id", "text").mapInArrow(run, "stretch long, numbers binary, holders binary")
-           .groupBy("stretch").applyInArrow(shared, "holder long, shared long")
-           .groupBy("holder").agg(F.sum("shared").alias("shared")))
+           .groupBy("stretch").applyInArrow(shared, "part long, holders binary, counts binary")
+           .groupBy("part").applyInArrow(summed, "holder long, shared long"))
     room = F.col("n_shingles") - F.ceil(F.col("n_shingles") * sim.percent / 100)
     sets = (sized.where("set_name is not null").groupBy("set_name", "holder")
             .agg(F.first("n_shingles").alias("n_shingles"), F.first("n_some").alias("n_some")))

@@ -99,6 +99,29 @@ def test_search_for_texts_that_stand_alone_needs_little_disk(spark):
     assert local_bytes(spark) - before < 14 * 0.4 * sum(r["n_shingles"] for r in sized)
 
 
+def test_reports_of_shared_shingles_are_few_rows_however_many_texts_share_them():
+    rng = np.random.default_rng(4)
+    holders = rng.integers(-1 << 63, (1 << 63) - 1, size=20_000)
+    table = jaccard_join._packed_counts(np.concatenate((holders, holders[:5000])), np.full(25_000, 3, np.uint32), 6)
+    assert table.num_rows <= 64
+    names, counts = (jaccard_join._unpacked(table, c, k) for c, k in (("holders", np.int64), ("counts", np.uint32)))
+    assert dict(zip(names.tolist(), counts.tolist())) == {h: 6 if i < 5000 else 3 for i, h in enumerate(holders.tolist())}
+    assert jaccard_join._packed_counts(holders[:0], np.zeros(0, np.uint32), 6).num_rows == 0
+
+
+def test_texts_that_share_a_passage_are_told_apart_over_many_stretches(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "STRETCH", 50)
+    rng = np.random.default_rng(5)
+    passage = " ".join(map(str, range(30)))
+    texts = [passage + " " + " ".join(map(str, rng.integers(1 << 30, size=170))) for _ in range(60)]
+    texts[7] = texts[5] + " end"
+    docs, sim = documents(spark, texts), Similarity()
+    sized = stored(jaccard_join._sized(docs, sim), "sizes")
+    names = {r.doc_id: bytes(r.set_name) for r in sized.collect()}
+    found = [bytes(r[0]) for r in jaccard_join._linkable(docs, sized, sim).collect()]
+    assert sorted(found) == sorted((names[5], names[7]))
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(4)
     a, b = sentence(rng, 80), sentence(rng, 80)
