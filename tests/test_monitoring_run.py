@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from conftest import data_root
+from pyspark.sql import functions as F
 
 from flowrank.operators import drift
 from flowrank.operators import selection as sl
 from flowrank.plans import model, monitoring
+from flowrank.sources import tables as tb
 
 
 def test_every_reading_is_listed_with_its_bound(spark, tables, tmp_path):
@@ -52,3 +54,13 @@ def test_daily_stability_counts_values_without_sorting_them(spark):
     plan = psi._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
     assert [(r["n"], round(r["psi"], 12)) for r in psi.collect()] == [(1000, 0.0)]
+
+
+def test_a_task_compares_no_more_flows_by_id_in_a_larger_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tb, "FLOWS_PER_TASK", 100)
+    rows = spark.range(3000).selectExpr("id % 2500 AS flow_id", "id % 2500 AS IN_BYTES")
+    rows.write.parquet(tb.table_path(str(tmp_path), "netflows"))
+    flows = tb.unique_flows(spark, str(tmp_path))
+    per_task = [r["count"] for r in flows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2500
+    assert max(per_task) < 200
