@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowrank.functions.expr import is_benign, strip_ws
 from flowrank.operators.ingest import clean_flows
+from flowrank.sources.tables import dealt_by_id
 
 DECISIVE = {"confirmed_attack": 1, "false_positive": 0}
 FN_RATE_MAX, PRECISION_MIN, PR_AUC_MIN, CLASS_RECALL_MIN = 0.05, 0.70, 0.90, 0.50
@@ -22,13 +23,12 @@ def normalised_verdict(c="verdict") -> F.Column:
 def decisive_feedback(feedback: DataFrame, known_flows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(decisive rows of known flows with a 0/1 label, rows of unknown flows).
 
-    Membership in the flow table is a semi/anti join on flow_id against the distinct
-    known ids.
+    Membership in the flow table is a semi/anti join on flow_id against the known ids.
     """
     v = normalised_verdict()
     label = F.when(v == "confirmed_attack", 1).when(v == "false_positive", 0)
     fb = feedback.withColumn("label", label.cast("int"))
-    ids = known_flows.select("flow_id").distinct()
+    ids = dealt_by_id(known_flows.select("flow_id"))
     known = fb.join(ids, on="flow_id", how="left_semi")
     unknown = fb.join(ids, on="flow_id", how="left_anti")
     return known.filter(F.col("label").isNotNull()), unknown

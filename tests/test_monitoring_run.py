@@ -7,7 +7,7 @@ import os
 from conftest import data_root
 from pyspark.sql import functions as F
 
-from flowrank.operators import drift
+from flowrank.operators import drift, feedback
 from flowrank.operators import selection as sl
 from flowrank.plans import model, monitoring
 from flowrank.sources import tables as tb
@@ -64,3 +64,10 @@ def test_a_task_compares_no_more_flows_by_id_in_a_larger_table(spark, tmp_path,
     per_task = [r["count"] for r in flows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2500
     assert max(per_task) < 200
+
+
+def test_flows_are_never_sent_whole_to_every_executor(spark, tables):
+    decisions, _ = feedback.decisive_feedback(tb.read_table(spark, tables, "label_feedback"), tb.netflows(spark, tables))
+    for rows in (monitoring.volume_psi(spark, tables), decisions):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [flow_id" in plan and "BroadcastHashJoin [flow_id" not in plan
