@@ -17,6 +17,7 @@ from flowrank.operators import drift as dr
 from flowrank.operators import evaluate as ev
 from flowrank.operators import feedback as fb
 from flowrank.operators import gates as gt
+from flowrank.operators import ingest as ig
 from flowrank.operators import model as md
 from flowrank.operators import rules as ru
 from flowrank.plans.model import train_on
@@ -81,14 +82,13 @@ def feedback_retrain(spark: SparkSession, base: str, registry: str | None = None
     flows = feedback_training_table(spark, base)
     served = promoted(stored_models(spark, base))
     features = list(dict.fromkeys([*MODEL_FEATURES, VOLUME_FEATURE]))
-    info = train_on(flows, folder, seed, MODEL_FEATURES)
+    extra = [f for f in ru.used_features(served.rules) if f not in MODEL_FEATURES] if served else []
+    info = train_on(flows, folder, seed, MODEL_FEATURES, also=("attack_class", "label_source", *extra))
     model = md.load_bundle(spark, folder)[0]
 
     frame = spark.read.parquet(f"{folder}/model_frame")
-    extra = [f for f in ru.used_features(served.rules) if f not in frame.columns] if served else []
-    known = flows.select("flow_id", "attack_class", "label_source", *extra)
     base_p = ru.probability(served.rules) if served else F.lit(None).cast("double")
-    md.score(model, frame, list(MODEL_FEATURES)).join(known, "flow_id").select(
+    md.score(model, frame, list(MODEL_FEATURES)).select(
         "flow_id", "split", F.col("probability").alias("p"), F.col("y_is_attack").alias("y"), "attack_class",
         "label_source", base_p.alias("base_p")).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
@@ -104,8 +104,7 @@ def feedback_retrain(spark: SparkSession, base: str, registry: str | None = None
 
     trees = ru.rules_of_trees(at.load_trees(spark, f"{folder}/model"), list(MODEL_FEATURES), at.LOGIT_SCALE)
     spark.createDataFrame(trees, ru.RULE_COLUMNS).coalesce(1).write.parquet(f"{folder}/rules")
-    dr.drift_baseline(flows.join(frame.where("split = 'train'").select("flow_id"), "flow_id", "left_semi"),
-                      features).write.parquet(f"{folder}/drift_baseline")
+    dr.drift_baseline(ig.with_split(flows, seed=seed).where("split = 'train'"), features).write.parquet(f"{folder}/drift_baseline")
     result = spark.createDataFrame([(
         *(sizes[s]["n"] if s in sizes else 0 for s in ("train", "test")), sum(r["confirmed"] for r in sizes.values()),
         *(values[c] for c in ("roc_auc", "roc_gap", "pr_auc", "precision", "fn_rate", "alert_reduction", "weakest_recall")),

@@ -6,10 +6,12 @@ import math
 import os
 
 import numpy as np
+import pytest
 from conftest import data_root, duck
 from test_outputs import newest
 from test_registry import average_precision, probabilities
 
+from flowrank.operators import evaluate as ev
 from flowrank.plans import flows, monitoring, retrain
 from flowrank.sources.tables import MODEL_FEATURES, NATIVE_COLUMNS
 
@@ -76,3 +78,18 @@ def test_registry_keeps_three_and_ignores_unfinished_entries(spark, tmp_path):
     assert [c["run_id"] for c in retrain.candidates(spark, registry)] == ["r3", "r2", "r1"]
     retrain.register(spark, registry, {"run_id": "r5", "folder": "f"})
     assert [c["run_id"] for c in retrain.candidates(spark, registry)] == ["r5", "r3", "r2"]
+
+
+def test_labels_travel_with_the_training_rows(spark, tmp_path, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def stop(scored, *_):
+        raise Seen(scored._jdf.queryExecution().optimizedPlan().toString())
+    monkeypatch.setattr(ev, "flow_metrics", stop)
+    with pytest.raises(Seen) as seen:
+        retrain.feedback_retrain(spark, os.path.join(data_root(), "sf0.01"), str(tmp_path))
+    (folder,) = os.listdir(tmp_path / "models")
+    frame = spark.read.parquet(str(tmp_path / "models" / folder / "model_frame"))
+    assert {"attack_class", "label_source"} <= set(frame.columns)
+    assert "Join" not in str(seen.value)
